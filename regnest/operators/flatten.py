@@ -20,6 +20,9 @@ def leaf_columns(
 ) -> list[Column]:
     """Aliased leaf columns of a struct; ``lists`` is ``skip``, ``keep`` or ``json``.
 
+    Names are the path below the struct joined with ``_`` and led by ``prefix``
+    (no lead for an empty prefix).
+
     A null object gives nulls in all its leaves (no placeholder column).  Two
     paths that flatten to the same name raise, as such a table cannot be written.
     """
@@ -28,7 +31,7 @@ def leaf_columns(
     def walk(dt: T.DataType, name: str, col: Column) -> None:
         if isinstance(dt, T.StructType):
             for f in dt.fields:
-                walk(f.dataType, f"{name}_{f.name}", col.getField(f.name))
+                walk(f.dataType, f"{name}_{f.name}" if name else f.name, col.getField(f.name))
         elif isinstance(dt, T.ArrayType):
             if lists == "keep":
                 out.append((name, col))
