@@ -67,10 +67,10 @@ def document_pairs(docs: Column) -> Column:
         lambda k: F.struct(
             k.getField("t").alias("dokumentType"),
             k.getField("f").alias("format"),
-            F.element_at(
+            F.try_element_at(
                 F.filter(kept, lambda e: (e.getField("dokumentType") == k.getField("t"))
                          & (e.getField("format") == k.getField("f"))),
-                -1,
+                F.lit(-1),
             ).getField("url").alias("url"),
         ),
     )
