@@ -34,7 +34,7 @@ def _year_end(year: Column) -> Column:
     return F.make_date(year, F.lit(12), F.lit(31))
 
 
-def status_at_year_end(spark: SparkSession, base_dir: str, first: int = 2016, last: int = 2024) -> DataFrame:
+def status_at_year_end(spark: SparkSession, base_dir: str, first: int = 2010, last: int = 2024) -> DataFrame:
     """Each company's valid status on 31 December of every year of the range."""
     latest = latest_companies(spark, base_dir, ("virksomhedsstatus",))
     per_year = latest.select("cvrNummer", "company", F.explode(_years(first, last)).alias("Year"))
@@ -167,8 +167,10 @@ def active_companies_by_municipality(spark: SparkSession, base_dir: str, day: st
 def address_relocation_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between municipalities of consecutive business addresses, per year of the move."""
     latest = latest_companies(spark, base_dir, ("beliggenhedsadresse",))
-    dated = F.array_sort(F.filter(dated_items(F.col("company.beliggenhedsadresse")),
-                                  lambda x: x.getField("item").getField("kommune").getField("kommuneKode").isNotNull()))
+    with_code = F.filter(dated_items(F.col("company.beliggenhedsadresse")),
+                         lambda x: x.getField("item").getField("kommune").getField("kommuneKode").isNotNull())
+    dated = F.array_sort(F.transform(with_code, lambda x: F.struct(
+        x.getField("start").alias("start"), x.getField("pos").alias("pos"), x.getField("item").alias("item"))))
     pairs = latest.select(F.explode(_consecutive_pairs(dated)).alias("p")).filter(F.col("p.next").isNotNull())
     a = F.col("p.prev.item.kommune.kommuneKode")
     b = F.col("p.next.item.kommune.kommuneKode")
