@@ -16,6 +16,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regnest.functions.text import date_as_written, strip_space
 from regnest.functions.validity import dated_items, valid_item
@@ -179,7 +180,7 @@ def address_relocation_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     ).agg(F.count("*").alias("moves"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """NFKC, case-folded, white space collapsed and trimmed (Arrow-batched)."""
     def norm(s: str | None) -> str | None:
