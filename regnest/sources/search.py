@@ -1,0 +1,201 @@
+"""Paged search-index scan as a Spark Python data source.
+
+The register's search service returns hits in pages behind a scroll cursor.
+This source splits a scan into independent partitions (one per date range of
+the queried field, plus one for documents without the field, or one per saved
+run when replaying), and each executor task pages through its own partition:
+first page, then the cursor until an empty page, up to ``attempts`` tries per
+page, and the cursor is released at the end whatever happens.  A page that
+still fails after its tries fails the task, so Spark retries the partition
+rather than saving a partial extract as if it were complete.
+
+Transports:
+
+* ``http`` talks to a live search endpoint; credentials come from the
+  executors' environment (``REGNEST_SEARCH_USER``, ``REGNEST_SEARCH_PASSWORD``),
+  never from options that would show up in query plans.
+* ``replay`` serves saved response pages (the ``company_pages`` layout) in page
+  order; a saved body that does not parse counts as a failed attempt, so saved
+  retries are replayed as they happened, and a run whose saved pages stop
+  early ends where they stop.
+"""
+
+from __future__ import annotations
+
+import base64
+import json
+import os
+import urllib.request
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+HIT_SCHEMA = (
+    "partition string, page_no int, hit_pos int, _index string, _type string, _id string, "
+    "_score double, source string"
+)
+
+
+class TransportError(RuntimeError):
+    """A page request that did not return a usable page."""
+
+
+class HttpTransport:
+    """Scroll search over HTTP with basic auth from the executor environment."""
+
+    def __init__(self, url: str, index: str, keep_alive: str, connect_timeout: float, read_timeout: float):
+        self.url, self.index, self.keep_alive = url.rstrip("/"), index, keep_alive
+        self.timeout = max(connect_timeout, read_timeout)
+        user, password = os.environ.get("REGNEST_SEARCH_USER", ""), os.environ.get("REGNEST_SEARCH_PASSWORD", "")
+        self.auth = "Basic " + base64.b64encode(f"{user}:{password}".encode()).decode() if user else None
+
+    def _call(self, method: str, path: str, body: dict) -> dict:
+        req = urllib.request.Request(f"{self.url}{path}", data=json.dumps(body).encode(), method=method,
+                                     headers={"Content-Type": "application/json"})
+        if self.auth:
+            req.add_header("Authorization", self.auth)
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                return json.loads(resp.read().decode("utf-8"))
+        except Exception as exc:
+            raise TransportError(str(exc)) from exc
+
+    def first(self, query: dict) -> dict:
+        return self._call("POST", f"/{self.index}/_search?scroll={self.keep_alive}", query)
+
+    def next(self, cursor: str, page_no: int) -> dict:
+        return self._call("POST", "/_search/scroll", {"scroll": self.keep_alive, "scroll_id": cursor})
+
+    def release(self, cursor: str) -> None:
+        try:
+            self._call("DELETE", "/_search/scroll", {"scroll_id": cursor})
+        except TransportError:
+            pass
+
+
+class ReplayTransport:
+    """Serves the saved pages of one run, in page order, each saved copy being one attempt."""
+
+    def __init__(self, path: str, run_id: str):
+        import pyarrow.dataset as ds
+
+        table = ds.dataset(path, format="parquet").to_table(
+            columns=["page_id", "page_no", "body"], filter=ds.field("run_id") == run_id
+        )
+        self.copies: dict[int, list[str]] = {}
+        for page_id, page_no, body in sorted(zip(*(table.column(c).to_pylist() for c in ("page_id", "page_no", "body"))),
+                                             key=lambda r: (r[1], r[0])):
+            self.copies.setdefault(page_no, []).append(body)
+        self.attempts: dict[int, int] = {}
+        self.released: list[str] = []
+
+    def _page(self, page_no: int) -> dict:
+        saved = self.copies.get(page_no)
+        if saved is None:
+            # The saved run ends here (it stopped early): nothing more was received.
+            return {"hits": {"hits": []}}
+        k = self.attempts.get(page_no, 0)
+        self.attempts[page_no] = k + 1
+        if k >= len(saved):
+            raise TransportError(f"no saved response for page {page_no}")
+        try:
+            return json.loads(saved[k])
+        except ValueError as exc:
+            raise TransportError(f"unreadable saved response for page {page_no}") from exc
+
+    def first(self, query: dict) -> dict:
+        return self._page(0)
+
+    def next(self, cursor: str, page_no: int) -> dict:
+        return self._page(page_no)
+
+    def release(self, cursor: str) -> None:
+        self.released.append(cursor)
+
+
+class ScanPartition(InputPartition):
+    def __init__(self, name: str, query: dict):
+        super().__init__(name)
+        self.name, self.query = name, query
+
+
+def _date_query(field: str, lo: str | None, hi: str | None, size: int) -> dict:
+    if lo is None:
+        clause = {"bool": {"must_not": {"exists": {"field": field}}}}
+    else:
+        clause = {"range": {field: {"gte": lo, "lt": hi}}}
+    return {"query": clause, "sort": ["_doc"], "size": size}
+
+
+class SearchReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+
+    def partitions(self) -> list[InputPartition]:
+        opts = self.options
+        size = int(opts.get("page_size", "3000"))
+        if opts.get("transport", "http") == "replay":
+            import pyarrow.dataset as ds
+
+            runs = ds.dataset(opts["path"], format="parquet").to_table(columns=["run_id"]).column("run_id")
+            return [ScanPartition(r, {}) for r in sorted(set(runs.to_pylist()))]
+        field = opts["date_field"]
+        year = opts.get("year")
+        if year:
+            y = int(year)
+            bounds = [(f"{y}-{m:02d}-01", f"{y + (m == 12)}-{m % 12 + 1:02d}-01") for m in range(1, 13)]
+        else:
+            first, last = int(opts.get("first_year", "1900")), int(opts.get("last_year", "2100"))
+            bounds = [(f"{y}-01-01", f"{y + 1}-01-01") for y in range(first, last + 1)]
+        parts = [ScanPartition(f"{lo}..{hi}", _date_query(field, lo, hi, size)) for lo, hi in bounds]
+        if not year:
+            parts.append(ScanPartition("undated", _date_query(field, None, None, size)))
+        return parts
+
+    def _transport(self, partition: ScanPartition):
+        opts = self.options
+        if opts.get("transport", "http") == "replay":
+            return ReplayTransport(opts["path"], partition.name)
+        return HttpTransport(opts["url"], opts["index"], opts.get("keep_alive", "5m"),
+                             float(opts.get("connect_timeout", "30")), float(opts.get("read_timeout", "300")))
+
+    def read(self, partition: ScanPartition) -> Iterator[tuple]:
+        attempts = int(self.options.get("attempts", "3"))
+        transport = self._transport(partition)
+        cursor = None
+        try:
+            page_no = 0
+            while True:
+                page = None
+                for attempt in range(attempts):
+                    try:
+                        page = transport.first(partition.query) if page_no == 0 else transport.next(cursor, page_no)
+                        break
+                    except TransportError:
+                        if attempt == attempts - 1:
+                            raise
+                cursor = page.get("_scroll_id", cursor)
+                hits = (page.get("hits") or {}).get("hits") or []
+                if not hits:
+                    return
+                for pos, hit in enumerate(hits):
+                    yield (partition.name, page_no, pos, hit.get("_index"), hit.get("_type"), hit.get("_id"),
+                           hit.get("_score"), json.dumps(hit.get("_source"), ensure_ascii=False))
+                page_no += 1
+        finally:
+            if cursor is not None:
+                transport.release(cursor)
+
+
+class SearchSource(DataSource):
+    """``spark.read.format("regnest_search")``: one row per hit of a paged search scan."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "regnest_search"
+
+    def schema(self) -> str:
+        return HIT_SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return SearchReader(dict(self.options))

@@ -1,0 +1,39 @@
+import os
+
+import pytest
+
+from regnest.sources.search import SearchSource
+
+from helpers import page_body, pages_df
+
+
+def _company(cvr):
+    return {"cvrNummer": cvr, "enhedsNummer": cvr, "sidstOpdateret": "2020-01-01"}
+
+
+def _scan(spark, path):
+    spark.dataSource.register(SearchSource)
+    return spark.read.format("regnest_search").option("transport", "replay").option("path", path).load()
+
+
+def test_replay_retries_broken_pages_and_stops_at_empty_page(spark, scratch):
+    bodies = [page_body([_company(1), _company(2)]), '{"hits": {"hi', page_body([_company(3)]), page_body([])]
+    pages = pages_df(spark, bodies, run_id="r1")
+    fixed = pages.selectExpr("page_id", "run_id", "query_year",
+                             "CASE page_id WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN 1 ELSE 2 END AS page_no",
+                             "scroll_id", "fetched_at", "body")
+    path = os.path.join(scratch, "pages")
+    fixed.coalesce(1).write.parquet(path)
+    rows = sorted((r.page_no, r.hit_pos, r._id) for r in _scan(spark, path).collect())
+    assert rows == [(0, 0, "1"), (0, 1, "2"), (1, 0, "3")]
+
+
+def test_replay_fails_the_task_after_three_failed_tries(spark, scratch):
+    bodies = [page_body([_company(1)]), "{", "{", "{", page_body([])]
+    pages = pages_df(spark, bodies, run_id="r2").selectExpr(
+        "page_id", "run_id", "query_year", "CASE WHEN page_id = 0 THEN 0 WHEN page_id < 4 THEN 1 ELSE 2 END AS page_no",
+        "scroll_id", "fetched_at", "body")
+    path = os.path.join(scratch, "pages")
+    pages.coalesce(1).write.parquet(path)
+    with pytest.raises(Exception):
+        _scan(spark, path).collect()
