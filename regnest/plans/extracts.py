@@ -148,3 +148,15 @@ def extract_summary(spark: SparkSession, base_dir: str, year: int = 2020) -> Dat
         written.append(("companies_all_tags", wide))
     return company.unionByName(table_summary(spark, written))
 
+
+
+def accounts_wide_table(spark: SparkSession, base_dir: str, year: int = 2020) -> DataFrame:
+    """One year's accounts as a wide table: identifier, one column per tag (sorted), Year.
+
+    The tag list is the only thing that reaches the driver (the distinct tags of
+    the year, which the column list needs anyway); the long rows are
+    checkpointed so they are parsed once for both the tag list and the pivot.
+    """
+    rows = accounts_long(filing_hits(spark, base_dir), xbrl_documents(spark, base_dir), year).checkpoint()
+    tags = [r.tag for r in rows.select("tag").distinct().collect()]
+    return pivot_accounts(rows, tags, year)
