@@ -1,8 +1,9 @@
 """Iterative graph jobs on edge DataFrames: connected components and upward reachability.
 
 Both loops are plain joins and aggregations per round.  Each round's state is
-checkpointed to the shared checkpoint folder, so the plan does not grow with
-the number of rounds and a lost executor only recomputes the current round.
+written once as a Parquet table in the shared checkpoint folder, so the plan
+does not grow with the number of rounds, each round is computed once, and a
+lost executor only recomputes the current round.
 The loops stop when a round changes nothing; the driver only sees one count
 per round.  A hub node (one participant on a third of all boards) makes one
 join key hot; AQE's skew-join splitting handles that partition.
@@ -13,39 +14,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regnest.session import checkpoint_root
+from regnest.session import discard, materialize
+
+
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both directions of each edge, without self loops or repeats."""
+    both = pairs.select("src", "dst").unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.filter(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
+    out = edges.join(lowest, "src").filter(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")
+    )
+    return _symmetric(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    lower = edges.filter(F.col("dst") < F.col("src"))
+    lowest = lower.groupBy("src").agg(F.min("dst").alias("m"))
+    out = lower.join(lowest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
+        lowest.select("src", F.col("m").alias("dst"))
+    )
+    return _symmetric(out)
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and an order-free hash sum: one global aggregate, no shuffle of edges."""
+    row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    return row.n, row.h
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    return a.join(b, ["src", "dst"], "left_anti").limit(1).count() == 0 and b.join(
+        a, ["src", "dst"], "left_anti"
+    ).limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)``: the smallest node id of each node's connected component.
 
     ``nodes`` has a ``node`` column and ``edges`` ``src, dst`` (undirected).
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which
-    shortens long chains to logarithmic rounds.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
+    every component into a star around its smallest node in O(log² n) rounds;
+    each round is two aggregations and two joins over the edge list, and no
+    node's neighbourhood is ever gathered into one place.
     """
     spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    current, path = materialize(_symmetric(edges), "components")
+    seen = _fingerprint(current)
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = best.alias("a").join(
-            best.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        nxt, nxt_path = materialize(_small_star(_large_star(current)), "components")
+        mark = _fingerprint(nxt)
+        done = mark == seen and _same_edges(nxt, current)
+        discard(spark, path)
+        current, path, seen = nxt, nxt_path, mark
+        if done:
             break
-    return labels.withColumnRenamed("label", "component")
+    centre = current.groupBy("src").agg(F.min("dst").alias("m")).select(
+        F.col("src").alias("node"), F.least("src", "m").alias("component")
+    )
+    return nodes.select("node").distinct().join(centre, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def ultimate_ancestors(edges: DataFrame, max_depth: int = 100) -> DataFrame:
@@ -58,22 +92,23 @@ def ultimate_ancestors(edges: DataFrame, max_depth: int = 100) -> DataFrame:
     remembered, so cycles end the walk instead of looping.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    up = edges.select("child", "parent").filter(F.col("child") != F.col("parent")).distinct().checkpoint()
+    up, _ = materialize(edges.select("child", "parent").filter(F.col("child") != F.col("parent")).distinct(), "owners")
     has_parent = up.select(F.col("child").alias("node")).distinct()
-    frontier = up.select(F.col("child").alias("start"), F.col("parent").alias("node"), F.lit(1).alias("depth"))
-    seen = frontier.groupBy("start", "node").agg(F.min("depth").alias("depth")).checkpoint()
+    first = up.groupBy(F.col("child").alias("start"), F.col("parent").alias("node")).agg(F.lit(1).alias("depth"))
+    seen, _ = materialize(first, "owners")
     frontier = seen
     for _ in range(max_depth):
         step = frontier.join(up.withColumnRenamed("child", "node"), "node").select(
             "start", F.col("parent").alias("node"), (F.col("depth") + 1).alias("depth")
         )
-        fresh = step.join(seen.select("start", "node"), ["start", "node"], "left_anti").groupBy("start", "node").agg(
-            F.min("depth").alias("depth")
-        ).checkpoint()
+        fresh, _ = materialize(
+            step.join(seen.select("start", "node"), ["start", "node"], "left_anti")
+            .groupBy("start", "node").agg(F.min("depth").alias("depth")),
+            "owners",
+        )
         if fresh.limit(1).count() == 0:
             break
-        seen = seen.unionByName(fresh).checkpoint()
+        seen, _ = materialize(seen.unionByName(fresh), "owners")
         frontier = fresh
     ultimate = seen.join(has_parent, "node", "left_anti").select(
         "start", F.col("node").alias("ultimate"), "depth"

@@ -3,13 +3,15 @@
 Extracts land under ``output_root(spark)`` (``regnest.output.dir``, else the
 shared checkpoint folder), one folder per table and year, and each write
 replaces the earlier output for the same arguments.  Inputs that several
-writes share are checkpointed once, so the pages are parsed once and a lost
-executor costs a recomputation of its partitions only, not of the lineage.
+writes share are landed once as Parquet in the shared folder, so the pages are
+parsed once and a lost executor costs a recomputation of its partitions only,
+not of the lineage.
 """
 
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ from regnest.operators.panels import PANELS, history_panel
 from regnest.plans.accounts import accounts_long, worklist, xbrl_documents, year_range
 from regnest.plans.companies import pages
 from regnest.plans.filings import filing_hits
-from regnest.session import output_root
-from regnest.sinks import is_complete, table_summary, write_json_lines, write_table
+from regnest.session import discard, materialize, output_root
+from regnest.sinks import is_complete, table_summary, write_counted, write_json_lines, write_table
 from regnest.sources.pages import company_hits
 from regnest.operators.xbrl import latest_documents, missing_documents, parse_documents, rejects_of
 
@@ -33,14 +35,24 @@ def _suffix(year: int | None) -> str:
     return "" if year is None else f"_{year}"
 
 
-def company_panel_extract(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
-    """Write the main table and the 21 history panels of the hits updated in ``year``; report their sizes."""
+def company_panel_extract(
+    spark: SparkSession, base_dir: str, year: int | None = None, parallel_writes: int = 4
+) -> DataFrame:
+    """Write the main table and the 21 history panels of the hits updated in ``year``; report their sizes.
+
+    The pages are parsed once and the hits landed as a Parquet table in the
+    shared folder; each of the 22 writes then reads only the nested column it
+    unnests.  Writes are independent jobs and run a few at a time so small
+    tables do not leave the cluster idle.
+    """
     root = f"{output_root(spark)}/virksomhed{_suffix(year)}"
-    hits = company_hits(pages(spark, base_dir), year=year).checkpoint()
-    written = [("main", write_table(company_main(hits), f"{root}/main"))]
-    for name, spec in PANELS.items():
-        written.append((name, write_table(history_panel(hits, spec), f"{root}/{name}")))
-    return table_summary(spark, written)
+    hits, landed = materialize(company_hits(pages(spark, base_dir), year=year), "company-hits")
+    jobs = [("main", company_main(hits), f"{root}/main")]
+    jobs += [(name, history_panel(hits, spec), f"{root}/{name}") for name, spec in PANELS.items()]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        counts = list(pool.map(lambda job: write_counted(*job), jobs))
+    discard(spark, landed)
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, column_count int")
 
 
 def company_wide_extract(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
@@ -103,7 +115,7 @@ def _accounts_build(spark: SparkSession, base_dir: str, first: int, last: int, r
     todo = [y for y in years if not (resume and is_complete(spark, f"{root}/companies_all_tags_{y}_long"))]
     if todo:
         hits, docs = filing_hits(spark, base_dir), xbrl_documents(spark, base_dir)
-        rows = accounts_long(hits, docs, todo).checkpoint()
+        rows, _ = materialize(accounts_long(hits, docs, todo), "accounts")
         present = {r.Year for r in rows.select("Year").distinct().collect()}
         for y in todo:
             if y not in present:
@@ -154,9 +166,9 @@ def accounts_wide_table(spark: SparkSession, base_dir: str, year: int = 2020) ->
     """One year's accounts as a wide table: identifier, one column per tag (sorted), Year.
 
     The tag list is the only thing that reaches the driver (the distinct tags of
-    the year, which the column list needs anyway); the long rows are
-    checkpointed so they are parsed once for both the tag list and the pivot.
+    the year, which the column list needs anyway); the long rows are landed
+    once so documents are parsed once for both the tag list and the pivot.
     """
-    rows = accounts_long(filing_hits(spark, base_dir), xbrl_documents(spark, base_dir), year).checkpoint()
+    rows, _ = materialize(accounts_long(filing_hits(spark, base_dir), xbrl_documents(spark, base_dir), year), "accounts")
     tags = [r.tag for r in rows.select("tag").distinct().collect()]
     return pivot_accounts(rows, tags, year)

@@ -61,3 +61,24 @@ def output_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path in the shared folder for one run's intermediate tables."""
     return checkpoint_root(spark).rstrip("/") + f"/scratch/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, computes the plan only
+    once, and leaves a columnar table that later reads can prune.  Returns the
+    new DataFrame and the folder, which the caller may ``discard`` once no
+    later plan reads it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``materialize`` made in this run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

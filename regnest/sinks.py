@@ -8,7 +8,8 @@ cut-off write that must be replaced as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -30,6 +31,17 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_counted(name: str, df: DataFrame, path: str) -> tuple[str, int, int]:
+    """Write ``df`` to ``path`` and return ``(name, rows written, columns written)``.
+
+    Rows are counted by an observed metric of the write job itself, so the
+    table is not read back.
+    """
+    seen = Observation(f"rows_{name}")
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return name, int(seen.get["rows"]), len(df.columns)
+
+
 def write_json_lines(lines: DataFrame, path: str) -> str:
     """Write a single string column as UTF-8 text, one value per line."""
     lines.write.mode("overwrite").text(path)
