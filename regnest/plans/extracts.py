@@ -1,6 +1,6 @@
 """Written extracts: the company panel set, wide and raw company tables, filings and yearly accounts.
 
-Extracts land under ``output_root(spark)`` (``regnest.output.dir``, else the
+Extracts land under ``extract_root(spark, base_dir)`` (inside ``regnest.output.dir``, else the
 shared checkpoint folder), one folder per table and year, and each write
 replaces the earlier output for the same arguments.  Inputs that several
 writes share are landed once as Parquet in the shared folder, so the pages are
@@ -23,7 +23,7 @@ from regnest.operators.panels import PANELS, history_panel
 from regnest.plans.accounts import accounts_long, worklist, xbrl_documents, year_range
 from regnest.plans.companies import pages
 from regnest.plans.filings import filing_hits
-from regnest.session import discard, materialize, output_root
+from regnest.session import discard, extract_root, materialize
 from regnest.sinks import is_complete, table_summary, write_counted, write_json_lines, write_table
 from regnest.sources.pages import company_hits
 from regnest.operators.xbrl import latest_documents, missing_documents, parse_documents, rejects_of
@@ -45,7 +45,7 @@ def company_panel_extract(
     unnests.  Writes are independent jobs and run a few at a time so small
     tables do not leave the cluster idle.
     """
-    root = f"{output_root(spark)}/virksomhed{_suffix(year)}"
+    root = f"{extract_root(spark, base_dir)}/virksomhed{_suffix(year)}"
     hits, landed = materialize(company_hits(pages(spark, base_dir), year=year), "company-hits")
     jobs = [("main", company_main(hits), f"{root}/main")]
     jobs += [(name, history_panel(hits, spec), f"{root}/{name}") for name, spec in PANELS.items()]
@@ -57,7 +57,7 @@ def company_panel_extract(
 
 def company_wide_extract(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Write one wide row per hit (lists as JSON text) and return the written table."""
-    path = f"{output_root(spark)}/virksomhed{_suffix(year)}_wide"
+    path = f"{extract_root(spark, base_dir)}/virksomhed{_suffix(year)}_wide"
     write_table(company_wide(company_hits(pages(spark, base_dir), year=year)), path)
     return spark.read.parquet(path)
 
@@ -68,7 +68,7 @@ def company_raw_export(spark: SparkSession, base_dir: str) -> DataFrame:
     The hits are read as raw JSON text (the parser keeps an object's text when
     the declared type is a string), so undeclared keys and null values survive.
     """
-    path = f"{output_root(spark)}/virksomhed_raw"
+    path = f"{extract_root(spark, base_dir)}/virksomhed_raw"
     parsed = pages(spark, base_dir).select(F.from_json("body", "hits struct<hits: array<string>>").alias("page"))
     lines = parsed.select(F.explode("page.hits.hits").alias("line"))
     write_json_lines(lines, path)
@@ -81,7 +81,7 @@ def filings_extract(spark: SparkSession, base_dir: str, year: int | None = None)
     if year is not None:
         kept = keep_filings_in_year(hits, year).select("_id").distinct()
         hits = hits.join(kept, "_id", "left_semi")
-    path = f"{output_root(spark)}/financial_statements{_suffix(year)}"
+    path = f"{extract_root(spark, base_dir)}/financial_statements{_suffix(year)}"
     write_table(flatten_filings(hits), path)
     return spark.read.parquet(path)
 
@@ -111,7 +111,7 @@ def pivot_accounts(long_rows: DataFrame, tags: list[str], year: int) -> DataFram
 
 def _accounts_build(spark: SparkSession, base_dir: str, first: int, last: int, resume: bool) -> DataFrame:
     years = year_range(first, last)
-    root = output_root(spark)
+    root = extract_root(spark, base_dir)
     todo = [y for y in years if not (resume and is_complete(spark, f"{root}/companies_all_tags_{y}_long"))]
     if todo:
         hits, docs = filing_hits(spark, base_dir), xbrl_documents(spark, base_dir)
@@ -153,9 +153,9 @@ def extract_summary(spark: SparkSession, base_dir: str, year: int = 2020) -> Dat
     """Row and column counts of every table the company, filing and accounts extracts write for ``year``."""
     company = company_panel_extract(spark, base_dir, year)
     filings_extract(spark, base_dir, year)
-    written = [("financial_statements", f"{output_root(spark)}/financial_statements_{year}")]
+    written = [("financial_statements", f"{extract_root(spark, base_dir)}/financial_statements_{year}")]
     accounts_extract(spark, base_dir, year, year)
-    wide = f"{output_root(spark)}/companies_all_tags_{year}"
+    wide = f"{extract_root(spark, base_dir)}/companies_all_tags_{year}"
     if is_complete(spark, wide):
         written.append(("companies_all_tags", wide))
     return company.unionByName(table_summary(spark, written))

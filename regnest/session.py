@@ -11,6 +11,7 @@ disk that executors cannot share.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,3 +83,15 @@ def discard(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def extract_root(spark: SparkSession, base_dir: str) -> str:
+    """Output folder for extracts of one input folder.
+
+    Outputs of different inputs never mix (a resumed run only trusts tables
+    built from the same input), while reruns over the same input find and
+    replace their earlier output.
+    """
+    name = os.path.basename(base_dir.rstrip("/")) or "input"
+    digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return f"{output_root(spark).rstrip('/')}/{name}-{digest}"
