@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from regnest.plans import companies, companies_sql, filings, filings_sql
+from regnest.plans import companies, companies_sql, filings, filings_sql, register, register_sql
 
 CASES = {
     "name_history": (companies.name_history, companies_sql.NAME_HISTORY_SQL),
@@ -39,6 +39,19 @@ CASES = {
     "filing_hits_quarantine": (filings.filing_hits_quarantine, filings_sql.FILING_HITS_QUARANTINE_SQL),
     "filing_delay_stats": (filings.filing_delay_stats, filings_sql.FILING_DELAY_STATS_SQL),
     "repeated_filings_per_period": (filings.repeated_filings_per_period, filings_sql.REPEATED_FILINGS_PER_PERIOD_SQL),
+    "status_at_year_end": (register.status_at_year_end, register_sql.STATUS_AT_YEAR_END_SQL),
+    "name_as_of_date": (register.name_as_of_date, register_sql.NAME_AS_OF_DATE_SQL),
+    "status_transitions_by_year": (register.status_transitions_by_year, register_sql.STATUS_TRANSITIONS_BY_YEAR_SQL),
+    "firm_entry_exit_by_year": (register.firm_entry_exit_by_year, register_sql.FIRM_ENTRY_EXIT_BY_YEAR_SQL),
+    "employment_band_consistency": (register.employment_band_consistency, register_sql.EMPLOYMENT_BAND_CONSISTENCY_SQL),
+    "participant_board_counts": (register.participant_board_counts, register_sql.PARTICIPANT_BOARD_COUNTS_SQL),
+    "board_interlocks": (register.board_interlocks, register_sql.BOARD_INTERLOCKS_SQL),
+    "active_companies_by_municipality": (register.active_companies_by_municipality,
+                                         register_sql.ACTIVE_COMPANIES_BY_MUNICIPALITY_SQL),
+    "address_relocation_flows": (register.address_relocation_flows, register_sql.ADDRESS_RELOCATION_FLOWS_SQL),
+    "bankruptcy_entries_by_industry": (register.bankruptcy_entries_by_industry,
+                                       register_sql.BANKRUPTCY_ENTRIES_BY_INDUSTRY_SQL),
+    "employment_by_industry_year": (register.employment_by_industry_year, register_sql.EMPLOYMENT_BY_INDUSTRY_YEAR_SQL),
 }
 
 
