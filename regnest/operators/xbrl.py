@@ -82,28 +82,46 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows: list[dict] = []
-        for url, content in zip(batch.column("url").to_pylist(), batch.column("content").to_pylist()):
-            rows.extend(parse_document(url, content))
-            if len(rows) >= 50_000:
-                yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
-
-
-def parse_documents(docs: DataFrame) -> DataFrame:
+def _parser(carry: str | None):
+    """Batch function for ``mapInArrow``; ``carry`` names an input column copied to every output row."""
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = _ARROW_SCHEMA
+        for batch in batches:
+            if carry is not None and schema is _ARROW_SCHEMA:
+                schema = _ARROW_SCHEMA.append(batch.schema.field(carry))
+            carried = batch.column(carry).to_pylist() if carry is not None else None
+            rows: list[dict] = []
+            for i, (url, content) in enumerate(zip(batch.column("url").to_pylist(), batch.column("content").to_pylist())):
+                found = parse_document(url, content)
+                if carry is not None:
+                    for row in found:
+                        row[carry] = carried[i]
+                rows.extend(found)
+                if len(rows) >= 50_000:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    return parse_batches
+
+
+def parse_documents(docs: DataFrame, carry: str | None = None) -> DataFrame:
     """Parse ``(url, content)`` rows; returns tagged rows of kind context, fact or reject.
 
-    Cache or checkpoint the result when more than one kind is needed, so each
-    document is parsed once.
+    ``carry`` names a further input column copied onto every output row, so
+    per-document attributes (such as the report's years and worklist order)
+    travel with the facts without a join - and without a shuffle - after the
+    parse.  Cache or land the result when more than one kind is needed, so
+    each document is parsed once.
     """
     spark = docs.sparkSession
     if spark.conf.get(BATCH_ROWS_CONF, "10000") == "10000":
         spark.conf.set(BATCH_ROWS_CONF, str(BATCH_ROWS))
-    return docs.select("url", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
+    cols = ["url", "content"] + ([carry] if carry else [])
+    schema = PARSED_SCHEMA + (f", {carry} {docs.schema[carry].dataType.simpleString()}" if carry else "")
+    return docs.select(*cols).mapInArrow(_parser(carry), schema)
 
 
 def contexts_of(parsed: DataFrame) -> DataFrame:
@@ -112,10 +130,10 @@ def contexts_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def facts_of(parsed: DataFrame) -> DataFrame:
+def facts_of(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return parsed.filter(F.col("kind") == "fact").select(
         "url", "fact_pos", "tag", "value", "contextRef", "unitRef", "decimals",
-        "identifier", "start_date", "end_date", "instant",
+        "identifier", "start_date", "end_date", "instant", *extra,
     )
 
 

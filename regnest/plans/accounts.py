@@ -128,14 +128,16 @@ def xbrl_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing_documents(docs).unionByName(rejects_of(parse_documents(latest_documents(docs))))
 
 
-def facts_with_year(facts: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
+def facts_with_year(
+    facts: DataFrame, years: int | Iterable[int] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Facts with a ``Year`` for each year their end date or instant falls in; tags stripped."""
     end_year = year_as_written(strip_space("end_date"))
     instant_year = year_as_written(strip_space("instant"))
     candidates = F.array_distinct(F.filter(F.array(end_year, instant_year), lambda y: y.isNotNull()))
     out = facts.select(
         F.explode(candidates).alias("Year"),
-        "url", "fact_pos", strip_space("tag").alias("tag"), "value", "contextRef", "identifier",
+        "url", "fact_pos", strip_space("tag").alias("tag"), "value", "contextRef", "identifier", *extra,
     )
     wanted = _years(years)
     if wanted is not None:
@@ -151,15 +153,25 @@ def facts_in_year(spark: SparkSession, base_dir: str, year: int = 2020) -> DataF
 def accounts_long(hits: DataFrame, documents: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
     """(Year, identifier, tag, value): each company's first value per tag from the year's reports.
 
-    Only documents on the worklist are parsed.  A fact counts when its report's
-    period ends in the year and its own date is in that year; "first" is
-    worklist order, then document order.  ``min_by`` aggregates map-side, so a
-    company with many reports is combined before the shuffle.
+    Only documents on the worklist are parsed, each once.  The worklist is
+    reduced to one row per URL (its years and orders) and joined to the bodies
+    by URL, reusing the partitioning of the per-URL fetch choice; the parse
+    carries those targets onto each fact, so facts are never shuffled to meet
+    the worklist.  A fact counts when its report's period ends in the year and
+    its own date is in that year; "first" is worklist order, then document
+    order.  ``min_by`` aggregates map-side, so a company with many reports is
+    combined before the shuffle.
     """
     work = worklist(hits, years)
-    wanted = documents.join(work.select("url").distinct(), "url", "left_semi")
-    facts = facts_of(parse_documents(latest_documents(wanted)))
-    dated = facts_with_year(facts, years).join(work, ["url", "Year"])
+    targets = work.groupBy("url").agg(
+        F.collect_list(F.struct("Year", "doc_order")).alias("targets")
+    )
+    wanted = documents.join(targets.select("url"), "url", "left_semi")
+    docs = latest_documents(wanted).join(targets, "url")
+    facts = facts_of(parse_documents(docs, carry="targets"), extra=("targets",))
+    dated = facts_with_year(facts, years, extra=("targets",)).select(
+        "*", F.explode("targets").alias("t")
+    ).filter(F.col("t.Year") == F.col("Year")).select("Year", "identifier", "tag", "value", "t.doc_order", "fact_pos")
     kept = dated.filter(F.col("identifier").isNotNull() & F.col("value").isNotNull())
     return kept.groupBy("Year", "identifier", "tag").agg(
         F.min_by("value", F.struct("doc_order", "fact_pos")).alias("value")

@@ -73,25 +73,32 @@ def filing_stream_daily_counts(
 ) -> StreamingQuery:
     """Keep per-day counts of published filings, re-counting every day a batch touches.
 
-    Each batch appends its distinct (``_id``, day, company, correction) rows to an
-    id log (one folder per batch id), then recomputes the counts of the days it
-    touched from the whole log and overwrites just those day partitions, so
-    late hits update old days and replays never double count.
+    Each batch writes its distinct (``_id``, day, company, correction) rows to an
+    id log partitioned by day and batch id, then recounts only the days it
+    touched - reading just those day partitions of the log - and overwrites
+    those day partitions of the counts, so late hits update old days, a
+    replayed batch replaces its own log partitions, and nothing is counted
+    twice.  The days of one batch are the only values brought to the driver.
     """
     hits = _source(spark, source, filing_hit_schema(), files_per_batch)
     ids_path, counts_path = f"{sink}/ids", f"{sink}/counts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         rows = batch.select(
             "_id",
-            date_as_written(F.col("_source.offentliggoerelsesTidspunkt")).alias("day"),
+            date_as_written(F.col("_source.offentliggoerelsesTidspunkt")).cast("string").alias("day"),
             F.col("_source.cvrNummer").alias("cvrNummer"),
             F.coalesce(F.col("_source.omgoerelse"), F.lit(False)).alias("correction"),
-        ).filter(F.col("day").isNotNull()).dropDuplicates(["_id"])
-        rows.write.mode("overwrite").parquet(f"{ids_path}/batch={batch_id}")
-        days = rows.select("day").distinct()
-        log = batch.sparkSession.read.parquet(ids_path)
-        counts = log.join(days, "day", "left_semi").groupBy("day").agg(
+        ).filter(F.col("day").isNotNull()).dropDuplicates(["_id"]).withColumn("batch", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(
+            ids_path
+        )
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        if not days:
+            return
+        log = session.read.parquet(ids_path).filter(F.col("day").isin(days))
+        counts = log.groupBy("day").agg(
             F.count_distinct("_id").alias("filings"),
             F.count_distinct("cvrNummer").alias("companies"),
             F.count_distinct(F.when(F.col("correction"), F.col("_id"))).alias("corrections"),
@@ -104,7 +111,7 @@ def filing_stream_daily_counts(
 
 
 def daily_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(f"{sink}/counts").select(
+    return spark.read.option("basePath", f"{sink}/counts").parquet(f"{sink}/counts").select(
         F.col("day").cast("date").alias("day"), "filings", "companies", "corrections"
     )
 
