@@ -11,10 +11,10 @@ join key hot; AQE's skew-join splitting handles that partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regnest.session import discard, materialize
+from regnest.session import discard, materialize, materialize_measured
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
@@ -25,27 +25,22 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
-    lowest = edges.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
-    out = edges.join(lowest, "src").filter(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"), F.col("m").alias("dst")
-    )
+    around = Window.partitionBy("src")
+    lowest = edges.withColumn("m", F.least("src", F.min("dst").over(around)))
+    out = lowest.filter(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     return _symmetric(out)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    lower = edges.filter(F.col("dst") < F.col("src"))
-    lowest = lower.groupBy("src").agg(F.min("dst").alias("m"))
-    out = lower.join(lowest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
-        lowest.select("src", F.col("m").alias("dst"))
-    )
-    return _symmetric(out)
+    lower = edges.filter(F.col("dst") < F.col("src")).withColumn("m", F.min("dst").over(Window.partitionBy("src")))
+    out = lower.select(F.col("dst").alias("src"), "m").unionByName(lower.select("src", "m"))
+    return _symmetric(out.withColumnRenamed("m", "dst"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Edge count and an order-free hash sum: one global aggregate, no shuffle of edges."""
-    row = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
-    return row.n, row.h
+def _fingerprint() -> dict:
+    """Edge count and an order-free hash sum, observed while a round is written."""
+    return {"n": F.count(F.lit(1)), "h": F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))}
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
@@ -64,11 +59,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     node's neighbourhood is ever gathered into one place.
     """
     spark = nodes.sparkSession
-    current, path = materialize(_symmetric(edges), "components")
-    seen = _fingerprint(current)
+    current, path, seen = materialize_measured(_symmetric(edges), "components", **_fingerprint())
     for _ in range(max_rounds):
-        nxt, nxt_path = materialize(_small_star(_large_star(current)), "components")
-        mark = _fingerprint(nxt)
+        nxt, nxt_path, mark = materialize_measured(_small_star(_large_star(current)), "components", **_fingerprint())
         done = mark == seen and _same_edges(nxt, current)
         discard(spark, path)
         current, path, seen = nxt, nxt_path, mark
@@ -101,14 +94,14 @@ def ultimate_ancestors(edges: DataFrame, max_depth: int = 100) -> DataFrame:
         step = frontier.join(up.withColumnRenamed("child", "node"), "node").select(
             "start", F.col("parent").alias("node"), (F.col("depth") + 1).alias("depth")
         )
-        fresh, _ = materialize(
+        fresh, _, found = materialize_measured(
             step.join(seen.select("start", "node"), ["start", "node"], "left_anti")
             .groupBy("start", "node").agg(F.min("depth").alias("depth")),
-            "owners",
+            "owners", n=F.count(F.lit(1)),
         )
-        if fresh.limit(1).count() == 0:
+        if found["n"] == 0:
             break
-        seen, _ = materialize(seen.unionByName(fresh), "owners")
+        seen = seen.unionByName(fresh)
         frontier = fresh
     ultimate = seen.join(has_parent, "node", "left_anti").select(
         "start", F.col("node").alias("ultimate"), "depth"

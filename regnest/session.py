@@ -16,7 +16,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 OUTPUT_DIR_CONF = "regnest.output.dir"
 LOCAL_ROOT_CONF = "regnest.local.root"
@@ -72,10 +72,20 @@ def materialize(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     new DataFrame and the folder, which the caller may ``discard`` once no
     later plan reads it.
     """
+    table, path, _ = materialize_measured(df, purpose)
+    return table, path
+
+
+def materialize_measured(df: DataFrame, purpose: str, **metrics: Column) -> tuple[DataFrame, str, dict]:
+    """``materialize`` that also returns aggregate ``metrics`` observed during the same write job."""
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    observed = None
+    if metrics:
+        observed = Observation(purpose)
+        df = df.observe(observed, *[m.alias(n) for n, m in metrics.items()])
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), path
+    return spark.read.parquet(path), path, (dict(observed.get) if observed else {})
 
 
 def discard(spark: SparkSession, path: str) -> None:
