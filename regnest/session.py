@@ -82,7 +82,7 @@ def materialize_measured(df: DataFrame, purpose: str, **metrics: Column) -> tupl
     path = scratch_path(spark, purpose)
     observed = None
     if metrics:
-        observed = Observation(purpose)
+        observed = Observation(f"{purpose}_{uuid.uuid4().hex[:8]}")
         df = df.observe(observed, *[m.alias(n) for n, m in metrics.items()])
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), path, (dict(observed.get) if observed else {})
@@ -105,3 +105,17 @@ def extract_root(spark: SparkSession, base_dir: str) -> str:
     name = os.path.basename(base_dir.rstrip("/")) or "input"
     digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
     return f"{output_root(spark).rstrip('/')}/{name}-{digest}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Large inputs already split into many file partitions and are returned as
+    they are (no shuffle).  A small input stored as one or two big row groups
+    would otherwise parse in a single task, so it is spread round-robin over
+    the cluster's default parallelism - a shuffle of a small table only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

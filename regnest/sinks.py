@@ -8,6 +8,8 @@ cut-off write that must be replaced as a whole.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def write_counted(name: str, df: DataFrame, path: str) -> tuple[str, int, int]:
     Rows are counted by an observed metric of the write job itself, so the
     table is not read back.
     """
-    seen = Observation(f"rows_{name}")
+    seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
     write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
     return name, int(seen.get["rows"]), len(df.columns)
 

@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from regnest.functions.text import in_year
 from regnest.schemas import COMPANY_PAGE, company_schema, page_schema
+from regnest.session import spread
 
 PAGE_COLUMNS = ("page_id", "run_id", "query_year", "page_no", "fetched_at")
 ENVELOPE = ("_index", "_type", "_id", "_score")
 
 
 def read_company_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Scan saved pages with their declared column schema."""
-    return spark.read.schema(COMPANY_PAGE).parquet(path)
+    """Scan saved pages with their declared column schema, at least one partition per core.
+
+    A page holds thousands of hits, so parsing is the costly step; a few
+    large pages stored in one row group are spread so they parse in parallel.
+    """
+    return spread(spark.read.schema(COMPANY_PAGE).parquet(path))
 
 
 def parse_pages(pages: DataFrame, company_type: str) -> DataFrame:
