@@ -82,3 +82,15 @@ def test_key_figures_follow_accounts(spark, data_dir):
         want.add((y, i, n["revenue"], n["profit_loss"], n["assets"], n["equity"], ratio))
     got = {tuple(r) for r in accounts.key_figures_numeric(spark, base).collect()}
     assert got == want
+
+
+def test_runs_return_written_tables(spark, data_dir):
+    from regnest.plans import runs
+
+    base = f"{data_dir}/sf0.001"
+    panels = runs.run_company_extract(spark, base, year=2020)
+    assert len(panels) == 22 and panels["navne"].columns[:2] == ["cvrNummer", "enhedsNummer"]
+    wide = runs.run_company_extract(spark, base, output_mode="wide", save_format="json")
+    assert wide["raw"].count() == wide["wide"].count() == companies.read_company_hits(spark, base).count()
+    accts = runs.run_accounts_extract(spark, base, 2019, 2020)
+    assert set(accts) >= {"long"}
