@@ -78,7 +78,16 @@ def merge_state(hits: DataFrame, current: DataFrame | None = None) -> DataFrame:
     )
     if current is not None:
         keyed = keyed.unionByName(current.select("cvrNummer", "key", "win", "seen"))
-    return keyed.groupBy("cvrNummer").agg(
+    return combine_states(keyed)
+
+
+def combine_states(states: DataFrame) -> DataFrame:
+    """Combine state rows (several per company allowed) into one per company.
+
+    The combination is a max and a set union, so partial states written by
+    different batches can be combined in any grouping and order.
+    """
+    return states.groupBy("cvrNummer").agg(
         F.max("key").alias("key"),
         F.max_by("win", "key").alias("win"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"),

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regnest.functions.text import date_as_written
 from regnest.operators.filings import filings_flat
-from regnest.operators.versions import current_table, merge_state
+from regnest.operators.versions import combine_states, current_table, merge_state
 from regnest.operators.xbrl import facts_of, parse_documents, rejects_of, usable_fetches
 from regnest.schemas import COMPANY_PAGE, XBRL_DOCUMENT, filing_hit_schema
 from regnest.sinks import is_complete
@@ -118,14 +118,18 @@ def daily_counts_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def company_stream_upsert(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
-    files_per_batch: int | None = None, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
     """Upsert the hits of arriving pages into the current-company table.
 
-    The table is versioned by batch id: batch ``n`` reads the newest complete
-    earlier version, merges its hits with the winner rule (an older version
-    never wins) and writes version ``n``.  Unreadable pages are written to a
-    quarantine folder of the same batch.
+    Each batch writes only its own per-company partial state (winner key,
+    winner, update stamps seen) to a log folder named by its batch id, so a
+    batch costs work in proportion to its own pages, not to the table.  Every
+    ``compact_every`` batches the log is folded into a snapshot.  The current
+    table is the snapshot combined with the newer log: the combination is a
+    max and a set union, so an older version never wins, late pages are
+    absorbed whenever they arrive, and a replayed batch changes nothing.
+    Unreadable pages are written to a quarantine folder of the same batch.
     """
     pages = _source(spark, source, COMPANY_PAGE, files_per_batch)
 
@@ -138,40 +142,54 @@ def company_stream_upsert(
             F.col("company.enhedsNummer").alias("enhedsNummer"),
             F.col("company.sidstOpdateret").alias("sidstOpdateret"),
         )
-        previous = _latest_version(session, f"{sink}/state", before=batch_id)
-        current = session.read.parquet(previous) if previous else None
-        merge_state(flat, current).write.mode("overwrite").parquet(f"{sink}/state/v={batch_id:012d}")
+        merge_state(flat).write.mode("overwrite").parquet(f"{sink}/log/batch={batch_id:012d}")
         page_quarantine(batch).write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            _current_state(session, sink, upto=batch_id).write.mode("overwrite").parquet(
+                f"{sink}/snapshot/v={batch_id:012d}"
+            )
 
     writer = pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), available_now)
 
 
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of complete ``prefix=N`` folders under ``root``, in order."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and is_complete(spark, f"{root}/{name}"):
+            out.append((int(name[len(prefix) + 1:]), f"{root}/{name}"))
+    return sorted(out)
+
+
+def _current_state(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame:
+    snapshots = [s for s in _complete_children(spark, f"{sink}/snapshot", "v") if upto is None or s[0] <= upto]
+    base = snapshots[-1] if snapshots else None
+    logs = [p for n, p in _complete_children(spark, f"{sink}/log", "batch")
+            if (base is None or n > base[0]) and (upto is None or n <= upto)]
+    parts = ([spark.read.parquet(base[1])] if base else []) + [spark.read.parquet(p) for p in logs]
+    if not parts:
         return None
-    versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")
-    )
-    for name in reversed(versions):
-        if before is not None and int(name[2:]) >= before:
-            continue
-        if is_complete(spark, f"{root}/{name}"):
-            return f"{root}/{name}"
-    return None
+    states = parts[0]
+    for part in parts[1:]:
+        states = states.unionByName(part)
+    return combine_states(states)
 
 
 def company_upsert_result(spark: SparkSession, sink: str) -> DataFrame:
-    latest = _latest_version(spark, f"{sink}/state")
-    if latest is None:
+    state = _current_state(spark, sink)
+    if state is None:
         return spark.createDataFrame(
             [], "cvrNummer bigint, enhedsNummer bigint, sidstOpdateret string, page_id bigint, hit_pos int, versions int"
         )
-    return current_table(spark.read.parquet(latest))
+    return current_table(state)
 
 
 def document_stream_facts(

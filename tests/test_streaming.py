@@ -47,3 +47,35 @@ def test_daily_counts_update_late_days_once(spark, scratch):
     got = {(str(r.day), r.filings, r.companies, r.corrections) for r in jobs.daily_counts_result(spark, sink).collect()}
     assert got == {("2021-01-02", 2, 1, 1), ("2021-01-03", 1, 1, 0)}
     assert jobs.daily_counts_result(spark, sink).filter(F.col("day").isNull()).count() == 0
+
+
+def test_company_upsert_never_lets_an_older_version_win(spark, scratch):
+    from regnest.operators.versions import current_table, merge_state
+
+    from helpers import page_body, pages_df
+
+    def company(cvr, unit, stamp):
+        return {"cvrNummer": cvr, "enhedsNummer": unit, "sidstOpdateret": stamp}
+
+    src = os.path.join(scratch, "src")
+    waves = [
+        [page_body([company(1, 10, "2021-05-01T00:00:00Z"), company(2, 20, "2020-01-01T00:00:00Z")])],
+        [page_body([company(1, 11, "2020-05-01T00:00:00+01:00")]), "{broken"],
+        [page_body([company(2, 21, "2022-01-01T00:00:00Z"), company(3, 30, None)])],
+    ]
+    for i, bodies in enumerate(waves):
+        pages_df(spark, bodies, run_id=f"r{i}").withColumn("page_id", F.col("page_id") + 10 * i).coalesce(1).write.parquet(
+            f"{src}/p{i}")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    jobs.company_stream_upsert(spark, f"{src}/*", sink, ckpt, files_per_batch=1, compact_every=2)
+    jobs.company_stream_upsert(spark, f"{src}/*", sink, ckpt, files_per_batch=1, compact_every=2)
+    got = {(r.cvrNummer, r.enhedsNummer, r.versions) for r in jobs.company_upsert_result(spark, sink).collect()}
+    assert got == {(1, 10, 2), (2, 21, 2), (3, 30, 0)}
+    from regnest.sources.pages import company_hits
+
+    allpages = spark.read.parquet(f"{src}/*")
+    flat = company_hits(allpages, fields=()).select(
+        "page_id", "hit_pos", "fetched_at", F.col("company.cvrNummer").alias("cvrNummer"),
+        F.col("company.enhedsNummer").alias("enhedsNummer"), F.col("company.sidstOpdateret").alias("sidstOpdateret"))
+    batch = {tuple(r) for r in current_table(merge_state(flat)).collect()}
+    assert {tuple(r) for r in jobs.company_upsert_result(spark, sink).collect()} == batch
