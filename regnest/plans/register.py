@@ -344,7 +344,7 @@ def missing_annual_reports(spark: SparkSession, base_dir: str, year: int = 2020)
     _, period_end = period_dates(hits)
     filed = hits.select(F.col("_source.cvrNummer").alias("cvrNummer"), F.year(date_as_written(period_end)).alias("y")).filter(
         F.col("y") == year
-    )
+    ).select("cvrNummer").distinct()
     return active.join(filed, "cvrNummer", "left_anti")
 
 
