@@ -11,7 +11,7 @@ join key hot; AQE's skew-join splitting handles that partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regnest.session import discard, materialize, materialize_measured
@@ -24,18 +24,27 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
-    around = Window.partitionBy("src")
-    lowest = edges.withColumn("m", F.least("src", F.min("dst").over(around)))
-    out = lowest.filter(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood.
+
+    The minimum is a grouped aggregate (combined map-side) joined back, not a
+    window, so a hub node's edges are never gathered into one task; AQE splits
+    the hub's side of the join if it is skewed.
+    """
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
+    out = edges.join(lowest, "src").filter(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")
+    )
     return _symmetric(out)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    lower = edges.filter(F.col("dst") < F.col("src")).withColumn("m", F.min("dst").over(Window.partitionBy("src")))
-    out = lower.select(F.col("dst").alias("src"), "m").unionByName(lower.select("src", "m"))
-    return _symmetric(out.withColumnRenamed("m", "dst"))
+    lower = edges.filter(F.col("dst") < F.col("src"))
+    lowest = lower.groupBy("src").agg(F.min("dst").alias("m"))
+    out = lower.join(lowest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
+        lowest.select("src", F.col("m").alias("dst"))
+    )
+    return _symmetric(out)
 
 
 def _fingerprint() -> dict:
