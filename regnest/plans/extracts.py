@@ -21,11 +21,13 @@ from regnest.operators.filings import filings_in_year as keep_filings_in_year
 from regnest.operators.flatten import company_main, company_wide
 from regnest.operators.panels import PANELS, history_panel
 from regnest.plans.accounts import accounts_long, worklist, xbrl_documents, year_range
+from regnest.plans import register
 from regnest.plans.companies import pages
 from regnest.plans.filings import filing_hits
 from regnest.session import discard, extract_root, materialize
 from regnest.sinks import is_complete, table_summary, write_counted, write_json_lines, write_table
-from regnest.sources.pages import company_hits
+from regnest.operators.filings import filing_checks
+from regnest.sources.pages import company_hits, page_quarantine, raw_company_hits
 from regnest.operators.xbrl import latest_documents, missing_documents, parse_documents, rejects_of
 
 log = logging.getLogger(__name__)
@@ -82,7 +84,8 @@ def filings_extract(spark: SparkSession, base_dir: str, year: int | None = None)
         kept = keep_filings_in_year(hits, year).select("_id").distinct()
         hits = hits.join(kept, "_id", "left_semi")
     path = f"{extract_root(spark, base_dir)}/financial_statements{_suffix(year)}"
-    write_table(flatten_filings(hits), path)
+    _, rows, columns = write_counted("financial_statements", flatten_filings(hits), path)
+    log.info("financial_statements%s: %d rows, %d columns", _suffix(year), rows, columns)
     return spark.read.parquet(path)
 
 
@@ -172,3 +175,42 @@ def accounts_wide_table(spark: SparkSession, base_dir: str, year: int = 2020) ->
     rows, _ = materialize(accounts_long(filing_hits(spark, base_dir), xbrl_documents(spark, base_dir), year), "accounts")
     tags = [r.tag for r in rows.select("tag").distinct().collect()]
     return pivot_accounts(rows, tags, year)
+
+
+def _quality_root(spark: SparkSession, base_dir: str) -> str:
+    return f"{extract_root(spark, base_dir)}/quality"
+
+
+def company_pages_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set aside unreadable pages and hits without a company number; pass the good hits on.
+
+    Writes the quarantine table and a table of the good hits (raw company
+    text with keys) beside it, and returns the quarantine rows as written.
+    """
+    root = _quality_root(spark, base_dir)
+    saved = pages(spark, base_dir)
+    write_table(page_quarantine(saved), f"{root}/company_pages_quarantine")
+    good = raw_company_hits(saved).filter(F.col("cvrNummer").isNotNull())
+    write_table(good, f"{root}/company_hits_clean")
+    return spark.read.parquet(f"{root}/company_pages_quarantine")
+
+
+def filing_hits_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set aside filing hits failing a check; pass the clean hits on.
+
+    Writes the quarantine table (one row per failing ``_id`` with its first
+    failing check) and the clean hits beside it; returns the quarantine rows.
+    """
+    root = _quality_root(spark, base_dir)
+    hits = filing_hits(spark, base_dir)
+    write_table(filing_checks(hits), f"{root}/filing_hits_quarantine")
+    failed = spark.read.parquet(f"{root}/filing_hits_quarantine")
+    write_table(hits.join(failed.select("_id"), "_id", "left_anti"), f"{root}/filing_hits_clean")
+    return failed
+
+
+def history_period_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the history-period validation report and return it as written."""
+    path = f"{_quality_root(spark, base_dir)}/history_period_anomalies"
+    write_table(register.history_period_anomalies(spark, base_dir), path)
+    return spark.read.parquet(path)
