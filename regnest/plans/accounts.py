@@ -58,12 +58,13 @@ def row_positions(df: DataFrame) -> DataFrame:
     """Add ``row_pos``: the 0-based position of each row in the table's files, in file-name order.
 
     Within a file it is Parquet's own row index; files are offset by the row
-    counts of the files before them (one small aggregate over file metadata).
+    counts of the files before them (one small aggregate over file metadata,
+    skipped when the table is a single file).
     """
     located = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
-    counts = sorted((r["_file"], r["n"]) for r in located.groupBy("_file").agg(F.count("*").alias("n")).collect())
-    if len(counts) <= 1:
+    if len(df.inputFiles()) <= 1:
         return located.withColumn("row_pos", F.col("_row")).drop("_file", "_row")
+    counts = sorted((r["_file"], r["n"]) for r in located.groupBy("_file").agg(F.count("*").alias("n")).collect())
     offsets, total = [], 0
     for name, n in counts:
         offsets += [F.lit(name), F.lit(total)]
