@@ -194,15 +194,16 @@ def company_upsert_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def document_stream_facts(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
-    files_per_batch: int | None = None, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
     """Parse fetched report documents as they arrive into an append-only fact log.
 
-    Each batch parses the latest usable fetch per URL it contains and writes the
-    facts tagged with that fetch time (and the rejects) to folders named by its
-    batch id.  The current facts are those of each URL's latest logged fetch,
-    so a re-fetch replaces earlier facts when read and failed fetches change
-    nothing.
+    Each batch parses the latest usable fetch per URL it contains and writes
+    its contexts, facts and rejects, tagged with that fetch time, to a log
+    folder named by its batch id.  The current facts are those of each URL's
+    latest logged fetch, so a re-fetch replaces earlier facts and failed
+    fetches change nothing.  Every ``compact_every`` batches the log is folded
+    into a snapshot holding only each URL's latest fetch.
     """
     docs = _source(spark, source, XBRL_DOCUMENT, files_per_batch)
 
@@ -210,23 +211,44 @@ def document_stream_facts(
         latest = usable_fetches(batch).groupBy("url").agg(
             F.max_by("content", "fetched_at").alias("content"), F.max("fetched_at").alias("fetched_at")
         )
-        parsed = parse_documents(latest).join(latest.select("url", "fetched_at"), "url")
-        parsed.write.mode("overwrite").parquet(f"{sink}/log/batch={batch_id}")
+        parse_documents(latest, carry="fetched_at").write.mode("overwrite").parquet(
+            f"{sink}/log/batch={batch_id:012d}"
+        )
+        if (batch_id + 1) % compact_every == 0:
+            _current_fetches(batch.sparkSession, sink, upto=batch_id).write.mode("overwrite").parquet(
+                f"{sink}/snapshot/v={batch_id:012d}"
+            )
 
     writer = docs.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), available_now)
 
 
-def _current_fetches(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.parquet(f"{sink}/log").drop("batch")
-    newest = log.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    return log.join(newest, ["url", "fetched_at"]).dropDuplicates(["url", "fetched_at", "kind", "fact_pos", "context_id"])
+def _current_fetches(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame | None:
+    """Parsed rows of each URL's latest fetch: newest snapshot plus the log written after it."""
+    snapshots = [s for s in _complete_children(spark, f"{sink}/snapshot", "v") if upto is None or s[0] <= upto]
+    base = snapshots[-1] if snapshots else None
+    logs = [p for n, p in _complete_children(spark, f"{sink}/log", "batch")
+            if (base is None or n > base[0]) and (upto is None or n <= upto)]
+    paths = ([base[1]] if base else []) + logs
+    if not paths:
+        return None
+    rows = spark.read.parquet(*paths)
+    newest = rows.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    return rows.join(newest, ["url", "fetched_at"]).dropDuplicates(["url", "fetched_at", "kind", "fact_pos", "context_id"])
 
 
 def document_facts_result(spark: SparkSession, sink: str) -> DataFrame:
-    return facts_of(_current_fetches(spark, sink)).select("url", "fact_pos", "tag", "value", "contextRef", "identifier")
+    current = _current_fetches(spark, sink)
+    if current is None:
+        return spark.createDataFrame(
+            [], "url string, fact_pos int, tag string, value string, contextRef string, identifier string"
+        )
+    return facts_of(current).select("url", "fact_pos", "tag", "value", "contextRef", "identifier")
 
 
 def document_rejects_result(spark: SparkSession, sink: str) -> DataFrame:
-    return rejects_of(_current_fetches(spark, sink))
+    current = _current_fetches(spark, sink)
+    if current is None:
+        return spark.createDataFrame([], "url string, reason string")
+    return rejects_of(current)

@@ -79,3 +79,29 @@ def test_company_upsert_never_lets_an_older_version_win(spark, scratch):
         F.col("company.enhedsNummer").alias("enhedsNummer"), F.col("company.sidstOpdateret").alias("sidstOpdateret"))
     batch = {tuple(r) for r in current_table(merge_state(flat)).collect()}
     assert {tuple(r) for r in jobs.company_upsert_result(spark, sink).collect()} == batch
+
+
+def test_document_stream_replaces_refetched_facts(spark, scratch):
+    import datetime as dt
+
+    from helpers import documents_df
+
+    # Made-up XBRL instances for the test.
+    def doc(value):
+        return (b'<x:xbrl xmlns:x="http://www.xbrl.org/2003/instance" xmlns:f="urn:f">'
+                b'<x:context id="c"><x:entity><x:identifier>1</x:identifier></x:entity>'
+                b'<x:period><x:instant>2020-12-31</x:instant></x:period></x:context>'
+                b'<f:Assets contextRef="c">' + value + b'</f:Assets></x:xbrl>')
+
+    src = os.path.join(scratch, "src")
+    waves = [
+        [("u1", dt.datetime(2021, 1, 1), 200, doc(b"1")), ("u2", dt.datetime(2021, 1, 1), 200, doc(b"5"))],
+        [("u1", dt.datetime(2021, 2, 1), 200, doc(b"2")), ("u2", dt.datetime(2021, 3, 1), 503, None)],
+        [("u1", dt.datetime(2020, 12, 1), 200, doc(b"0"))],
+    ]
+    for i, rows in enumerate(waves):
+        documents_df(spark, rows).coalesce(1).write.parquet(f"{src}/p{i}")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    jobs.document_stream_facts(spark, f"{src}/*", sink, ckpt, files_per_batch=1, compact_every=2)
+    got = {(r.url, r.value) for r in jobs.document_facts_result(spark, sink).collect()}
+    assert got == {("u1", "2"), ("u2", "5")}
