@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--last-year", type=int)
             p.add_argument("--no-resume", action="store_true")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"regnest-{args.run}").getOrCreate()
+    spark = SparkSession.builder.appName(f"regnest-{args.run}").config("spark.ui.enabled", "false").getOrCreate()
     if args.output:
         spark.conf.set(OUTPUT_DIR_CONF, args.output)
     if args.run == "companies":
