@@ -141,3 +141,57 @@ def test_accounts_first_values(spark, data_dir, store):
     want = {(y, i, t, v) for (y, i, t), (_, v) in best.items()}
     got = {(r.Year, r.identifier, r.tag, r.value) for r in accounts.accounts_wide(spark, f"{data_dir}/sf0.01").collect()}
     assert got == want
+
+
+def _facts(parsed):
+    for url, (reason, contexts, facts) in parsed.items():
+        for pos, (tag, value, ref) in enumerate(facts):
+            ctx = contexts.get(ref)
+            yield url, pos, tag, value, ref, ctx
+
+
+def test_contexts(spark, data_dir, store):
+    _, _, parsed = store
+    want = {(u, cid, ident, per["startDate"], per["endDate"], per["instant"])
+            for u, (reason, contexts, _) in parsed.items() for cid, (ident, per) in contexts.items()}
+    got = {tuple(r) for r in accounts.xbrl_contexts(spark, f"{data_dir}/sf0.01").collect()}
+    assert got == want
+
+
+def test_facts_in_2020(spark, data_dir, store):
+    _, _, parsed = store
+    want = set()
+    for url, pos, tag, value, ref, ctx in _facts(parsed):
+        if ctx is None:
+            continue
+        years = {d.year for d in (_date((ctx[1]["endDate"] or "").strip()), _date((ctx[1]["instant"] or "").strip())) if d}
+        if 2020 in years:
+            want.add((2020, url, pos, tag.strip(), value, ref, ctx[0]))
+    got = {tuple(r) for r in accounts.facts_in_year(spark, f"{data_dir}/sf0.01", 2020).collect()}
+    assert got == want
+
+
+def test_conflicts_and_balance_sheets(spark, data_dir, store):
+    _, _, parsed = store
+    groups, sheets = {}, {}
+    for url, pos, tag, value, ref, ctx in _facts(parsed):
+        if value is not None:
+            groups.setdefault((url, tag, ref), []).append((value.strip(), ctx[0] if ctx else None))
+        if ctx and ctx[1]["instant"] and tag in ("Assets", "LiabilitiesAndEquity") and value is not None:
+            sheets.setdefault((url, ref), {}).setdefault(tag, value.strip())
+            sheets[(url, ref)]["_ctx"] = ctx
+    want = {(u, t, r, vals[0][1], len({v for v, _ in vals}), len(vals))
+            for (u, t, r), vals in groups.items() if len({v for v, _ in vals}) >= 2}
+    got = {tuple(r) for r in accounts.conflicting_xbrl_facts(spark, f"{data_dir}/sf0.01").collect()}
+    assert got == want
+    number = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    want_sheets = set()
+    for (u, r), vals in sheets.items():
+        a, le = vals.get("Assets"), vals.get("LiabilitiesAndEquity")
+        if a and le and number.match(a) and number.match(le):
+            from decimal import Decimal
+
+            if Decimal(a) != Decimal(le):
+                want_sheets.add((u, r, Decimal(a) - Decimal(le)))
+    got_sheets = {(x.url, x.contextRef, x.difference) for x in accounts.balance_sheet_mismatch(spark, f"{data_dir}/sf0.01").collect()}
+    assert got_sheets == want_sheets
