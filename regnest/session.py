@@ -115,7 +115,11 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise parse in a single task, so it is spread round-robin over
     the cluster's default parallelism - a shuffle of a small table only.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
