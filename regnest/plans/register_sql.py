@@ -186,3 +186,20 @@ EMPLOYMENT_BY_INDUSTRY_YEAR_SQL = _LATEST + _items("industries", "hovedbranche")
 SELECT CAST(aar AS INTEGER) AS Year, code AS branchekode, count(*) AS companies, sum(ansatte) AS employees,
   sum(fte) AS fte
 FROM matched WHERE rk = 1 GROUP BY ALL"""
+
+MISSING_ANNUAL_REPORTS_SQL = _LATEST + _items("status", "virksomhedsstatus") + _items("forms", "virksomhedsform") + f""",
+active AS (
+  SELECT a.cvrNummer FROM {_valid_on("status", "DATE '2020-01-01'")} a
+  JOIN {_valid_on("status", "DATE '2020-12-31'")} b USING (cvrNummer)
+  WHERE a.rk = 1 AND b.rk = 1 AND json_extract_string(a.item, '$.status') = 'NORMAL'
+    AND json_extract_string(b.item, '$.status') = 'NORMAL'
+), form AS (
+  SELECT cvrNummer, json_extract_string(item, '$.kortBeskrivelse') AS kortBeskrivelse
+  FROM {_valid_on("forms", "DATE '2020-12-31'")} WHERE rk = 1
+), filed AS (
+  SELECT DISTINCT _source.cvrNummer AS cvrNummer FROM filing_hits
+  WHERE year({_date("_source.regnskab.regnskabsperiode.slutDato")}) = 2020
+)
+SELECT cvrNummer, 2020 AS Year, kortBeskrivelse
+FROM active JOIN form USING (cvrNummer)
+WHERE kortBeskrivelse IN ('APS', 'A/S') AND cvrNummer NOT IN (SELECT cvrNummer FROM filed WHERE cvrNummer IS NOT NULL)"""

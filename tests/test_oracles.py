@@ -52,6 +52,7 @@ CASES = {
     "bankruptcy_entries_by_industry": (register.bankruptcy_entries_by_industry,
                                        register_sql.BANKRUPTCY_ENTRIES_BY_INDUSTRY_SQL),
     "employment_by_industry_year": (register.employment_by_industry_year, register_sql.EMPLOYMENT_BY_INDUSTRY_YEAR_SQL),
+    "missing_annual_reports": (register.missing_annual_reports, register_sql.MISSING_ANNUAL_REPORTS_SQL),
 }
 
 
