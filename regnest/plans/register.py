@@ -1,6 +1,6 @@
 """Register analytics over each company's latest version.
 
-Every job starts from ``latest_companies`` (one hash aggregation with map-side
+Every job starts from ``latest_companies`` (one aggregation with map-side
 combining over all hits) and then works row-locally on the company's history
 lists with higher-order functions - point-in-time lookups, ordering items,
 pairing consecutive items - before a final small aggregation.  No job
@@ -40,9 +40,8 @@ def status_at_year_end(spark: SparkSession, base_dir: str, first: int = 2010, la
     latest = latest_companies(spark, base_dir, ("virksomhedsstatus",))
     per_year = latest.select("cvrNummer", "company", F.explode(_years(first, last)).alias("Year"))
     item = valid_item(F.col("company.virksomhedsstatus"), _year_end(F.col("Year")))
-    return per_year.select("cvrNummer", F.col("Year").cast("int").alias("Year"), item.getField("status").alias("status")).filter(
-        F.col("status").isNotNull() | item.isNotNull()
-    )
+    valid = per_year.select("cvrNummer", F.col("Year").cast("int").alias("Year"), item.alias("item"))
+    return valid.filter(F.col("item").isNotNull()).select("cvrNummer", "Year", F.col("item.status").alias("status"))
 
 
 def name_as_of_date(spark: SparkSession, base_dir: str, day: str = "2020-12-31") -> DataFrame:

@@ -79,3 +79,14 @@ def test_wide_names_are_writable():
     names = wide_column_names(["Assets", "assets", "Year", "identifier", "Revenue"])
     assert len({n.lower() for n in names.values()} | {"identifier", "year"}) == 7
     assert names["Assets"] == "Assets" and names["Revenue"] == "Revenue"
+
+
+def test_accounts_do_not_depend_on_partitioning(spark, data_dir):
+    from regnest.plans.accounts import xbrl_documents
+    from regnest.plans.filings import filing_hits
+
+    base = f"{data_dir}/sf0.01"
+    hits, docs = filing_hits(spark, base), xbrl_documents(spark, base)
+    one = {tuple(r) for r in accounts_long(hits, docs.coalesce(1)).collect()}
+    many = {tuple(r) for r in accounts_long(hits, docs.repartition(7, "fetched_at")).collect()}
+    assert one == many and one
