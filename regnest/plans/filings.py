@@ -113,3 +113,37 @@ def document_format_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("d.url") == "", F.col("_id"))).alias("empty_urls"),
         F.count_distinct(F.when(F.col("d.url").isNull(), F.col("_id"))).alias("null_urls"),
     )
+
+
+def filing_versions_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current annual report per company and accounting period.
+
+    Among the distinct publications of one company and period (dates as
+    written), the current one has the latest publication instant (zone offsets
+    applied; an unparseable time loses), then a correction over an original,
+    then the larger ``_id``.  ``filings`` counts the period's publications.
+    The winner is a ``max_by`` over an ordering key, combined map-side, so a
+    company publishing many times per period is reduced before the shuffle.
+    """
+    hits = filing_hits(spark, base_dir)
+    start, end = period_dates(hits)
+    published = F.col("_source.offentliggoerelsesTidspunkt")
+    instant = published.try_cast("timestamp")
+    rows = hits.filter(
+        F.col("_source.cvrNummer").isNotNull() & F.col("_source.regnskab.regnskabsperiode").isNotNull()
+    ).select(
+        F.col("_source.cvrNummer").alias("cvrNummer"), start.alias("startDato"), end.alias("slutDato"), "_id",
+        F.struct(
+            instant.isNotNull().alias("dated"), instant.alias("instant"),
+            F.coalesce(F.col("_source.omgoerelse"), F.lit(False)).alias("correction"), F.col("_id").alias("id"),
+        ).alias("key"),
+        F.struct("_id", published.alias("offentliggoerelsesTidspunkt"), F.col("_source.omgoerelse").alias("omgoerelse")).alias("pub"),
+    )
+    best = rows.groupBy("cvrNummer", "startDato", "slutDato").agg(
+        F.max_by("pub", "key").alias("w"), F.count_distinct("_id").alias("filings")
+    )
+    return best.select(
+        "cvrNummer", "startDato", "slutDato", F.col("w._id").alias("_id"),
+        F.col("w.offentliggoerelsesTidspunkt").alias("offentliggoerelsesTidspunkt"),
+        F.col("w.omgoerelse").alias("omgoerelse"), "filings",
+    )

@@ -83,3 +83,19 @@ FROM filing_hits
 WHERE _source.cvrNummer IS NOT NULL AND _source.regnskab.regnskabsperiode IS NOT NULL
 GROUP BY ALL
 HAVING count(DISTINCT _id) >= 2"""
+
+FILING_VERSIONS_CURRENT_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT _source.cvrNummer AS cvrNummer, {_START} AS startDato, {_END} AS slutDato, _id,
+    _source.offentliggoerelsesTidspunkt AS offentliggoerelsesTidspunkt, _source.omgoerelse AS omgoerelse,
+    TRY_CAST(_source.offentliggoerelsesTidspunkt AS TIMESTAMPTZ) AS instant
+  FROM filing_hits
+  WHERE _source.cvrNummer IS NOT NULL AND _source.regnskab.regnskabsperiode IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cvrNummer, startDato, slutDato
+                               ORDER BY instant IS NULL, instant DESC, coalesce(omgoerelse, false) DESC, _id DESC) AS rk,
+    count(*) OVER (PARTITION BY cvrNummer, startDato, slutDato) AS filings
+  FROM rows
+)
+SELECT cvrNummer, startDato, slutDato, _id, offentliggoerelsesTidspunkt, omgoerelse, filings
+FROM ranked WHERE rk = 1"""
