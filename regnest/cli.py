@@ -1,6 +1,6 @@
 """Command line for the extract runs (``spark-submit regnest/cli.py ...`` or ``python -m regnest.cli ...``).
 
-    regnest.cli companies --input DIR [--year Y] [--mode panel|wide] [--format parquet|json]
+    regnest.cli companies --input DIR [--year Y] [--mode panel|wide] [--format parquet|json] [--english]
     regnest.cli filings   --input DIR [--year Y]
     regnest.cli accounts  --input DIR --year Y [--last-year Y2] [--no-resume]
 
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "companies":
             p.add_argument("--mode", default="panel", choices=["panel", "wide"])
             p.add_argument("--format", default="parquet", choices=["parquet", "json"])
+            p.add_argument("--english", action="store_true", help="English column names and values")
         if name == "accounts":
             p.add_argument("--last-year", type=int)
             p.add_argument("--no-resume", action="store_true")
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         spark.conf.set(OUTPUT_DIR_CONF, args.output)
     if args.run == "companies":
-        tables = runs.run_company_extract(spark, args.input, args.year, args.mode, args.format)
+        tables = runs.run_company_extract(spark, args.input, args.year, args.mode, args.format, args.english)
     elif args.run == "filings":
         tables = runs.run_filings_extract(spark, args.input, args.year)
     else:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regnest.operators.flatten import company_main, company_wide
 from regnest.operators.panels import PANELS, history_panel
+from regnest.operators.translate import translate_columns, translate_values
 from regnest.plans import extracts
 from regnest.plans.companies import pages
 from regnest.session import discard, extract_root, materialize
@@ -18,22 +19,34 @@ from regnest.sinks import write_table
 from regnest.sources.pages import company_hits
 
 
+# Panel columns holding coded values that the value dictionary recodes.
+CODED_COLUMNS = ("status", "branchekode", "type", "attributType")
+
+
+def _english(df: DataFrame) -> DataFrame:
+    coded = [c for c in CODED_COLUMNS if c in df.columns]
+    return translate_columns(translate_values(df, coded) if coded else df)
+
+
 def run_company_extract(
     spark: SparkSession, base_dir: str, year: int | None = None, output_mode: str = "panel",
-    save_format: str = "parquet",
+    save_format: str = "parquet", english: bool = False,
 ) -> dict[str, DataFrame]:
     """The company extract: 22 panel tables (``output_mode="panel"``) or one wide table.
 
     With a ``save_format`` other than Parquet the untransformed hits are also
-    written as JSON Lines, whatever the output mode.
+    written as JSON Lines, whatever the output mode.  ``english`` writes the
+    panel tables with English column names and recodes statuses, industry codes and
+    attribute types with the value dictionary.
     """
     root = f"{extract_root(spark, base_dir)}/virksomhed{'' if year is None else f'_{year}'}"
     out: dict[str, DataFrame] = {}
     if output_mode == "panel":
         hits, landed = materialize(company_hits(pages(spark, base_dir), year=year), "company-hits")
-        write_table(company_main(hits), f"{root}/main")
+        shape = _english if english else (lambda df: df)
+        write_table(shape(company_main(hits)), f"{root}/main")
         for name, spec in PANELS.items():
-            write_table(history_panel(hits, spec), f"{root}/{name}")
+            write_table(shape(history_panel(hits, spec)), f"{root}/{name}")
         discard(spark, landed)
         out = {name: spark.read.parquet(f"{root}/{name}") for name in ["main", *PANELS]}
     else:
