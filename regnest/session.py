@@ -98,13 +98,15 @@ def discard(spark: SparkSession, path: str) -> None:
 def extract_root(spark: SparkSession, base_dir: str) -> str:
     """Output folder for extracts of one input folder.
 
-    Outputs of different inputs never mix (a resumed run only trusts tables
-    built from the same input), while reruns over the same input find and
-    replace their earlier output.
+    Outputs of different inputs, or of different versions of this package,
+    never mix (a resumed run only trusts tables built from the same input by
+    the same code), while reruns find and replace their earlier output.
     """
+    from regnest import __version__
+
     name = os.path.basename(base_dir.rstrip("/")) or "input"
     digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    return f"{output_root(spark).rstrip('/')}/{name}-{digest}"
+    return f"{output_root(spark).rstrip('/')}/{name}-{digest}-v{__version__}"
 
 
 def spread(df: DataFrame) -> DataFrame:
