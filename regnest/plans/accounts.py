@@ -22,6 +22,7 @@ from regnest.operators.xbrl import (
     missing_documents,
     parse_documents,
     rejects_of,
+    usable_fetches,
 )
 from regnest.plans.filings import filing_hits
 from regnest.schemas import XBRL_DOCUMENT
@@ -151,25 +152,32 @@ def facts_in_year(spark: SparkSession, base_dir: str, year: int = 2020) -> DataF
     return facts_with_year(xbrl_facts(spark, base_dir), year)
 
 
-def accounts_long(hits: DataFrame, documents: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
-    """(Year, identifier, tag, value): each company's first value per tag from the year's reports.
+def parse_worklist_documents(
+    hits: DataFrame, documents: DataFrame, years: int | Iterable[int] | None = None
+) -> DataFrame:
+    """Parse each worklist document once; every output row carries the URL's ``targets``.
 
-    Only documents on the worklist are parsed, each once.  The worklist is
-    reduced to one row per URL (its years and orders) and joined to the bodies
-    by URL, reusing the partitioning of the per-URL fetch choice; the parse
-    carries those targets onto each fact, so facts are never shuffled to meet
-    the worklist.  A fact counts when its report's period ends in the year and
-    its own date is in that year; "first" is worklist order, then document
-    order.  ``min_by`` aggregates map-side, so a company with many reports is
-    combined before the shuffle.
+    The worklist is reduced to one row per URL (its years and orders) and
+    joined to the bodies by URL, reusing the partitioning of the per-URL fetch
+    choice; the parse carries those targets onto each output row, so facts are
+    never shuffled to meet the worklist again.
     """
     work = worklist(hits, years)
-    targets = work.groupBy("url").agg(
-        F.collect_list(F.struct("Year", "doc_order")).alias("targets")
-    )
+    targets = work.groupBy("url").agg(F.collect_list(F.struct("Year", "doc_order")).alias("targets"))
     wanted = documents.join(targets.select("url"), "url", "left_semi")
     docs = latest_documents(wanted).join(targets, "url")
-    facts = facts_of(parse_documents(docs, carry="targets"), extra=("targets",))
+    return parse_documents(docs, carry="targets")
+
+
+def first_values(parsed: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
+    """(Year, identifier, tag, value) from parsed worklist documents.
+
+    A fact counts when its report's period ends in the year and its own date is
+    in that year; "first" is worklist order, then document order.  ``min_by``
+    aggregates map-side, so a company with many reports is combined before the
+    shuffle.
+    """
+    facts = facts_of(parsed, extra=("targets",))
     dated = facts_with_year(facts, years, extra=("targets",)).select(
         "*", F.explode("targets").alias("t")
     ).filter(F.col("t.Year") == F.col("Year")).select("Year", "identifier", "tag", "value", "t.doc_order", "fact_pos")
@@ -179,6 +187,23 @@ def accounts_long(hits: DataFrame, documents: DataFrame, years: int | Iterable[i
     )
 
 
+def accounts_long(hits: DataFrame, documents: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
+    """(Year, identifier, tag, value): each company's first value per tag from the year's reports.
+
+    Only documents on the worklist are parsed, each once (see
+    ``parse_worklist_documents`` and ``first_values``).
+    """
+    return first_values(parse_worklist_documents(hits, documents, years), years)
+
+
+def worklist_rejects(hits: DataFrame, documents: DataFrame, parsed: DataFrame, years=None) -> DataFrame:
+    """Worklist URLs without a usable fetch (``missing``) and parsed documents that were rejected."""
+    urls = worklist(hits, years).select("url").distinct()
+    fetched = usable_fetches(documents).select("url").distinct()
+    missing = urls.join(fetched, "url", "left_anti").select("url", F.lit("missing").alias("reason"))
+    return missing.unionByName(rejects_of(parsed))
+
+
 def accounts_wide(spark: SparkSession, base_dir: str, years: int | Iterable[int] | None = None) -> DataFrame:
     """Company-by-tag values of each year's annual reports, in long form (every year by default)."""
     return accounts_long(filing_hits(spark, base_dir), xbrl_documents(spark, base_dir), years)

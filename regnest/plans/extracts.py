@@ -20,7 +20,9 @@ from regnest.operators.filings import filings_flat as flatten_filings
 from regnest.operators.filings import filings_in_year as keep_filings_in_year
 from regnest.operators.flatten import company_main, company_wide
 from regnest.operators.panels import PANELS, history_panel
-from regnest.plans.accounts import accounts_long, worklist, xbrl_documents, year_range
+from regnest.plans.accounts import (
+    accounts_long, first_values, parse_worklist_documents, worklist_rejects, xbrl_documents, year_range,
+)
 from regnest.plans import register
 from regnest.plans.companies import pages
 from regnest.plans.filings import filing_hits
@@ -28,7 +30,6 @@ from regnest.session import discard, extract_root, materialize
 from regnest.sinks import is_complete, table_summary, write_counted, write_json_lines, write_table
 from regnest.operators.filings import filing_checks
 from regnest.sources.pages import company_hits, page_quarantine, raw_company_hits
-from regnest.operators.xbrl import latest_documents, missing_documents, parse_documents, rejects_of
 
 log = logging.getLogger(__name__)
 
@@ -118,24 +119,23 @@ def _accounts_build(spark: SparkSession, base_dir: str, first: int, last: int, r
     todo = [y for y in years if not (resume and is_complete(spark, f"{root}/companies_all_tags_{y}_long"))]
     if todo:
         hits, docs = filing_hits(spark, base_dir), xbrl_documents(spark, base_dir)
-        rows, _ = materialize(accounts_long(hits, docs, todo), "accounts")
-        present = {r.Year for r in rows.select("Year").distinct().collect()}
-        for y in todo:
-            if y not in present:
-                continue
+        parsed, parsed_path = materialize(parse_worklist_documents(hits, docs, todo), "accounts-parsed")
+        rows, _ = materialize(first_values(parsed, todo), "accounts")
+        write_table(worklist_rejects(hits, docs, parsed, todo), f"{root}/companies_all_tags_{first}_{last}_rejects")
+        discard(spark, parsed_path)
+        present = sorted(r.Year for r in rows.select("Year").distinct().collect())
+
+        def build_year(y: int) -> None:
             try:
                 year_rows = rows.filter(F.col("Year") == y)
                 tags = [r.tag for r in year_rows.select("tag").distinct().collect()]
                 write_table(pivot_accounts(year_rows, tags, y), f"{root}/companies_all_tags_{y}")
                 write_table(year_rows, f"{root}/companies_all_tags_{y}_long")
             except Exception:
-                log.exception("accounts for %s failed; continuing with the next year", y)
-        work = worklist(hits, todo)
-        wanted = docs.join(work.select("url").distinct(), "url", "left_semi")
-        report = missing_documents(docs).join(work.select("url").distinct(), "url", "left_semi").unionByName(
-            rejects_of(parse_documents(latest_documents(wanted)))
-        )
-        write_table(report, f"{root}/companies_all_tags_{first}_{last}_rejects")
+                log.exception("accounts for %s failed; continuing with the other years", y)
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(build_year, present))
     done = [f"{root}/companies_all_tags_{y}_long" for y in years if is_complete(spark, f"{root}/companies_all_tags_{y}_long")]
     if not done:
         return spark.createDataFrame([], "Year int, identifier string, tag string, value string")
