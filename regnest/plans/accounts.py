@@ -90,6 +90,25 @@ def worklist(hits: DataFrame, years: int | Iterable[int] | None = None) -> DataF
     return rows.groupBy("Year", "url").agg(F.min("row_pos").alias("doc_order"))
 
 
+def worklist_from_flat(flat: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
+    """The worklist from a written flat filings table (one row per filing, ``AARSRAPPORT_xml`` column).
+
+    The period end is read from ``regnskab_regnskabsperiode_slutDato``, or from
+    ``regnskabsperiode_slutDato`` in tables that flattened the period one level
+    lower; the table's row order gives ``doc_order``.
+    """
+    end_col = next((c for c in ("regnskab_regnskabsperiode_slutDato", "regnskabsperiode_slutDato") if c in flat.columns), None)
+    if end_col is None or "AARSRAPPORT_xml" not in flat.columns:
+        raise ValueError("a flat filings table needs a period end column and AARSRAPPORT_xml")
+    rows = row_positions(flat).select(
+        year_as_written(end_col).cast("int").alias("Year"), F.col("AARSRAPPORT_xml").alias("url"), "row_pos"
+    ).filter(F.col("Year").isNotNull() & F.col("url").isNotNull())
+    wanted = _years(years)
+    if wanted is not None:
+        rows = rows.filter(F.col("Year").isin(wanted))
+    return rows.groupBy("Year", "url").agg(F.min("row_pos").alias("doc_order"))
+
+
 def report_worklist(spark: SparkSession, base_dir: str, years: int | Iterable[int] | None = None) -> DataFrame:
     """Annual-report XML URLs per period-end year, in order of first appearance (all years by default)."""
     return worklist(filing_hits(spark, base_dir), years)

@@ -90,3 +90,13 @@ def test_accounts_do_not_depend_on_partitioning(spark, data_dir):
     one = {tuple(r) for r in accounts_long(hits, docs.coalesce(1)).collect()}
     many = {tuple(r) for r in accounts_long(hits, docs.repartition(7, "fetched_at")).collect()}
     assert one == many and one
+
+
+def test_worklist_from_written_flat_table_matches(spark, data_dir, scratch):
+    from regnest.plans.accounts import worklist_from_flat
+    from regnest.plans.filings import filing_hits, filings_flat
+
+    base = f"{data_dir}/sf0.01"
+    filings_flat(spark, base).coalesce(1).write.parquet(f"{scratch}/flat")
+    flat = spark.read.parquet(f"{scratch}/flat")
+    assert {tuple(r) for r in worklist_from_flat(flat).collect()} == {tuple(r) for r in worklist(filing_hits(spark, base)).collect()}
