@@ -1,7 +1,7 @@
 """Command line for the extract runs (``spark-submit regnest/cli.py ...`` or ``python -m regnest.cli ...``).
 
     regnest.cli companies --input DIR [--year Y] [--mode panel|wide] [--format parquet|json] [--english]
-    regnest.cli filings   --input DIR [--year Y]
+    regnest.cli filings   --input DIR [--year Y] [--format parquet|json]
     regnest.cli accounts  --input DIR --year Y [--last-year Y2] [--no-resume]
 
 Outputs land under ``--output`` (or the session's ``regnest.output.dir``, else
@@ -28,9 +28,10 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--input", required=True, help="folder holding the landed tables")
         p.add_argument("--output", help="folder for written tables")
         p.add_argument("--year", type=int, required=name == "accounts")
+        if name in ("companies", "filings"):
+            p.add_argument("--format", default="parquet", choices=["parquet", "json"])
         if name == "companies":
             p.add_argument("--mode", default="panel", choices=["panel", "wide"])
-            p.add_argument("--format", default="parquet", choices=["parquet", "json"])
             p.add_argument("--english", action="store_true", help="English column names and values")
         if name == "accounts":
             p.add_argument("--last-year", type=int)
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.run == "companies":
         tables = runs.run_company_extract(spark, args.input, args.year, args.mode, args.format, args.english)
     elif args.run == "filings":
-        tables = runs.run_filings_extract(spark, args.input, args.year)
+        tables = runs.run_filings_extract(spark, args.input, args.year, args.format)
     else:
         if args.last_year is not None and args.last_year < args.year:
             parser.error("--last-year is before --year")

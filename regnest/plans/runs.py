@@ -15,7 +15,8 @@ from regnest.operators.translate import translate_columns, translate_values
 from regnest.plans import extracts
 from regnest.plans.companies import pages
 from regnest.session import discard, extract_root, materialize
-from regnest.sinks import write_table
+from regnest.plans.filings import filing_hits
+from regnest.sinks import write_rows_as_json, write_table
 from regnest.sources.pages import company_hits
 
 
@@ -57,9 +58,20 @@ def run_company_extract(
     return out
 
 
-def run_filings_extract(spark: SparkSession, base_dir: str, year: int | None = None) -> dict[str, DataFrame]:
-    """The filings extract of a year (period starting or ending in it), or of every filing."""
-    return {"financial_statements": extracts.filings_extract(spark, base_dir, year)}
+def run_filings_extract(
+    spark: SparkSession, base_dir: str, year: int | None = None, save_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """The filings extract of a year (period starting or ending in it), or of every filing.
+
+    With a ``save_format`` other than Parquet the landed hits are also written
+    as JSON Lines (null fields kept).
+    """
+    out = {"financial_statements": extracts.filings_extract(spark, base_dir, year)}
+    if save_format != "parquet":
+        path = f"{extract_root(spark, base_dir)}/financial_statements{'' if year is None else f'_{year}'}_raw"
+        write_rows_as_json(filing_hits(spark, base_dir).drop("landed_at"), path)
+        out["raw"] = spark.read.text(path).withColumnRenamed("value", "line")
+    return out
 
 
 def run_accounts_extract(

@@ -44,6 +44,12 @@ def write_counted(name: str, df: DataFrame, path: str) -> tuple[str, int, int]:
     return name, int(seen.get["rows"]), len(df.columns)
 
 
+def write_rows_as_json(df: DataFrame, path: str) -> str:
+    """Write rows as UTF-8 JSON Lines, keeping null fields."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return path
+
+
 def write_json_lines(lines: DataFrame, path: str) -> str:
     """Write a single string column as UTF-8 text, one value per line."""
     lines.write.mode("overwrite").text(path)

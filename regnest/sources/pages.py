@@ -82,6 +82,23 @@ def raw_company_hits(pages: DataFrame) -> DataFrame:
     )
 
 
+def read_hit_lines(
+    spark: SparkSession, path: str, fields: list[str] | tuple[str, ...] | None = None
+) -> DataFrame:
+    """Read hits saved as JSON Lines (one hit object per line) back as hit rows.
+
+    The result has the envelope columns and a parsed ``company`` object (pruned
+    to ``fields``), like the hits of saved pages, so every company job can run
+    on a raw export as well.
+    """
+    hit = (
+        "_index string, _type string, _id string, _score double, "
+        f"_source struct<Vrvirksomhed:{company_schema(fields)}>"
+    )
+    rows = spark.read.schema(hit).json(path)
+    return rows.select(*ENVELOPE, F.col("_source.Vrvirksomhed").alias("company"))
+
+
 def page_quarantine(pages: DataFrame) -> DataFrame:
     """Unreadable pages and hits without a company number.
 

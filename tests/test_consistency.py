@@ -94,3 +94,16 @@ def test_runs_return_written_tables(spark, data_dir):
     assert wide["raw"].count() == wide["wide"].count() == companies.read_company_hits(spark, base).count()
     accts = runs.run_accounts_extract(spark, base, 2019, 2020)
     assert set(accts) >= {"long"}
+
+
+def test_raw_export_reads_back_as_hits(spark, data_dir):
+    from regnest.session import extract_root
+    from regnest.sources.pages import read_hit_lines
+
+    base = f"{data_dir}/sf0.01"
+    extracts.company_raw_export(spark, base)
+    back = read_hit_lines(spark, f"{extract_root(spark, base)}/virksomhed_raw", ("navne",))
+    from regnest.operators.panels import history_panel
+
+    hits = companies.company_hits(companies.pages(spark, base), ("navne",))
+    assert _rows(history_panel(back, "navne")) == _rows(history_panel(hits, "navne"))
