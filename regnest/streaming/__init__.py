@@ -1,0 +1 @@
+"""Structured Streaming versions of the filing, company and document jobs."""
