@@ -120,7 +120,7 @@ def _accounts_build(spark: SparkSession, base_dir: str, first: int, last: int, r
     if todo:
         hits, docs = filing_hits(spark, base_dir), xbrl_documents(spark, base_dir)
         parsed, parsed_path = materialize(parse_worklist_documents(hits, docs, todo), "accounts-parsed")
-        rows, _ = materialize(first_values(parsed, todo), "accounts")
+        rows, rows_path = materialize(first_values(parsed, todo), "accounts")
         write_table(worklist_rejects(hits, docs, parsed, todo), f"{root}/companies_all_tags_{first}_{last}_rejects")
         discard(spark, parsed_path)
         present = sorted(r.Year for r in rows.select("Year").distinct().collect())
@@ -136,6 +136,7 @@ def _accounts_build(spark: SparkSession, base_dir: str, first: int, last: int, r
 
         with ThreadPoolExecutor(max_workers=4) as pool:
             list(pool.map(build_year, present))
+        discard(spark, rows_path)
     done = [f"{root}/companies_all_tags_{y}_long" for y in years if is_complete(spark, f"{root}/companies_all_tags_{y}_long")]
     if not done:
         return spark.createDataFrame([], "Year int, identifier string, tag string, value string")
