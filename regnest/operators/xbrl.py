@@ -11,13 +11,19 @@ DataFrame work.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run in executor Python workers; ship them by value so
+# the workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 XBRLI = "{http://www.xbrl.org/2003/instance}"
 
 # Rows per Arrow batch handed to the parser; documents are large, so keep batches small.

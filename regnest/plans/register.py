@@ -11,9 +11,11 @@ numbers, where Spark picks broadcast or sort-merge from runtime sizes (AQE).
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,10 @@ from regnest.plans.filings import filing_hits
 from regnest.operators.filings import period_dates
 
 
+# Functions of this module run in executor Python workers; ship them by value so
+# the workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _years(first: int, last: int) -> Column:
     if first > last:
         raise ValueError(f"reversed year range: {first} > {last}")

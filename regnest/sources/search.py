@@ -25,11 +25,17 @@ from __future__ import annotations
 import base64
 import json
 import os
+import sys
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Functions of this module run in executor Python workers; ship them by value so
+# the workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HIT_SCHEMA = (
     "partition string, page_no int, hit_pos int, _index string, _type string, _id string, "
     "_score double, source string"
