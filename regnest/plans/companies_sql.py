@@ -191,3 +191,18 @@ COMPANY_VERSION_MERGE_SQL = _HITS + """, keyed AS (
 )
 SELECT cvrNummer, enhedsNummer, sidstOpdateret, page_id, hit_pos, CAST(versions AS INTEGER) AS versions
 FROM ranked WHERE rn = 1"""
+
+# Status history with statuses recoded to English (the value dictionary's status entries).
+ENGLISH_VALUES_SQL = f"""
+WITH status AS ({STATUS_HISTORY_SQL}),
+names(dk, en) AS (VALUES
+  ('NORMAL', 'active'), ('UNDER TVANGSOPLØSNING', 'under_forced_dissolution'),
+  ('TVANGSOPLØST', 'forcibly_dissolved'), ('UNDER FRIVILLIG LIKVIDATION', 'under_voluntary_liquidation'),
+  ('OPLØST EFTER FRIVILLIG LIKVIDATION', 'dissolved_after_voluntary_liquidation'),
+  ('OPLØST EFTER ERKLÆRING', 'dissolved_by_declaration'), ('UNDER KONKURS', 'under_bankruptcy'),
+  ('OPLØST EFTER KONKURS', 'dissolved_after_bankruptcy'), ('UNDER REKONSTRUKTION', 'under_reconstruction'),
+  ('UNDER REASSUMERING', 'under_reassumption'), ('OPLØST EFTER FUSION', 'dissolved_after_merger'),
+  ('OPLØST EFTER SPALTNING', 'dissolved_after_split'), ('SLETTET', 'deleted'),
+  ('UDEN RETSVIRKNING', 'without_legal_effect'))
+SELECT cvrNummer, enhedsNummer, coalesce(names.en, status.status) AS status, gyldigFra, gyldigTil, sidstOpdateret
+FROM status LEFT JOIN names ON names.dk = status.status"""

@@ -30,6 +30,7 @@ CASES = {
     "company_attributes": (companies.company_attributes, companies_sql.COMPANY_ATTRIBUTES_SQL),
     "participant_relations": (companies.participant_relations, companies_sql.PARTICIPANT_RELATIONS_SQL),
     "companies_updated_in_year": (companies.companies_updated_in_year, companies_sql.COMPANIES_UPDATED_IN_2020_SQL),
+    "english_values": (companies.english_values, companies_sql.ENGLISH_VALUES_SQL),
     "company_pages_quarantine": (companies.company_pages_quarantine, companies_sql.COMPANY_PAGES_QUARANTINE_SQL),
     "extract_reconciliation": (companies.extract_reconciliation, companies_sql.EXTRACT_RECONCILIATION_SQL),
     "company_version_merge": (companies.company_version_merge, companies_sql.COMPANY_VERSION_MERGE_SQL),
