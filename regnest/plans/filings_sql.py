@@ -99,3 +99,11 @@ WITH rows AS (
 )
 SELECT cvrNummer, startDato, slutDato, _id, offentliggoerelsesTidspunkt, omgoerelse, filings
 FROM ranked WHERE rk = 1"""
+
+# Report URLs per period-end year with the first table row giving them (rows numbered in file order).
+REPORT_WORKLIST_SQL = _PAIRS + f"""
+SELECT CAST(year({_date(_END)}) AS INTEGER) AS Year, url, min(rid) - 1 AS doc_order
+FROM pairs
+WHERE last = 1 AND dokumentType = 'AARSRAPPORT' AND format = 'xml' AND url IS NOT NULL
+  AND year({_date(_END)}) IS NOT NULL
+GROUP BY ALL"""

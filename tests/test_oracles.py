@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from regnest.plans import companies, companies_sql, filings, filings_sql, register, register_sql
+from regnest.plans import accounts, companies, companies_sql, filings, filings_sql, register, register_sql
 
 CASES = {
     "name_history": (companies.name_history, companies_sql.NAME_HISTORY_SQL),
@@ -41,6 +41,7 @@ CASES = {
     "filing_delay_stats": (filings.filing_delay_stats, filings_sql.FILING_DELAY_STATS_SQL),
     "repeated_filings_per_period": (filings.repeated_filings_per_period, filings_sql.REPEATED_FILINGS_PER_PERIOD_SQL),
     "filing_versions_current": (filings.filing_versions_current, filings_sql.FILING_VERSIONS_CURRENT_SQL),
+    "report_worklist": (accounts.report_worklist, filings_sql.REPORT_WORKLIST_SQL),
     "status_at_year_end": (register.status_at_year_end, register_sql.STATUS_AT_YEAR_END_SQL),
     "name_as_of_date": (register.name_as_of_date, register_sql.NAME_AS_OF_DATE_SQL),
     "status_transitions_by_year": (register.status_transitions_by_year, register_sql.STATUS_TRANSITIONS_BY_YEAR_SQL),
