@@ -107,3 +107,12 @@ FROM pairs
 WHERE last = 1 AND dokumentType = 'AARSRAPPORT' AND format = 'xml' AND url IS NOT NULL
   AND year({_date(_END)}) IS NOT NULL
 GROUP BY ALL"""
+
+# Worklist rows with the body of their URL's latest usable fetch.
+DOCUMENT_BODIES_SQL = f"""
+WITH work AS ({REPORT_WORKLIST_SQL}),
+latest AS (
+  SELECT url, arg_max(content, fetched_at) AS content FROM xbrl_documents
+  WHERE content IS NOT NULL AND octet_length(content) > 0 GROUP BY url
+)
+SELECT work.Year, work.url, work.doc_order, latest.content FROM work JOIN latest USING (url)"""

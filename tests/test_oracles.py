@@ -42,6 +42,7 @@ CASES = {
     "repeated_filings_per_period": (filings.repeated_filings_per_period, filings_sql.REPEATED_FILINGS_PER_PERIOD_SQL),
     "filing_versions_current": (filings.filing_versions_current, filings_sql.FILING_VERSIONS_CURRENT_SQL),
     "report_worklist": (accounts.report_worklist, filings_sql.REPORT_WORKLIST_SQL),
+    "document_bodies": (accounts.document_bodies, filings_sql.DOCUMENT_BODIES_SQL),
     "status_at_year_end": (register.status_at_year_end, register_sql.STATUS_AT_YEAR_END_SQL),
     "name_as_of_date": (register.name_as_of_date, register_sql.NAME_AS_OF_DATE_SQL),
     "status_transitions_by_year": (register.status_transitions_by_year, register_sql.STATUS_TRANSITIONS_BY_YEAR_SQL),
@@ -60,7 +61,10 @@ CASES = {
 
 
 def _norm(row):
-    return tuple(round(v, 6) if isinstance(v, float) and not math.isnan(v) else v for v in row)
+    return tuple(
+        round(v, 6) if isinstance(v, float) and not math.isnan(v) else bytes(v) if isinstance(v, bytearray) else v
+        for v in row
+    )
 
 
 @pytest.fixture(scope="module")
