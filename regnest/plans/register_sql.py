@@ -203,3 +203,58 @@ active AS (
 SELECT cvrNummer, 2020 AS Year, kortBeskrivelse
 FROM active JOIN form USING (cvrNummer)
 WHERE kortBeskrivelse IN ('APS', 'A/S') AND cvrNummer NOT IN (SELECT cvrNummer FROM filed WHERE cvrNummer IS NOT NULL)"""
+
+_OWNER_EDGES = _LATEST + """, rels AS (
+  SELECT cvrNummer, r.rel FROM latest,
+    unnest(CASE WHEN json_type(company, '$.deltagerRelation') = 'ARRAY'
+                THEN CAST(json_extract(company, '$.deltagerRelation') AS JSON[]) ELSE [] END) AS r(rel)
+), owner_edges AS (
+  SELECT DISTINCT cvrNummer AS child, CAST(json_extract(rel, '$.deltager.forretningsnoegle') AS BIGINT) AS parent
+  FROM rels
+  WHERE json_extract_string(rel, '$.deltager.enhedstype') = 'VIRKSOMHED'
+    AND json_extract(rel, '$.deltager.forretningsnoegle') IS NOT NULL
+    AND json_type(rel, '$.deltager.forretningsnoegle') <> 'NULL'
+    AND list_contains(list_transform(
+          CASE WHEN json_type(rel, '$.organisationer') = 'ARRAY'
+               THEN CAST(json_extract(rel, '$.organisationer') AS JSON[]) ELSE [] END,
+          lambda o: json_extract_string(o, '$.hovedtype')), 'REGISTER')
+)"""
+
+ULTIMATE_OWNERS_SQL = "WITH RECURSIVE" + _OWNER_EDGES[len("\nWITH"):] + """, up AS (
+  SELECT child, parent FROM owner_edges WHERE child <> parent
+), walk(start, node, depth) AS (
+  SELECT child, parent, 1 FROM up
+  UNION
+  SELECT walk.start, up.parent, walk.depth + 1 FROM walk JOIN up ON up.child = walk.node WHERE walk.depth < 100
+), reached AS (
+  SELECT start, node, min(depth) AS depth FROM walk GROUP BY ALL
+), ultimate AS (
+  SELECT start, node, depth FROM reached WHERE node NOT IN (SELECT child FROM up)
+)
+SELECT start AS cvrNummer, node AS ultimate_owner_cvr, CAST(depth AS INTEGER) AS depth FROM ultimate
+UNION ALL
+SELECT DISTINCT child, NULL, NULL FROM up WHERE child NOT IN (SELECT start FROM ultimate)"""
+
+OWNERSHIP_COMPONENTS_SQL = "WITH RECURSIVE" + _LATEST[len("\nWITH"):] + """, rels AS (
+  SELECT CAST(json_extract(company, '$.enhedsNummer') AS BIGINT) AS unit, r.rel FROM latest,
+    unnest(CASE WHEN json_type(company, '$.deltagerRelation') = 'ARRAY'
+                THEN CAST(json_extract(company, '$.deltagerRelation') AS JSON[]) ELSE [] END) AS r(rel)
+), edges AS (
+  SELECT DISTINCT unit AS a, CAST(json_extract(rel, '$.deltager.enhedsNummer') AS BIGINT) AS b FROM rels
+  WHERE unit IS NOT NULL AND json_type(rel, '$.deltager') = 'OBJECT'
+    AND json_extract(rel, '$.deltager.enhedsNummer') IS NOT NULL AND json_type(rel, '$.deltager.enhedsNummer') <> 'NULL'
+), both_ways AS (
+  SELECT a, b FROM edges UNION SELECT b, a FROM edges
+), nodes AS (
+  SELECT CAST(json_extract(company, '$.enhedsNummer') AS BIGINT) AS node FROM latest
+  WHERE json_extract(company, '$.enhedsNummer') IS NOT NULL
+  UNION SELECT a FROM both_ways
+), reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT reach.node, both_ways.b FROM reach JOIN both_ways ON both_ways.a = reach.other
+), labelled AS (
+  SELECT node, min(other) AS component_id FROM reach GROUP BY node
+)
+SELECT node AS enhedsNummer, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM labelled"""

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from regnest.plans import accounts, companies, companies_sql, filings, filings_sql, register, register_sql
+from regnest.plans import accounts, companies, companies_sql, filings, filings_sql, graphs, register, register_sql
 
 CASES = {
     "name_history": (companies.name_history, companies_sql.NAME_HISTORY_SQL),
@@ -57,6 +57,8 @@ CASES = {
                                        register_sql.BANKRUPTCY_ENTRIES_BY_INDUSTRY_SQL),
     "employment_by_industry_year": (register.employment_by_industry_year, register_sql.EMPLOYMENT_BY_INDUSTRY_YEAR_SQL),
     "missing_annual_reports": (register.missing_annual_reports, register_sql.MISSING_ANNUAL_REPORTS_SQL),
+    "ultimate_owners": (graphs.ultimate_owners, register_sql.ULTIMATE_OWNERS_SQL),
+    "ownership_components": (graphs.ownership_components, register_sql.OWNERSHIP_COMPONENTS_SQL),
 }
 
 
