@@ -116,3 +116,31 @@ latest AS (
   WHERE content IS NOT NULL AND octet_length(content) > 0 GROUP BY url
 )
 SELECT work.Year, work.url, work.doc_order, latest.content FROM work JOIN latest USING (url)"""
+
+# The continuous filings table at the end of the stream: one row per _id with fixed URL columns.
+FILING_STREAM_FLAT_SQL = _PAIRS + """, flat AS (
+  SELECT n._id, any_value(n._source) AS src,
+    max(p.url) FILTER (WHERE p.dokumentType = 'AARSRAPPORT' AND p.format = 'pdf' AND p.last = 1) AS AARSRAPPORT_pdf,
+    max(p.url) FILTER (WHERE p.dokumentType = 'AARSRAPPORT' AND p.format = 'xml' AND p.last = 1) AS AARSRAPPORT_xml,
+    max(p.url) FILTER (WHERE p.dokumentType = 'AARSRAPPORT' AND p.format = 'html' AND p.last = 1) AS AARSRAPPORT_html,
+    max(p.url) FILTER (WHERE p.dokumentType = 'AARSRAPPORT' AND p.format = 'tiff' AND p.last = 1) AS AARSRAPPORT_tiff,
+    max(p.url) FILTER (WHERE p.dokumentType = 'AARSRAPPORT_ESEF' AND p.format = 'html' AND p.last = 1)
+      AS AARSRAPPORT_ESEF_html,
+    max(p.url) FILTER (WHERE p.dokumentType = 'TILLAEG' AND p.format = 'pdf' AND p.last = 1) AS TILLAEG_pdf
+  FROM numbered n LEFT JOIN pairs p ON p.rid = n.rid
+  WHERE n.rid IN (SELECT min(rid) FROM numbered GROUP BY _id)
+  GROUP BY n._id
+)
+SELECT _id, src.cvrNummer AS cvrNummer, src.offentliggoerelsesTidspunkt AS offentliggoerelsesTidspunkt,
+  src.regnskab.regnskabsperiode.startDato AS regnskab_regnskabsperiode_startDato,
+  src.regnskab.regnskabsperiode.slutDato AS regnskab_regnskabsperiode_slutDato,
+  AARSRAPPORT_pdf, AARSRAPPORT_xml, AARSRAPPORT_html, AARSRAPPORT_tiff, AARSRAPPORT_ESEF_html, TILLAEG_pdf
+FROM flat"""
+
+# Daily counts at the end of the stream: one row per publication day.
+FILING_STREAM_DAILY_COUNTS_SQL = f"""
+SELECT {_date('_source.offentliggoerelsesTidspunkt')} AS day, count(DISTINCT _id) AS filings,
+  count(DISTINCT _source.cvrNummer) AS companies, count(DISTINCT CASE WHEN _source.omgoerelse THEN _id END) AS corrections
+FROM filing_hits
+WHERE {_date('_source.offentliggoerelsesTidspunkt')} IS NOT NULL
+GROUP BY 1"""

@@ -5,7 +5,9 @@ import math
 import duckdb
 import pytest
 
-from regnest.plans import accounts, companies, companies_sql, filings, filings_sql, graphs, register, register_sql
+from regnest.plans import (
+    accounts, companies, companies_sql, filings, filings_sql, graphs, register, register_sql, streams,
+)
 
 CASES = {
     "name_history": (companies.name_history, companies_sql.NAME_HISTORY_SQL),
@@ -43,6 +45,9 @@ CASES = {
     "filing_versions_current": (filings.filing_versions_current, filings_sql.FILING_VERSIONS_CURRENT_SQL),
     "report_worklist": (accounts.report_worklist, filings_sql.REPORT_WORKLIST_SQL),
     "document_bodies": (accounts.document_bodies, filings_sql.DOCUMENT_BODIES_SQL),
+    "filing_stream_flat": (streams.filing_stream_flat, filings_sql.FILING_STREAM_FLAT_SQL),
+    "filing_stream_daily_counts": (streams.filing_stream_daily_counts, filings_sql.FILING_STREAM_DAILY_COUNTS_SQL),
+    "company_stream_upsert": (streams.company_stream_upsert, companies_sql.COMPANY_VERSION_MERGE_SQL),
     "status_at_year_end": (register.status_at_year_end, register_sql.STATUS_AT_YEAR_END_SQL),
     "name_as_of_date": (register.name_as_of_date, register_sql.NAME_AS_OF_DATE_SQL),
     "status_transitions_by_year": (register.status_transitions_by_year, register_sql.STATUS_TRANSITIONS_BY_YEAR_SQL),
