@@ -258,3 +258,28 @@ OWNERSHIP_COMPONENTS_SQL = "WITH RECURSIVE" + _LATEST[len("\nWITH"):] + """, rel
 )
 SELECT node AS enhedsNummer, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
 FROM labelled"""
+
+HISTORY_PERIOD_ANOMALIES_SQL = _LATEST + f""", lists(field) AS (
+  VALUES ('navne'), ('beliggenhedsadresse'), ('hovedbranche'), ('virksomhedsstatus'), ('virksomhedsform'), ('livsforloeb')
+), items AS (
+  SELECT cvrNummer, lists.field, CAST(i.pos - 1 AS INTEGER) AS pos,
+    coalesce(json_type(i.item, '$.periode') IN ('OBJECT'), false) AS has_period,
+    {_date("json_extract_string(i.item, '$.periode.gyldigFra')")} AS start,
+    {_date("json_extract_string(i.item, '$.periode.gyldigTil')")} AS end_date
+  FROM latest, lists,
+    unnest(CASE WHEN json_type(company, '$.' || lists.field) = 'ARRAY'
+                THEN CAST(json_extract(company, '$.' || lists.field) AS JSON[]) ELSE [] END) WITH ORDINALITY AS i(item, pos)
+), judged AS (
+  SELECT *, NOT has_period OR start IS NULL AS missing,
+    has_period AND start IS NOT NULL AND end_date IS NOT NULL AND end_date < start AS reversed
+  FROM items
+), issues AS (
+  SELECT a.cvrNummer, a.field,
+    CASE WHEN a.missing THEN 'missing_period' WHEN a.reversed THEN 'reversed'
+         WHEN EXISTS (SELECT 1 FROM judged b WHERE b.cvrNummer = a.cvrNummer AND b.field = a.field AND b.pos < a.pos
+                      AND NOT b.missing AND NOT b.reversed
+                      AND b.start <= coalesce(a.end_date, DATE '9999-12-31')
+                      AND a.start <= coalesce(b.end_date, DATE '9999-12-31')) THEN 'overlap' END AS issue
+  FROM judged a
+)
+SELECT cvrNummer, field, issue, count(*) AS items FROM issues WHERE issue IS NOT NULL GROUP BY ALL"""

@@ -64,6 +64,7 @@ CASES = {
     "missing_annual_reports": (register.missing_annual_reports, register_sql.MISSING_ANNUAL_REPORTS_SQL),
     "ultimate_owners": (graphs.ultimate_owners, register_sql.ULTIMATE_OWNERS_SQL),
     "ownership_components": (graphs.ownership_components, register_sql.OWNERSHIP_COMPONENTS_SQL),
+    "history_period_anomalies": (register.history_period_anomalies, register_sql.HISTORY_PERIOD_ANOMALIES_SQL),
 }
 
 
