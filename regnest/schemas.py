@@ -57,7 +57,7 @@ LATEST = (
     f"nyesteErstMaanedsbeskaeftigelse:{EMPLOYMENT}>"
 )
 
-# Company fields in register order: scalars, the 21 history lists, the latest-state block.
+# Company fields in the order the register returns them: scalars, the 21 history lists, the latest-state block.
 COMPANY_FIELDS: list[tuple[str, str]] = [
     ("cvrNummer", "bigint"),
     ("enhedsNummer", "bigint"),
@@ -82,17 +82,17 @@ COMPANY_FIELDS: list[tuple[str, str]] = [
     ("bibranche1", f"array<{INDUSTRY}>"),
     ("bibranche2", f"array<{INDUSTRY}>"),
     ("bibranche3", f"array<{INDUSTRY}>"),
-    ("aarsbeskaeftigelse", f"array<{EMPLOYMENT}>"),
-    ("kvartalsbeskaeftigelse", f"array<{EMPLOYMENT}>"),
-    ("maanedsbeskaeftigelse", f"array<{EMPLOYMENT}>"),
     ("virksomhedsstatus", f"array<struct<status:string, {HISTORY}>>"),
+    ("livsforloeb", f"array<struct<{HISTORY}>>"),
     ("telefonNummer", f"array<{CONTACT}>"),
     ("telefaxNummer", f"array<{CONTACT}>"),
     ("elektroniskPost", f"array<{CONTACT}>"),
     ("hjemmeside", f"array<{CONTACT}>"),
     ("virksomhedsform", f"array<{FORM}>"),
     ("regNummer", f"array<struct<regnummer:string, {HISTORY}>>"),
-    ("livsforloeb", f"array<struct<{HISTORY}>>"),
+    ("aarsbeskaeftigelse", f"array<{EMPLOYMENT}>"),
+    ("kvartalsbeskaeftigelse", f"array<{EMPLOYMENT}>"),
+    ("maanedsbeskaeftigelse", f"array<{EMPLOYMENT}>"),
     ("deltagerRelation", f"array<{RELATION}>"),
     ("attributter", f"array<{ATTRIBUTE}>"),
     ("virksomhedMetadata", LATEST),
