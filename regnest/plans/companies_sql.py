@@ -206,3 +206,62 @@ names(dk, en) AS (VALUES
   ('UDEN RETSVIRKNING', 'without_legal_effect'))
 SELECT cvrNummer, enhedsNummer, coalesce(names.en, status.status) AS status, gyldigFra, gyldigTil, sidstOpdateret
 FROM status LEFT JOIN names ON names.dk = status.status"""
+
+
+def _split_fields(body: str) -> list[str]:
+    parts, depth, start = [], 0, 0
+    for i, ch in enumerate(body):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            parts.append(body[start:i])
+            start = i + 1
+    parts.append(body[start:])
+    return [p.strip() for p in parts if p.strip()]
+
+
+def _leaves(ddl: str, path: str, name: str) -> list[tuple[str, str]]:
+    """(column name, DuckDB expression) of the non-list leaves of a declared type."""
+    ddl = ddl.strip()
+    if ddl.startswith("array<"):
+        return []
+    if ddl.startswith("struct<"):
+        out = []
+        for field in _split_fields(ddl[len("struct<"):-1]):
+            key, sub = field.split(":", 1)
+            out += _leaves(sub, f"{path}.{key.strip()}", f"{name}_{key.strip()}")
+        return out
+    kinds = {"string": None, "bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}
+    kind = kinds[ddl]
+    expr = (f"json_extract_string(company, '{path}')" if kind is None
+            else f"TRY_CAST(json_extract(company, '{path}') AS {kind})")
+    return [(name, expr)]
+
+
+def _main_columns() -> list[tuple[str, str]]:
+    from regnest.schemas import COMPANY_FIELDS
+
+    cols = []
+    for key, ddl in COMPANY_FIELDS:
+        cols += _leaves(ddl, f"$.{key}", f"Vrvirksomhed_{key}")
+    return cols
+
+
+# The flat main table: envelope (reversed), then every non-list company leaf named by its path.
+COMPANY_MAIN_SQL = _HITS + """
+SELECT CAST(json_extract(hit, '$._score') AS DOUBLE) AS _score, json_extract_string(hit, '$._id') AS _id,
+  json_extract_string(hit, '$._type') AS _type, json_extract_string(hit, '$._index') AS _index,
+  """ + ",\n  ".join(f'{expr} AS "{name}"' for name, expr in _main_columns()) + "\nFROM hits"
+
+
+def _english_columns() -> str:
+    from regnest.operators.translate import COLUMN_NAMES
+
+    names = ["_score", "_id", "_type", "_index"] + [n for n, _ in _main_columns()]
+    return ", ".join(f'"{n}" AS "{COLUMN_NAMES.get(n, n)}"' for n in names)
+
+
+# The main table with English column names from the column dictionary.
+ENGLISH_COLUMN_NAMES_SQL = f"SELECT {_english_columns()} FROM ({COMPANY_MAIN_SQL})"

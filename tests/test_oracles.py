@@ -33,6 +33,8 @@ CASES = {
     "participant_relations": (companies.participant_relations, companies_sql.PARTICIPANT_RELATIONS_SQL),
     "companies_updated_in_year": (companies.companies_updated_in_year, companies_sql.COMPANIES_UPDATED_IN_2020_SQL),
     "english_values": (companies.english_values, companies_sql.ENGLISH_VALUES_SQL),
+    "company_main": (companies.main_table, companies_sql.COMPANY_MAIN_SQL),
+    "english_column_names": (companies.english_column_names, companies_sql.ENGLISH_COLUMN_NAMES_SQL),
     "company_pages_quarantine": (companies.company_pages_quarantine, companies_sql.COMPANY_PAGES_QUARANTINE_SQL),
     "extract_reconciliation": (companies.extract_reconciliation, companies_sql.EXTRACT_RECONCILIATION_SQL),
     "company_version_merge": (companies.company_version_merge, companies_sql.COMPANY_VERSION_MERGE_SQL),
