@@ -265,3 +265,13 @@ def _english_columns() -> str:
 
 # The main table with English column names from the column dictionary.
 ENGLISH_COLUMN_NAMES_SQL = f"SELECT {_english_columns()} FROM ({COMPANY_MAIN_SQL})"
+
+# One row per hit of a readable page, with the company object's JSON text.
+READ_COMPANY_HITS_SQL = _HITS + """
+SELECT page_id, run_id, query_year, hit_pos, json_extract_string(hit, '$._index') AS _index,
+  json_extract_string(hit, '$._type') AS _type, json_extract_string(hit, '$._id') AS _id,
+  CAST(json_extract(hit, '$._score') AS DOUBLE) AS _score,
+  CAST(json_extract(company, '$.cvrNummer') AS BIGINT) AS cvrNummer,
+  CAST(json_extract(company, '$.enhedsNummer') AS BIGINT) AS enhedsNummer,
+  json_extract_string(company, '$.sidstOpdateret') AS sidstOpdateret, CAST(company AS VARCHAR) AS company
+FROM hits"""

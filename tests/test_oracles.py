@@ -10,6 +10,7 @@ from regnest.plans import (
 )
 
 CASES = {
+    "read_company_hits": (companies.read_company_hits, companies_sql.READ_COMPANY_HITS_SQL),
     "name_history": (companies.name_history, companies_sql.NAME_HISTORY_SQL),
     "secondary_name_history": (companies.secondary_name_history, companies_sql.SECONDARY_NAME_HISTORY_SQL),
     "business_address_history": (companies.business_address_history, companies_sql.BUSINESS_ADDRESS_HISTORY_SQL),
