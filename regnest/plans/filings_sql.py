@@ -144,3 +144,21 @@ SELECT {_date('_source.offentliggoerelsesTidspunkt')} AS day, count(DISTINCT _id
 FROM filing_hits
 WHERE {_date('_source.offentliggoerelsesTidspunkt')} IS NOT NULL
 GROUP BY 1"""
+
+# One flat row per hit with one URL column per (type, format) pair found in any hit (a dynamic pivot).
+FILINGS_FLAT_SQL = """
+WITH pivoted AS (
+  PIVOT (""" + _PAIRS + """
+    SELECT rid, dokumentType || '_' || format AS name, url FROM pairs WHERE last = 1)
+  ON name USING first(url) GROUP BY rid
+), hits AS (
+  SELECT row_number() OVER () AS rid, * FROM filing_hits
+)
+SELECT _index, _type, _id, _score, _source.cvrNummer AS cvrNummer, _source.sagsNummer AS sagsNummer,
+  _source.offentliggoerelsestype AS offentliggoerelsestype,
+  _source.offentliggoerelsesTidspunkt AS offentliggoerelsesTidspunkt,
+  _source.indlaesningsTidspunkt AS indlaesningsTidspunkt, _source.omgoerelse AS omgoerelse,
+  _source.regnskab.regnskabsperiode.startDato AS regnskab_regnskabsperiode_startDato,
+  _source.regnskab.regnskabsperiode.slutDato AS regnskab_regnskabsperiode_slutDato,
+  pivoted.* EXCLUDE (rid)
+FROM hits LEFT JOIN pivoted USING (rid)"""

@@ -40,6 +40,7 @@ CASES = {
     "extract_reconciliation": (companies.extract_reconciliation, companies_sql.EXTRACT_RECONCILIATION_SQL),
     "company_version_merge": (companies.company_version_merge, companies_sql.COMPANY_VERSION_MERGE_SQL),
     "filing_document_urls": (filings.filing_document_urls, filings_sql.FILING_DOCUMENT_URLS_SQL),
+    "filings_flat": (filings.filings_flat, filings_sql.FILINGS_FLAT_SQL),
     "document_format_mix": (filings.document_format_mix, filings_sql.DOCUMENT_FORMAT_MIX_SQL),
     "filings_in_year": (filings.filings_in_year, filings_sql.FILINGS_IN_2020_SQL),
     "filing_hits_quarantine": (filings.filing_hits_quarantine, filings_sql.FILING_HITS_QUARANTINE_SQL),
