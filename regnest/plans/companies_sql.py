@@ -275,3 +275,7 @@ SELECT page_id, run_id, query_year, hit_pos, json_extract_string(hit, '$._index'
   CAST(json_extract(company, '$.enhedsNummer') AS BIGINT) AS enhedsNummer,
   json_extract_string(company, '$.sidstOpdateret') AS sidstOpdateret, CAST(company AS VARCHAR) AS company
 FROM hits"""
+
+# Every hit of every readable page as its own JSON text, one line each.
+COMPANY_RAW_EXPORT_SQL = _HITS + """
+SELECT CAST(hit AS VARCHAR) AS line FROM hits"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from regnest.plans import (
-    accounts, companies, companies_sql, filings, filings_sql, graphs, register, register_sql, streams,
+    accounts, companies, companies_sql, extracts, filings, filings_sql, graphs, register, register_sql, streams,
 )
 
 CASES = {
@@ -41,6 +41,8 @@ CASES = {
     "company_version_merge": (companies.company_version_merge, companies_sql.COMPANY_VERSION_MERGE_SQL),
     "filing_document_urls": (filings.filing_document_urls, filings_sql.FILING_DOCUMENT_URLS_SQL),
     "filings_flat": (filings.filings_flat, filings_sql.FILINGS_FLAT_SQL),
+    "filings_extract": (extracts.filings_extract, filings_sql.FILINGS_FLAT_SQL),
+    "company_raw_export": (extracts.company_raw_export, companies_sql.COMPANY_RAW_EXPORT_SQL),
     "document_format_mix": (filings.document_format_mix, filings_sql.DOCUMENT_FORMAT_MIX_SQL),
     "filings_in_year": (filings.filings_in_year, filings_sql.FILINGS_IN_2020_SQL),
     "filing_hits_quarantine": (filings.filing_hits_quarantine, filings_sql.FILING_HITS_QUARANTINE_SQL),
