@@ -279,3 +279,22 @@ FROM hits"""
 # Every hit of every readable page as its own JSON text, one line each.
 COMPANY_RAW_EXPORT_SQL = _HITS + """
 SELECT CAST(hit AS VARCHAR) AS line FROM hits"""
+
+# Rows and columns of the 22 tables the panel extract writes (every hit).
+_PANEL_TABLES = [
+    ("navne", NAME_HISTORY_SQL, 6), ("binavne", SECONDARY_NAME_HISTORY_SQL, 6),
+    ("beliggenhedsadresse", BUSINESS_ADDRESS_HISTORY_SQL, 24), ("postadresse", POSTAL_ADDRESS_HISTORY_SQL, 24),
+    ("hovedbranche", MAIN_INDUSTRY_HISTORY_SQL, 7), ("bibranche1", SECONDARY_INDUSTRY_1_HISTORY_SQL, 7),
+    ("bibranche2", SECONDARY_INDUSTRY_2_HISTORY_SQL, 7), ("bibranche3", SECONDARY_INDUSTRY_3_HISTORY_SQL, 7),
+    ("aarsbeskaeftigelse", ANNUAL_EMPLOYMENT_SQL, 12), ("kvartalsbeskaeftigelse", QUARTERLY_EMPLOYMENT_SQL, 12),
+    ("maanedsbeskaeftigelse", MONTHLY_EMPLOYMENT_SQL, 12), ("virksomhedsstatus", STATUS_HISTORY_SQL, 6),
+    ("telefonNummer", PHONE_HISTORY_SQL, 6), ("telefaxNummer", FAX_HISTORY_SQL, 6),
+    ("elektroniskPost", EMAIL_HISTORY_SQL, 6), ("hjemmeside", WEBSITE_HISTORY_SQL, 6),
+    ("virksomhedsform", LEGAL_FORM_HISTORY_SQL, 8), ("regNummer", REGISTRATION_NUMBER_HISTORY_SQL, 6),
+    ("livsforloeb", LIFECYCLE_PERIODS_SQL, 5), ("deltagerRelation", PARTICIPANT_RELATIONS_SQL, 14),
+    ("attributter", COMPANY_ATTRIBUTES_SQL, 9),
+]
+COMPANY_PANEL_EXTRACT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'main' AS table_name, count(*) AS row_count, {4 + len(_main_columns())} AS column_count FROM ({COMPANY_MAIN_SQL})"]
+    + [f"SELECT '{name}', count(*), {cols} FROM ({sql})" for name, sql, cols in _PANEL_TABLES]
+)

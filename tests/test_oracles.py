@@ -43,6 +43,7 @@ CASES = {
     "filings_flat": (filings.filings_flat, filings_sql.FILINGS_FLAT_SQL),
     "filings_extract": (extracts.filings_extract, filings_sql.FILINGS_FLAT_SQL),
     "company_raw_export": (extracts.company_raw_export, companies_sql.COMPANY_RAW_EXPORT_SQL),
+    "company_panel_extract": (extracts.company_panel_extract, companies_sql.COMPANY_PANEL_EXTRACT_SQL),
     "document_format_mix": (filings.document_format_mix, filings_sql.DOCUMENT_FORMAT_MIX_SQL),
     "filings_in_year": (filings.filings_in_year, filings_sql.FILINGS_IN_2020_SQL),
     "filing_hits_quarantine": (filings.filing_hits_quarantine, filings_sql.FILING_HITS_QUARANTINE_SQL),
