@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regnest.session import discard, materialize, materialize_measured
+from regnest.session import discard, materialize, materialize_measured, settled
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
@@ -58,65 +58,65 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     ).limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node id of each node's connected component.
 
     ``nodes`` has a ``node`` column and ``edges`` ``src, dst`` (undirected).
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     every component into a star around its smallest node in O(log² n) rounds;
     each round is two aggregations and two joins over the edge list, and no
-    node's neighbourhood is ever gathered into one place.
+    node's neighbourhood is ever gathered into one place.  Rounds go on until
+    one changes nothing.
     """
     spark = nodes.sparkSession
     current, path, seen = materialize_measured(_symmetric(edges), "components", **_fingerprint())
-    for _ in range(max_rounds):
+    done = seen["n"] == 0
+    while not done:
         nxt, nxt_path, mark = materialize_measured(_small_star(_large_star(current)), "components", **_fingerprint())
         done = mark == seen and _same_edges(nxt, current)
         discard(spark, path)
         current, path, seen = nxt, nxt_path, mark
-        if done:
-            break
     centre = current.groupBy("src").agg(F.min("dst").alias("m")).select(
         F.col("src").alias("node"), F.least("src", "m").alias("component")
     )
-    return nodes.select("node").distinct().join(centre, "node", "left").select(
+    labelled = nodes.select("node").distinct().join(centre, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
+    return settled(labelled, path)
 
 
-def ultimate_ancestors(edges: DataFrame, max_depth: int = 100) -> DataFrame:
+def ultimate_ancestors(edges: DataFrame) -> DataFrame:
     """``(start, ultimate, depth)`` following ``child → parent`` edges upward.
 
     ``edges`` has ``child, parent``.  Every node with at least one parent is a
     start; a reachable node without parents is an ultimate ancestor, reported
-    once with its shortest distance.  A start that reaches no such node (only
-    cycles) gets one row with null ``ultimate`` and ``depth``.  Reached pairs are
-    remembered, so cycles end the walk instead of looping.
+    once with its shortest distance.  A node that is its own parent has a parent,
+    so it is never ultimate.  A start that reaches no such node (only cycles)
+    gets one row with null ``ultimate`` and ``depth``.  Every round joins the
+    reached pairs with each other and so doubles the length of the paths they
+    cover; the walk ends when a round reaches no new pair, however long the
+    chains are and whatever cycles they hold.
     """
-    spark = edges.sparkSession
-    up, _ = materialize(edges.select("child", "parent").filter(F.col("child") != F.col("parent")).distinct(), "owners")
-    has_parent = up.select(F.col("child").alias("node")).distinct()
-    first = up.groupBy(F.col("child").alias("start"), F.col("parent").alias("node")).agg(F.lit(1).alias("depth"))
-    seen, _ = materialize(first, "owners")
-    frontier = seen
-    for _ in range(max_depth):
-        step = frontier.join(up.withColumnRenamed("child", "node"), "node").select(
-            "start", F.col("parent").alias("node"), (F.col("depth") + 1).alias("depth")
-        )
-        fresh, _, found = materialize_measured(
-            step.join(seen.select("start", "node"), ["start", "node"], "left_anti")
-            .groupBy("start", "node").agg(F.min("depth").alias("depth")),
-            "owners", n=F.count(F.lit(1)),
-        )
-        if found["n"] == 0:
-            break
-        seen = seen.unionByName(fresh)
-        frontier = fresh
-    ultimate = seen.join(has_parent, "node", "left_anti").select(
-        "start", F.col("node").alias("ultimate"), "depth"
+    up, up_path = materialize(edges.select("child", "parent").distinct(), "owners")
+    count = {"n": F.count(F.lit(1))}
+    reached, path, size = materialize_measured(
+        up.select(F.col("child").alias("start"), F.col("parent").alias("node"), F.lit(1).alias("depth")),
+        "owners", **count,
     )
+    before = 0
+    while size["n"] > before:
+        further = reached.join(reached.select(
+            F.col("start").alias("node"), F.col("node").alias("next"), F.col("depth").alias("more")), "node"
+        ).select("start", F.col("next").alias("node"), (F.col("depth") + F.col("more")).alias("depth"))
+        longer, longer_path, grown = materialize_measured(
+            reached.unionByName(further).groupBy("start", "node").agg(F.min("depth").alias("depth")), "owners", **count,
+        )
+        discard(up.sparkSession, path)
+        before, reached, path, size = size["n"], longer, longer_path, grown
+    has_parent = up.select(F.col("child").alias("node")).distinct()
+    ultimate = reached.join(has_parent, "node", "left_anti").select("start", F.col("node").alias("ultimate"), "depth")
     starts = up.select(F.col("child").alias("start")).distinct()
     stuck = starts.join(ultimate.select("start").distinct(), "start", "left_anti").select(
         "start", F.lit(None).cast(up.schema["parent"].dataType).alias("ultimate"), F.lit(None).cast("int").alias("depth")
     )
-    return ultimate.unionByName(stuck)
+    return settled(ultimate.unionByName(stuck), up_path, path)

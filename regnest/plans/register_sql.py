@@ -221,11 +221,12 @@ _OWNER_EDGES = _LATEST + """, rels AS (
 )"""
 
 ULTIMATE_OWNERS_SQL = "WITH RECURSIVE" + _OWNER_EDGES[len("\nWITH"):] + """, up AS (
-  SELECT child, parent FROM owner_edges WHERE child <> parent
+  SELECT DISTINCT child, parent FROM owner_edges
 ), walk(start, node, depth) AS (
   SELECT child, parent, 1 FROM up
   UNION
-  SELECT walk.start, up.parent, walk.depth + 1 FROM walk JOIN up ON up.child = walk.node WHERE walk.depth < 100
+  SELECT walk.start, up.parent, walk.depth + 1 FROM walk JOIN up ON up.child = walk.node
+    WHERE walk.depth < (SELECT count(*) FROM up)
 ), reached AS (
   SELECT start, node, min(depth) AS depth FROM walk GROUP BY ALL
 ), ultimate AS (

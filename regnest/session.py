@@ -95,6 +95,19 @@ def discard(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def settled(df: DataFrame, *paths: str) -> DataFrame:
+    """``df`` computed now and kept as a reliable checkpoint, so that the tables under ``paths`` can go.
+
+    ``paths`` are folders that ``materialize`` made in this run.  Spark deletes the
+    checkpoint once no plan uses it, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.checkpoint()
+    for path in paths:
+        discard(df.sparkSession, path)
+    return kept
+
+
 def extract_root(spark: SparkSession, base_dir: str) -> str:
     """Output folder for extracts of one input folder.
 

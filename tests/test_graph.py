@@ -34,35 +34,21 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == _components_brute(nodes, edges)
 
 
-def _ultimate_brute(edges):
-    parents = {}
-    for c, p in edges:
-        if c != p:
-            parents.setdefault(c, set()).add(p)
-    out = set()
-    for start in parents:
-        depth, frontier, seen, found = 0, {start}, set(), {}
-        while frontier:
-            depth += 1
-            nxt = set()
-            for n in frontier:
-                for p in parents.get(n, ()):
-                    if p in seen:
-                        continue
-                    seen.add(p)
-                    nxt.add(p)
-                    if p not in parents:
-                        found.setdefault(p, depth)
-            frontier = nxt
-        if found:
-            out |= {(start, u, d) for u, d in found.items()}
-        else:
-            out.add((start, None, None))
-    return out
+def _owners(spark, edges):
+    return {(r.start, r.ultimate, r.depth) for r in ultimate_ancestors(
+        spark.createDataFrame(edges, "child bigint, parent bigint")).collect()}
 
 
-def test_ultimate_owners_match_breadth_first_search(spark):
-    edges = [(1, 2), (2, 3), (1, 3), (4, 5), (5, 4), (6, 4), (6, 7), (8, 8), (9, 10), (10, 11), (11, 9), (11, 12)]
-    got = {(r.start, r.ultimate, r.depth) for r in ultimate_ancestors(
-        spark.createDataFrame(edges, "child bigint, parent bigint")).collect()}
-    assert got == _ultimate_brute(edges)
+def test_ultimate_owners_of_small_networks(spark):
+    # 8 owns itself only; 14 owns itself and belongs to 15; 9, 10 and 11 own each other, and 12 owns 11.
+    edges = [(1, 2), (2, 3), (1, 3), (4, 5), (5, 4), (6, 4), (6, 7), (8, 8), (13, 8), (14, 14), (14, 15),
+             (9, 10), (10, 11), (11, 9), (11, 12)]
+    assert _owners(spark, edges) == {
+        (1, 3, 1), (2, 3, 1), (4, None, None), (5, None, None), (6, 7, 1), (8, None, None), (13, None, None),
+        (14, 15, 1), (9, 12, 3), (10, 12, 2), (11, 12, 1),
+    }
+
+
+def test_chains_of_any_length_end(spark):
+    found = _owners(spark, [(i, i + 1) for i in range(130)])
+    assert found == {(i, 130, 130 - i) for i in range(130)}
