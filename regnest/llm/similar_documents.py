@@ -7,9 +7,11 @@ a longer prefix costs more index rows but asks for more shared shingles, which
 pays where its shingles are common.  A pair is compared only if it shares as
 many as the smaller k of the two.
 
-A shingle of many copies is never paired with itself: each of its documents is
-first compared with the first of them, and only documents that stay in
-different groups are paired afterwards.
+The documents of a shingle are never all paired.  Each is first compared with
+the first of them, its leader.  Documents that link to one leader are in one
+group already.  Those that don't are compared with the leader's other documents
+in blocks, which give back nothing but links.  Only documents too long or too
+short for a leader are left to be paired by the shingles they share.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regnest.llm.bpe import ranges
 from regnest.llm.rows import add_columns, ship_package, text_slices, unused_name
 from regnest.llm.words import mixed, shingle_sets
 from regnest.operators.graph import connected_components
@@ -32,6 +35,8 @@ BUCKET_BITS = 20
 MOST_SHARED = 8
 #: Ids of documents to compare are sent to all tasks up to this many (8 bytes each), and joined beyond it.
 SENT_IDS = 4_000_000
+#: Documents that are held at once, while others stream past them.
+BLOCK = 512
 
 
 def _described(documents: DataFrame, width: int) -> DataFrame:
@@ -116,43 +121,101 @@ def _postings(documents: DataFrame, width: int, threshold: float, common: np.nda
     return add_columns(documents, "text", "size int, needed int, shingles array<long>", lambda: compute).drop("text")
 
 
-def _candidates(shared: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of ``shared``, one row for each shingle they share, that may be similar."""
-    counted = shared.groupBy("a", "b").agg(F.count("*").alias("n"))
-    first, second = (sizes.select(F.col("doc_id").alias(x), F.col("size").alias(f"size_{x}"),
-                                  F.col("needed").alias(f"needed_{x}")) for x in "ab")
-    return counted.join(first, "a").join(second, "b").filter(
-        (F.col("n") >= F.least("needed_a", "needed_b"))
-        & (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
-    ).select("a", "b").distinct()
+def _candidates(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Those pairs ``(a, b)`` of ``shared``, one row for each shingle, that share as many as one of them asks for.
+
+    A shingle whose leader both fit does not count here, but such a pair is compared beside that leader.
+    """
+    first, second = (sizes.select(F.col("doc_id").alias(x), F.col("needed").alias(f"needed_{x}")) for x in "ab")
+    return shared.groupBy("a", "b").agg(F.count("*").alias("n")).join(first, "a").join(second, "b").filter(
+        F.col("n") >= F.least("needed_a", "needed_b")).select("a", "b")
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose texts are similar enough."""
-    spark = pairs.sparkSession
+def _compared(pairs: DataFrame, documents: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame, list]:
+    """The distinct ``pairs`` (a, b) with ``linked``, whether their texts are similar enough; the texts of all
+    documents in them; and the folders of both."""
     pairs, path, size = materialize_measured(pairs, "candidate-pairs", n=F.count(F.lit(1)))
-    if not size["n"]:
-        return settled(pairs, path)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     ids, ids_path, n = materialize_measured(ids, "compared-ids", n=F.count(F.lit(1)))
-    texts, texts_path = materialize(
-        _among(documents, ids, n["n"], "left_semi"), "compared-texts")
+    texts, texts_path = materialize(_among(documents, ids, n["n"], "left_semi"), "compared-texts")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
 
     def compare(batches):
         for batch in batches:
             for part in text_slices(batch, 2):
-                kept = []
-                first, second = shingle_sets(part.column(2), width), shingle_sets(part.column(3), width)
-                for x, y in zip(first, second, strict=True):
-                    shared = len(x) + len(y) - len(np.union1d(x, y))
-                    kept.append(shared >= threshold * (len(x) + len(y) - shared) - 1e-9)
-                yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                sets = zip(shingle_sets(part.column(2), width), shingle_sets(part.column(3), width), strict=True)
+                linked = [enough(len(x) + len(y) - len(np.union1d(x, y)), len(x) + len(y), threshold) for x, y in sets]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(linked, pa.bool_())],
+                                                 names=["a", "b", "linked"])
+
+    done, done_path = materialize(
+        both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean"), "compared-pairs")
+    for used in (path, ids_path):
+        discard(pairs.sparkSession, used)
+    return done, texts, [texts_path, done_path]
+
 
-    links = settled(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), path, ids_path)
-    discard(spark, texts_path)
-    return links
+def enough(shared: int | np.ndarray, sizes: int | np.ndarray, threshold: float) -> bool | np.ndarray:
+    """Whether sets of ``sizes`` in all, with so many ``shared`` shingles, have a Jaccard similarity of ``threshold``."""
+    return shared >= threshold * (sizes - shared) - 1e-9
+
+
+def _join_blocks(width: int, threshold: float):
+    """A function over rows (key, visits, doc_id, text), those of a block before the block's visitors, to links."""
+    def parts(batches):
+        for batch in batches:
+            for part in text_slices(batch, 3):
+                keys, visits, ids = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+                yield from zip(keys.tolist(), visits.tolist(), ids.tolist(), shingle_sets(part.column(3), width), strict=True)
+
+    def links(batches):
+        now, ids, sets, index = None, [], [], None
+        for key, visits, doc_id, shingles in parts(batches):
+            if key != now:
+                now, ids, sets, index = key, [], [], None
+            if not visits:
+                ids.append(doc_id)
+                sets.append(shingles)
+                continue
+            if index is None and ids:
+                owners = np.repeat(np.arange(len(ids)), [len(x) for x in sets])
+                values = np.concatenate(sets)
+                order = np.argsort(values, kind="stable")
+                index = values[order], owners[order], np.array([len(x) for x in sets]), np.array(ids)
+                sets = []
+            if index is None:
+                continue
+            values, owners, sizes, own = index
+            low, high = np.searchsorted(values, shingles), np.searchsorted(values, shingles, side="right")
+            shared = np.bincount(owners[ranges(low, high - low)], minlength=len(own))
+            for other in own[enough(shared, sizes + len(shingles), threshold) & (own != doc_id)].tolist():
+                yield doc_id, other
+
+    def run(batches):
+        found = []
+        for pair in links(batches):
+            found.append(pair)
+            if len(found) == 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], names=["src", "dst"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], names=["src", "dst"])
+
+    return run
+
+
+def _links_beside_leaders(compared: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links between the documents of each leader, of which at least one does not link to the leader itself."""
+    apart = compared.filter("NOT linked").groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = compared.join(apart, "a").withColumn(
+        "own", F.when(~F.col("linked"), F.pmod(F.xxhash64("b", F.lit(1)), F.col("blocks")).cast("int")))
+    visits = members.select("a", "b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                            F.lit(True).alias("visits"))
+    homes = members.filter(F.col("own").isNotNull()).select("a", "b", F.col("own").alias("block"), F.lit(False).alias("visits"))
+    rows = homes.union(visits).join(texts.select(F.col("doc_id").alias("b"), "text"), "b")
+    return rows.select(F.xxhash64("a", "block").alias("key"), "visits", F.col("b").alias("doc_id"), "text").repartition(
+        "key").sortWithinPartitions("key", "visits").mapInArrow(_join_blocks(width, threshold), "src long, dst long")
 
 
 def similar_groups(
@@ -189,33 +252,28 @@ def similar_groups(
         "leader < last").drop("last")
     shared, shared_path = materialize(index.join(leaders, "shingle"), "shared-shingles")
 
-    # First every document with the leaders of its shingles, which joins large groups without pairing them.
-    stars = _similar(_candidates(shared.filter("doc_id <> leader").select(
-        F.col("leader").alias("a"), F.col("doc_id").alias("b")), sizes, threshold), texts, width, threshold)
-    nearest = stars.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("group"))
-    nearest = nearest.join(nearest.select(F.col("doc_id").alias("group"), F.col("group").alias("further")), "group",
-                           "left").select("doc_id", F.coalesce("further", "group").alias("group"))
-    nearest, nearest_path = materialize(nearest, "nearest-leaders")
-
-    # Then the documents outside the group of a shingle's leader with all documents of other groups.
-    grouped = shared.join(nearest, "doc_id", "left").join(
-        nearest.select(F.col("doc_id").alias("leader"), F.col("group").alias("leader_group")), "leader", "left"
-    ).select("shingle", "doc_id", F.coalesce("group", "doc_id").alias("group"),
-             F.coalesce("leader_group", "leader").alias("leader_group"))
-    outside = grouped.filter(F.col("group") != F.col("leader_group")).select(
-        "shingle", F.col("doc_id").alias("other"), F.col("group").alias("other_group"))
-    pairs = grouped.join(outside, "shingle").filter(
-        (F.col("group") != F.col("other_group"))
-        & ((F.col("group") == F.col("leader_group")) | (F.col("doc_id") < F.col("other")))
-    ).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-    rest = _similar(_candidates(pairs, sizes, threshold), texts, width, threshold)
-
-    links = stars.unionByName(rest).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    fitting = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size") - 1e-9
+    sized = shared.filter("doc_id <> leader").join(sizes.drop("needed"), "doc_id").join(
+        sizes.select(F.col("doc_id").alias("leader"), F.col("size").alias("leader_size")), "leader")
+    led = sized.filter(fitting).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    compared, texts_of_led, led_paths = _compared(led, texts, width, threshold)
+    beside, beside_path = materialize(_links_beside_leaders(compared, texts_of_led, width, threshold), "links-beside")
+
+    # Documents that don't fit a shingle's leader, with all documents of the shingle that they fit.
+    misfits = sized.filter(~fitting).select("shingle", F.col("doc_id").alias("other"), F.col("size").alias("other_size"))
+    pairs = shared.join(sizes.drop("needed"), "doc_id").join(misfits, "shingle").filter(
+        (F.col("doc_id") != F.col("other"))
+        & (F.least("size", "other_size") >= threshold * F.greatest("size", "other_size") - 1e-9)
+    ).select("shingle", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    rest, _, rest_paths = _compared(_candidates(pairs, sizes), texts, width, threshold)
+
+    links = compared.unionByName(rest).filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        beside)
     linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
     labels = connected_components(linked, links).select(F.col("node").alias("first"), "component")
     grouped = members.join(labels, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    return settled(grouped, members_path, index_path, shared_path, nearest_path)
+    return settled(grouped, members_path, index_path, shared_path, beside_path, *led_paths, *rest_paths)
 
 
 def one_of_each_group(
