@@ -108,6 +108,8 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         "doc_id", F.col("x.lines").alias("line"), F.col("x.words").alias("n")).filter("n > 0")
     first = each.groupBy("line").agg(F.min("doc_id").alias("early"), F.max("doc_id").alias("last")).filter(
         "early < last").drop("last")
+    # A table of its own lets Spark split the rows of a very common line over several tasks.
+    first, first_path = materialize(first, "first-lines")
     pairs = each.join(first, "line").filter("early < doc_id").groupBy("doc_id", "early").agg(
         F.sum("n").alias("n")).filter(F.col("n") >= least_words).select("doc_id", "early")
     both = pairs.join(table.select(F.col("doc_id").alias("early"), F.col("lines").alias("early_lines")), "early").join(
@@ -122,7 +124,7 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     kind = table.schema["doc_id"].dataType.simpleString()
     blocks = both.mapInArrow(compare, f"doc_id {kind}, repeated array<int>").filter(F.size("repeated") > 0)
     whole = blocks.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("repeated")))).alias("repeated"))
-    return settled(whole, lines_path)
+    return settled(whole, lines_path, first_path)
 
 
 def with_repeated_lines(documents: DataFrame, doc_id: str, text: str, least_words: int, name: str) -> DataFrame:

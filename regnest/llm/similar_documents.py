@@ -237,10 +237,13 @@ def similar_groups(
     # Equal sets are one class; its smallest id stands for it from here on.
     marks = ["n_shingles", "mark_a", "mark_b"]
     classes = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*marks).agg(F.min("doc_id").alias("first"))
+    # A table of its own lets Spark split the rows of a very common set over several tasks.
+    classes, classes_path = materialize(classes, "first-of-classes")
     members, members_path, n = materialize_measured(
         sets.join(classes, marks, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")),
         "shingle-classes", copies=F.count(F.when(F.col("doc_id") != F.col("first"), 1)))
-    discard(spark, sets_path)
+    for used in (sets_path, classes_path):
+        discard(spark, used)
     copies = members.filter("doc_id <> first").select("doc_id", "first")
     texts = _among(rows.filter("doc_id IS NOT NULL"), copies.select("doc_id"), n["copies"], "left_anti")
 
@@ -250,8 +253,10 @@ def similar_groups(
     index = looked_up.select("doc_id", F.explode("shingles").alias("shingle"))
     leaders = index.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter(
         "leader < last").drop("last")
+    leaders, leaders_path = materialize(leaders, "leaders")
     shared, shared_path = materialize(index.join(leaders, "shingle"), "shared-shingles")
 
+    discard(spark, leaders_path)
     fitting = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size") - 1e-9
     sized = shared.filter("doc_id <> leader").join(sizes.drop("needed"), "doc_id").join(
         sizes.select(F.col("doc_id").alias("leader"), F.col("size").alias("leader_size")), "leader")
