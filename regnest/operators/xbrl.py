@@ -11,6 +11,7 @@ DataFrame work.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
@@ -26,10 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 XBRLI = "{http://www.xbrl.org/2003/instance}"
 
-# Rows per Arrow batch handed to the parser; documents are large, so keep batches small.
-BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
-BATCH_ROWS = 64
-
 PARSED_SCHEMA = (
     "kind string, url string, fact_pos int, tag string, value string, contextRef string, "
     "unitRef string, decimals string, context_id string, identifier string, start_date string, "
@@ -43,11 +40,22 @@ def _text_or_empty(parent: ET.Element, tag: str) -> str | None:
     return "" if el is None else el.text
 
 
+def _root(content: bytes) -> ET.Element:
+    """The root element; encodings that the XML parser lacks are decoded by their declared name first."""
+    declared = re.match(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([\w.:-]+)["'][^>]*\?>""", content)
+    try:
+        return ET.fromstring(content)
+    except (ValueError, LookupError):
+        if declared is None:
+            raise
+        return ET.fromstring(content[declared.end():].decode(declared[1].decode("ascii")))
+
+
 def parse_document(url: str, content: bytes) -> list[dict]:
     """Parse one XBRL instance into context, fact and reject records."""
     try:
-        root = ET.fromstring(content)
-    except ET.ParseError:
+        root = _root(content)
+    except (ET.ParseError, ValueError, LookupError):  # broken, not in its declared encoding, or an unknown one
         return [{"kind": "reject", "url": url, "reason": "malformed"}]
     contexts: dict[str, dict] = {}
     for ctx in root.findall(f"{XBRLI}context"):
@@ -122,9 +130,6 @@ def parse_documents(docs: DataFrame, carry: str | None = None) -> DataFrame:
     parse.  Cache or land the result when more than one kind is needed, so
     each document is parsed once.
     """
-    spark = docs.sparkSession
-    if spark.conf.get(BATCH_ROWS_CONF, "10000") == "10000":
-        spark.conf.set(BATCH_ROWS_CONF, str(BATCH_ROWS))
     cols = ["url", "content"] + ([carry] if carry else [])
     schema = PARSED_SCHEMA + (f", {carry} {docs.schema[carry].dataType.simpleString()}" if carry else "")
     return docs.select(*cols).mapInArrow(_parser(carry), schema)

@@ -212,22 +212,3 @@ def company_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_companies(spark: SparkSession, base_dir: str, fields: tuple[str, ...] | list[str]) -> DataFrame:
     """Each company's latest version with its ``company`` object pruned to ``fields``."""
     return latest_versions(company_hits(pages(spark, base_dir), fields=fields))
-
-
-def search_source_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scan the saved company search runs through the paged search source (replay transport).
-
-    Each run is one partition paged on an executor with three tries per page;
-    against a live index use ``transport=http`` with ``url``, ``index`` and
-    ``date_field`` (and ``year``) options instead.
-    """
-    from regnest.sources.search import SearchSource
-
-    spark.dataSource.register(SearchSource)
-    return (
-        spark.read.format("regnest_search")
-        .option("transport", "replay")
-        .option("path", table_path(base_dir, "company_pages"))
-        .option("attempts", "3")
-        .load()
-    )

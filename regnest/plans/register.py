@@ -367,7 +367,9 @@ def company_year_panel(spark: SparkSession, base_dir: str, first: int = 2012, la
     latest = latest_companies(spark, base_dir, ("hovedbranche", "virksomhedsstatus", "aarsbeskaeftigelse")).select(
         "cvrNummer", "company"
     )
-    joined = keyed.join(latest, "cvrNummer", "left")
+    # Rows without a company number get keys that match nothing, one for each identifier, so no task gets them all.
+    key = F.coalesce("cvrNummer", -1 - F.abs(F.hash("identifier", "Year")).cast("bigint"))
+    joined = keyed.withColumn("key", key).join(latest.withColumnRenamed("cvrNummer", "key"), "key", "left")
     day = _year_end(F.col("Year"))
     employees = F.try_element_at(
         F.filter(F.col("company.aarsbeskaeftigelse"), lambda x: x.getField("aar") == F.col("Year")), F.lit(-1)

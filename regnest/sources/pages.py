@@ -31,9 +31,14 @@ def read_company_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, company_type: str) -> DataFrame:
-    """Add ``page`` (the parsed body) and ``readable`` to every page row."""
-    parsed = pages.withColumn("page", F.from_json("body", page_schema(company_type)))
-    return parsed.withColumn("readable", F.col("page.hits.hits").isNotNull())
+    """Add ``page`` (the parsed body) and ``readable``, whether the whole body is JSON, to every page row.
+
+    The body is read as the only element of an array, because text after an
+    object would otherwise be ignored.
+    """
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{page_schema(company_type)}>")
+    parsed = pages.withColumn("page", F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0))))
+    return parsed.withColumn("readable", F.col("page").isNotNull())
 
 
 def explode_hits(parsed: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     readable, but the broken copy never hides the readable one either.
     """
     parsed = parse_pages(pages, "struct<cvrNummer:bigint>")
-    bad_pages = parsed.filter(~F.col("readable")).select(
+    bad_pages = parsed.filter(F.col("page.hits.hits").isNull()).select(
         "page_id", "run_id", "page_no", F.lit(None).cast("int").alias("hit_pos"),
         F.lit("unparseable_page").alias("reason"),
     )

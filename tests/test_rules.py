@@ -70,3 +70,14 @@ def test_version_merge_is_order_free_and_idempotent(spark):
     winner = {r[0]: r for r in once}
     assert winner[5][1] == 51
     assert winner[6][1] == 61 and winner[6][5] == 1
+
+
+def test_pages_count_only_if_the_whole_body_is_json(spark):
+    from regnest.sources.pages import page_quarantine, parse_pages
+
+    bodies = ['{"hits":{"total":0,"hits":[]}}', '{"hits":{"total":0,"hits":[]}}garbage', '{"took":1}', '{"hits":', None]
+    pages = spark.createDataFrame([(i, "r", 0, b) for i, b in enumerate(bodies)],
+                                  "page_id bigint, run_id string, page_no int, body string")
+    parsed = parse_pages(pages, "struct<cvrNummer:bigint>").select("page_id", "readable").collect()
+    assert {r.page_id for r in parsed if r.readable} == {0, 2}
+    assert {r.page_id for r in page_quarantine(pages).collect()} == {1, 2, 3, 4}

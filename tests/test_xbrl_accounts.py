@@ -100,3 +100,15 @@ def test_worklist_from_written_flat_table_matches(spark, data_dir, scratch):
     filings_flat(spark, base).coalesce(1).write.parquet(f"{scratch}/flat")
     flat = spark.read.parquet(f"{scratch}/flat")
     assert {tuple(r) for r in worklist_from_flat(flat).collect()} == {tuple(r) for r in worklist(filing_hits(spark, base)).collect()}
+
+
+def test_documents_in_other_encodings():
+    from regnest.operators.xbrl import parse_document
+
+    # Made-up documents: one in an encoding that the XML parser lacks, one in an encoding that doesn't exist.
+    body = '<x xmlns="http://www.xbrl.org/2003/instance"><name contextRef="c">中文</name></x>'
+    known = f'<?xml version="1.0" encoding="gb2312"?>{body}'.encode("gb2312")
+    assert [r["value"] for r in parse_document("a", known)] == ["中文"]
+    unknown = b'<?xml version="1.0" encoding="no-such-code"?><x/>'
+    assert [r["reason"] for r in parse_document("b", unknown)] == ["malformed"]
+    assert [r["reason"] for r in parse_document("c", known.replace(b"gb2312", b"utf-8"))] == ["malformed"]
