@@ -9,6 +9,7 @@ Training and scoring use numpy alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from regnest.llm.words import BASE, PLAIN, mixed, row_bounds, text_bytes, words
 
 #: Labelled documents that a model learns from at most.
 TRAINING_DOCUMENTS = 6_000
+#: Documents that training reads at once.
+PART = 200
 WINDOW, STRIDE = 32, 16
 #: Which of a document's windows, from the worst on, its score looks at besides their mean.
 WORST = (0, 2, 4)
@@ -65,13 +68,17 @@ class Evidence(NamedTuple):
     logs: np.ndarray
 
     @staticmethod
-    def counted(owners: np.ndarray, values: np.ndarray, toxic: np.ndarray) -> Evidence:
+    def counted(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Evidence:
+        """From parts of the documents: whether each is toxic, and values with the number of their document."""
         size = 1 << TABLE_BITS
-        document, value = np.divmod(np.unique(owners * size + values), size)
-        counts = Evidence(np.bincount(value[toxic[document]], minlength=size).astype(np.int32),
-                          np.bincount(value[~toxic[document]], minlength=size).astype(np.int32),
-                          (int(toxic.sum()), int((~toxic).sum())), np.zeros(0, np.float32))
-        return counts._replace(logs=counts.of(np.arange(size), np.zeros(size)).astype(np.float32))
+        counts, documents = np.zeros((2, size), dtype=np.int32), [0, 0]
+        for toxic, owners, values in parts:
+            document, value = np.divmod(np.unique(owners * size + values), size)
+            for side in (0, 1):
+                counts[side] += np.bincount(value[toxic[document] != side], minlength=size).astype(np.int32)
+                documents[side] += int((toxic != side).sum())
+        found = Evidence(*counts, tuple(documents), np.zeros(0, np.float32))
+        return found._replace(logs=found.of(np.arange(size), np.zeros(size)).astype(np.float32))
 
     def of(self, values: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
         """How much likelier each value is in a toxic document, as a logarithm drawn to zero if rare.
@@ -209,29 +216,46 @@ def learn_network(texts: list[str], toxic: list[int], steps: int = 400) -> Netwo
         nothing = Evidence(*np.zeros((2, 1 << TABLE_BITS), np.int32), (1, 1), np.zeros(1 << TABLE_BITS, np.float32))
         return Network(nothing, nothing, flat,
                        np.eye(len(WORST) + 2)[-1] * (9.0 if len(toxic) and toxic.all() else -9.0))
-    column = pa.array(texts, pa.string())
-    read = read_words(column)
-    owners = np.repeat(np.arange(len(texts)), np.diff(read.bounds))
-    word_table = Evidence.counted(owners, read.word, toxic)
-    beginning_table = Evidence.counted(np.repeat(owners, len(BEGINNINGS)), read.beginnings.ravel().astype(np.int64), toxic)
-    network = Network(word_table, beginning_table, first_weights(), np.zeros(len(WORST) + 2))
-    x = np.concatenate([network.inputs(read, toxic[owners]), np.zeros((1, 3), np.float32)])
-    windows, owner = all_windows(read.bounds)
-    # A toxic document has harmless windows too, so each document is taught by the two that look worst.
-    worst = np.lexsort((-np.sort(x[windows, :2].sum(axis=2), axis=1)[:, -3:].sum(axis=1), owner))
-    first = np.concatenate([[True], owner[worst][1:] != owner[worst][:-1]])
-    taught = worst[first | np.concatenate([[False], first[:-1]])]
+    # In parts, because the inputs of all words take many times the room of their texts.
+    parts = [(pa.array(texts[i:i + PART], pa.string()), toxic[i:i + PART]) for i in range(0, len(texts), PART)]
+
+    def values(beginnings: bool):
+        for column, labels in parts:
+            read = read_words(column)
+            owners = np.repeat(np.arange(len(column)), np.diff(read.bounds))
+            if beginnings:
+                yield labels, np.repeat(owners, len(BEGINNINGS)), read.beginnings.ravel().astype(np.int64)
+            else:
+                yield labels, owners, read.word
+
+    network = Network(Evidence.counted(values(False)), Evidence.counted(values(True)), first_weights(),
+                      np.zeros(len(WORST) + 2))
+    inputs, suspects = [], []
+    for column, labels in parts:
+        read = read_words(column)
+        own = np.repeat(labels, np.diff(read.bounds))
+        x = np.concatenate([network.inputs(read, own), np.zeros((1, 3), np.float32)])
+        windows, owner = all_windows(read.bounds)
+        if not len(windows):
+            continue
+        # A toxic document has harmless windows too, so each document is taught by the two that look worst.
+        worst = np.lexsort((-np.sort(x[windows, :2].sum(axis=2), axis=1)[:, -3:].sum(axis=1), owner))
+        first = np.concatenate([[True], owner[worst][1:] != owner[worst][:-1]])
+        taught = worst[first | np.concatenate([[False], first[:-1]])]
+        inputs.append(x[windows[taught]])
+        suspects.append(labels[owner[taught]])
+    taught, marked = np.concatenate(inputs), np.concatenate(suspects)
+    sides = [np.flatnonzero(marked), np.flatnonzero(~marked)]
     random = np.random.default_rng(11)
-    sides = [taught[toxic[owner[taught]]], taught[~toxic[owner[taught]]]]
     w, mean, square = network.weights, {}, {}
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if all(map(len, sides)) else 1):
         batch = np.concatenate([random.choice(side, 128) for side in sides])
-        for k, slope in gradients(w, x[windows[batch]].transpose(1, 0, 2).astype(float), toxic[owner[batch]]).items():
+        for k, slope in gradients(w, taught[batch].transpose(1, 0, 2).astype(float), marked[batch]).items():
             mean[k] = 0.9 * mean.get(k, 0) + 0.1 * slope
             square[k] = 0.99 * square.get(k, 0) + 0.01 * slope**2
             w[k] = w[k] - 0.02 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
     network = network._replace(weights={k: v.astype(np.float32) for k, v in w.items()})
-    rows = network.worst_windows(column, toxic)
+    rows = np.concatenate([network.worst_windows(column, labels) for column, labels in parts])
     judge, ridge = np.zeros(rows.shape[1]), np.diag([1e-3] * (rows.shape[1] - 1) + [1e-6])
     for _ in range(25):  # Newton steps of a logistic regression
         chance = _sigmoid(np.clip(rows @ judge, -30, 30))
