@@ -23,7 +23,7 @@ from regnest.llm.vocabulary import Vocabulary, vocabulary
 from regnest.llm.words import EVERY, span_hashes
 
 #: Encoded words that a Python worker keeps between slices; beyond it they are encoded anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def encode_words(v: Vocabulary, words: Iterable[tuple[bytes, int]]) -> Iterator[tuple[int, bytes]]:

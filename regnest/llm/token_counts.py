@@ -28,7 +28,7 @@ from regnest.llm.vocabulary import vocabulary
 
 CHUNKS = 1024
 #: Compiled states that are kept; beyond it the transducer is compiled anew.
-MOST_STATES = 260_000
+MOST_STATES = 200_000
 GROWTH_BITS = 8
 ZERO = 1 << (GROWTH_BITS - 1)
 

@@ -204,7 +204,7 @@ class Vocabulary:
         key = (left, right)
         known = self._fits.get(key)
         if known is None:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) > 250_000:
                 self._fits.clear()
             known = self._fits[key] = self._undisturbed(left, right, inf)
         return known
