@@ -107,7 +107,7 @@ def _parser(carry: str | None):
             carried = batch.column(carry).to_pylist() if carry is not None else None
             rows: list[dict] = []
             for i, (url, content) in enumerate(zip(batch.column("url").to_pylist(), batch.column("content").to_pylist())):
-                found = parse_document(url, content)
+                found = parse_document(url, content) or [{"kind": "empty", "url": url}]
                 if carry is not None:
                     for row in found:
                         row[carry] = carried[i]
@@ -124,6 +124,9 @@ def _parser(carry: str | None):
 def parse_documents(docs: DataFrame, carry: str | None = None) -> DataFrame:
     """Parse ``(url, content)`` rows; returns tagged rows of kind context, fact or reject.
 
+    A readable document with neither contexts nor facts gives one row of kind ``empty``,
+    so every document leaves a trace.
+
     ``carry`` names a further input column copied onto every output row, so
     per-document attributes (such as the report's years and worklist order)
     travel with the facts without a join - and without a shuffle - after the

@@ -33,6 +33,9 @@ FLAT_STREAM_COLUMNS = [
     "regnskab_regnskabsperiode_slutDato", *STREAM_URL_COLUMNS,
 ]
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
     """File stream over a table folder; a single-file table is watched in its folder by name."""
@@ -57,53 +60,52 @@ def filing_stream_flat(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Flatten landed filing hits as they arrive, each ``_id`` once, into a Parquet sink."""
+    """Flatten landed filing hits as they arrive, each ``_id`` once, into a Parquet sink.
+
+    Every ``_id`` seen stays in the stream's state, which RocksDB keeps on disk rather than in memory.
+    """
     hits = _source(spark, source, filing_hit_schema(), files_per_batch)
     flat = filings_flat(hits.drop("landed_at"), STREAM_URL_COLUMNS).select(*FLAT_STREAM_COLUMNS)
     writer = flat.dropDuplicates(["_id"]).writeStream.format("parquet").option("path", sink).option(
         "checkpointLocation", checkpoint
     ).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), available_now)
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)  # a query keeps the setting that it starts with
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+    return _run(query, available_now)
 
 
 def filing_stream_daily_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
-    files_per_batch: int | None = None, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
-    """Keep per-day counts of published filings, re-counting every day a batch touches.
-
-    Each batch writes its distinct (``_id``, day, company, correction) rows to an
-    id log partitioned by day and batch id, then recounts only the days it
-    touched - reading just those day partitions of the log - and overwrites
-    those day partitions of the counts, so late hits update old days, a
-    replayed batch replaces its own log partitions, and nothing is counted
-    twice.  The days of one batch are the only values brought to the driver.
+    """Log the publications of arriving filings, from which ``daily_counts_result`` counts every day.
+
+    Each batch writes its distinct (``_id``, day, company, correction) rows to
+    one log folder named by its batch id, whatever number of days it touches.
+    Every ``compact_every`` batches the log is folded into a snapshot without
+    repeats.  A late hit joins its old day, and a hit that lands again, or a
+    replayed batch, adds nothing.
     """
     hits = _source(spark, source, filing_hit_schema(), files_per_batch)
-    ids_path, counts_path = f"{sink}/ids", f"{sink}/counts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         rows = batch.select(
             "_id",
-            date_as_written(F.col("_source.offentliggoerelsesTidspunkt")).cast("string").alias("day"),
+            date_as_written(F.col("_source.offentliggoerelsesTidspunkt")).alias("day"),
             F.col("_source.cvrNummer").alias("cvrNummer"),
             F.coalesce(F.col("_source.omgoerelse"), F.lit(False)).alias("correction"),
-        ).filter(F.col("day").isNotNull()).dropDuplicates(["_id"]).withColumn("batch", F.lit(batch_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(
-            ids_path
-        )
-        days = [r.day for r in rows.select("day").distinct().collect()]
-        if not days:
-            return
-        log = session.read.parquet(ids_path).filter(F.col("day").isin(days))
-        counts = log.groupBy("day").agg(
-            F.count_distinct("_id").alias("filings"),
-            F.count_distinct("cvrNummer").alias("companies"),
-            F.count_distinct(F.when(F.col("correction"), F.col("_id"))).alias("corrections"),
-        )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path)
+        ).filter(F.col("day").isNotNull()).distinct()
+        rows.write.mode("overwrite").parquet(f"{sink}/log/batch={batch_id:012d}")
+        if (batch_id + 1) % compact_every == 0:
+            session = batch.sparkSession
+            session.read.parquet(*_logged(session, sink, fold=batch_id)).distinct().write.mode("overwrite").parquet(
+                f"{sink}/snapshot/v={batch_id:012d}"
+            )
 
     writer = hits.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -111,8 +113,14 @@ def filing_stream_daily_counts(
 
 
 def daily_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.option("basePath", f"{sink}/counts").parquet(f"{sink}/counts").select(
-        F.col("day").cast("date").alias("day"), "filings", "companies", "corrections"
+    """Filings, companies and corrections of every day logged so far."""
+    paths = _logged(spark, sink)
+    if not paths:
+        return spark.createDataFrame([], "day date, filings bigint, companies bigint, corrections bigint")
+    return spark.read.parquet(*paths).groupBy("day").agg(
+        F.count_distinct("_id").alias("filings"),
+        F.count_distinct("cvrNummer").alias("companies"),
+        F.count_distinct(F.when(F.col("correction"), F.col("_id"))).alias("corrections"),
     )
 
 
@@ -145,7 +153,7 @@ def company_stream_upsert(
         merge_state(flat).write.mode("overwrite").parquet(f"{sink}/log/batch={batch_id:012d}")
         page_quarantine(batch).write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
         if (batch_id + 1) % compact_every == 0:
-            _current_state(session, sink, upto=batch_id).write.mode("overwrite").parquet(
+            _current_state(session, sink, fold=batch_id).write.mode("overwrite").parquet(
                 f"{sink}/snapshot/v={batch_id:012d}"
             )
 
@@ -169,18 +177,22 @@ def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[tupl
     return sorted(out)
 
 
-def _current_state(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame:
-    snapshots = [s for s in _complete_children(spark, f"{sink}/snapshot", "v") if upto is None or s[0] <= upto]
-    base = snapshots[-1] if snapshots else None
-    logs = [p for n, p in _complete_children(spark, f"{sink}/log", "batch")
-            if (base is None or n > base[0]) and (upto is None or n <= upto)]
-    parts = ([spark.read.parquet(base[1])] if base else []) + [spark.read.parquet(p) for p in logs]
-    if not parts:
-        return None
-    states = parts[0]
-    for part in parts[1:]:
-        states = states.unionByName(part)
-    return combine_states(states)
+def _logged(spark: SparkSession, sink: str, fold: int | None = None) -> list[str]:
+    """Folders that make up the current table: the newest snapshot and the logs written after it.
+
+    ``fold`` names the batch whose snapshot is about to be written: an earlier
+    attempt at that snapshot, and anything later, is left out.
+    """
+    snapshots = [s for s in _complete_children(spark, f"{sink}/snapshot", "v") if fold is None or s[0] < fold]
+    first = snapshots[-1][0] + 1 if snapshots else 0
+    logs = [path for n, path in _complete_children(spark, f"{sink}/log", "batch")
+            if n >= first and (fold is None or n <= fold)]
+    return [path for _, path in snapshots[-1:]] + logs
+
+
+def _current_state(spark: SparkSession, sink: str, fold: int | None = None) -> DataFrame | None:
+    paths = _logged(spark, sink, fold)
+    return combine_states(spark.read.parquet(*paths)) if paths else None
 
 
 def company_upsert_result(spark: SparkSession, sink: str) -> DataFrame:
@@ -215,7 +227,7 @@ def document_stream_facts(
             f"{sink}/log/batch={batch_id:012d}"
         )
         if (batch_id + 1) % compact_every == 0:
-            _current_fetches(batch.sparkSession, sink, upto=batch_id).write.mode("overwrite").parquet(
+            _current_fetches(batch.sparkSession, sink, fold=batch_id).write.mode("overwrite").parquet(
                 f"{sink}/snapshot/v={batch_id:012d}"
             )
 
@@ -224,13 +236,9 @@ def document_stream_facts(
     return _run(writer.start(), available_now)
 
 
-def _current_fetches(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame | None:
+def _current_fetches(spark: SparkSession, sink: str, fold: int | None = None) -> DataFrame | None:
     """Parsed rows of each URL's latest fetch: newest snapshot plus the log written after it."""
-    snapshots = [s for s in _complete_children(spark, f"{sink}/snapshot", "v") if upto is None or s[0] <= upto]
-    base = snapshots[-1] if snapshots else None
-    logs = [p for n, p in _complete_children(spark, f"{sink}/log", "batch")
-            if (base is None or n > base[0]) and (upto is None or n <= upto)]
-    paths = ([base[1]] if base else []) + logs
+    paths = _logged(spark, sink, fold)
     if not paths:
         return None
     rows = spark.read.parquet(*paths)

@@ -49,6 +49,18 @@ def test_daily_counts_update_late_days_once(spark, scratch):
     assert jobs.daily_counts_result(spark, sink).filter(F.col("day").isNull()).count() == 0
 
 
+def test_daily_log_has_one_folder_a_batch_and_folds(spark, scratch):
+    src = os.path.join(scratch, "src")
+    for i in range(3):
+        days = [_hit(f"{i}-{d}", "u", f"2021-01-{d:02d}") for d in range(1, 11)] + [_hit("same", "u", "2021-01-01")]
+        filing_hits_df(spark, days).coalesce(1).write.parquet(f"{src}/p{i}")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    jobs.filing_stream_daily_counts(spark, f"{src}/*", sink, ckpt, files_per_batch=1, compact_every=2)
+    assert len(os.listdir(f"{sink}/log")) == 3 and len(os.listdir(f"{sink}/snapshot")) == 1
+    got = {(r.day.day, r.filings) for r in jobs.daily_counts_result(spark, sink).collect()}
+    assert got == {(1, 4)} | {(d, 3) for d in range(2, 11)}
+
+
 def test_company_upsert_never_lets_an_older_version_win(spark, scratch):
     from regnest.operators.versions import current_table, merge_state
 
@@ -98,10 +110,11 @@ def test_document_stream_replaces_refetched_facts(spark, scratch):
         [("u1", dt.datetime(2021, 1, 1), 200, doc(b"1")), ("u2", dt.datetime(2021, 1, 1), 200, doc(b"5"))],
         [("u1", dt.datetime(2021, 2, 1), 200, doc(b"2")), ("u2", dt.datetime(2021, 3, 1), 503, None)],
         [("u1", dt.datetime(2020, 12, 1), 200, doc(b"0"))],
+        [("u2", dt.datetime(2021, 4, 1), 200, b'<x:xbrl xmlns:x="http://www.xbrl.org/2003/instance"/>')],
     ]
     for i, rows in enumerate(waves):
         documents_df(spark, rows).coalesce(1).write.parquet(f"{src}/p{i}")
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     jobs.document_stream_facts(spark, f"{src}/*", sink, ckpt, files_per_batch=1, compact_every=2)
     got = {(r.url, r.value) for r in jobs.document_facts_result(spark, sink).collect()}
-    assert got == {("u1", "2"), ("u2", "5")}
+    assert got == {("u1", "2")}, "u2 was fetched again without any fact"
