@@ -106,109 +106,136 @@ ENVELOPE_NAMES: dict[str, str] = {
     "_index": "search_index",
 }
 
-# Scalar company fields of the flat main table; each is named like its short field.
-_MAIN_SCALARS = (
-    "cvrNummer", "brancheAnsvarskode", "reklamebeskyttet", "samtId", "fejlRegistreret",
-    "dataAdgang", "enhedsNummer", "enhedstype", "sidstIndlaest", "sidstOpdateret",
-    "fejlVedIndlaesning", "naermesteFremtidigeDato", "fejlBeskrivelse", "virkningsAktoer",
-    "fortroligBeriget",
-)
-
-# Latest-state block: general fields and their English names.
-_LATEST_GENERAL = {
-    "sammensatStatus": "company_status",
-    "stiftelsesDato": "founding_date",
-    "virkningsDato": "effective_date",
-    "antalPenheder": "number_of_p_units",
-}
-
-# Latest-state sub-blocks: English prefix and per-field suffix.  Every block also
-# gets ``<prefix>_json`` for the object itself and ``_valid_from``, ``_valid_to``
-# and ``_last_updated`` for its period and update time.
-_INDUSTRY_SUFFIXES = {"branchekode": "code", "branchetekst": "text"}
-_ADDRESS_SUFFIXES = {
-    "landekode": "country_code", "fritekst": "free_text", "vejkode": "road_code",
-    "vejnavn": "street_name", "husnummerFra": "house_number_from",
-    "husnummerTil": "house_number_to", "bogstavFra": "letter_from", "bogstavTil": "letter_to",
-    "etage": "floor", "sidedoer": "side_door", "conavn": "care_of_name", "postboks": "po_box",
-    "postnummer": "postal_code", "postdistrikt": "postal_district", "bynavn": "city_name",
-    "adresseId": "id", "sidstValideret": "last_validated",
-}
-_LATEST_BLOCKS: dict[str, tuple[str, dict[str, str]]] = {
-    "nyesteNavn": ("latest_name", {"navn": ""}),
-    "nyesteVirksomhedsform": ("latest_legal_form", {
-        "virksomhedsformkode": "code", "kortBeskrivelse": "short",
-        "langBeskrivelse": "long", "ansvarligDataleverandoer": "data_provider",
-    }),
-    "nyesteBeliggenhedsadresse": ("latest_address", _ADDRESS_SUFFIXES),
-    "nyesteHovedbranche": ("latest_main_industry", _INDUSTRY_SUFFIXES),
-    "nyesteBibranche1": ("latest_secondary_industry1", _INDUSTRY_SUFFIXES),
-    "nyesteBibranche2": ("latest_secondary_industry2", _INDUSTRY_SUFFIXES),
-    "nyesteBibranche3": ("latest_secondary_industry3", _INDUSTRY_SUFFIXES),
-    "nyesteStatus": ("latest_status", {
-        "statuskode": "code", "statustekst": "text",
-        "kreditoplysningkode": "credit_info_code", "kreditoplysningtekst": "credit_info_text",
-    }),
+# English names of the flat main table's columns.
+MAIN_TABLE_NAMES: dict[str, str] = {
+    "Vrvirksomhed_cvrNummer": "cvr_number",
+    "Vrvirksomhed_brancheAnsvarskode": "industry_responsibility_code",
+    "Vrvirksomhed_reklamebeskyttet": "advertising_protected",
+    "Vrvirksomhed_samtId": "internal_id",
+    "Vrvirksomhed_fejlRegistreret": "error_registered",
+    "Vrvirksomhed_dataAdgang": "data_access",
+    "Vrvirksomhed_enhedsNummer": "unit_number",
+    "Vrvirksomhed_enhedstype": "unit_type",
+    "Vrvirksomhed_sidstIndlaest": "last_loaded",
+    "Vrvirksomhed_sidstOpdateret": "last_updated",
+    "Vrvirksomhed_fejlVedIndlaesning": "error_on_loading",
+    "Vrvirksomhed_naermesteFremtidigeDato": "nearest_future_date",
+    "Vrvirksomhed_fejlBeskrivelse": "error_description",
+    "Vrvirksomhed_virkningsAktoer": "change_actor",
+    "Vrvirksomhed_fortroligBeriget": "confidential_enriched",
+    "Vrvirksomhed_virksomhedMetadata_sammensatStatus": "company_status",
+    "Vrvirksomhed_virksomhedMetadata_stiftelsesDato": "founding_date",
+    "Vrvirksomhed_virksomhedMetadata_virkningsDato": "effective_date",
+    "Vrvirksomhed_virksomhedMetadata_antalPenheder": "number_of_p_units",
+    "Vrvirksomhed_virksomhedMetadata_nyesteNavn": "latest_name_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteNavn_periode_gyldigFra": "latest_name_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteNavn_periode_gyldigTil": "latest_name_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteNavn_sidstOpdateret": "latest_name_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteNavn_navn": "latest_name",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform": "latest_legal_form_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform_periode_gyldigFra": "latest_legal_form_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform_periode_gyldigTil": "latest_legal_form_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform_sidstOpdateret": "latest_legal_form_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform_virksomhedsformkode": "latest_legal_form_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform_kortBeskrivelse": "latest_legal_form_short",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform_langBeskrivelse": "latest_legal_form_long",
+    "Vrvirksomhed_virksomhedMetadata_nyesteVirksomhedsform_ansvarligDataleverandoer": "latest_legal_form_data_provider",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse": "latest_address_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_periode_gyldigFra": "latest_address_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_periode_gyldigTil": "latest_address_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_sidstOpdateret": "latest_address_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_landekode": "latest_address_country_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_fritekst": "latest_address_free_text",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_vejkode": "latest_address_road_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_vejnavn": "latest_address_street_name",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_husnummerFra": "latest_address_house_number_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_husnummerTil": "latest_address_house_number_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_bogstavFra": "latest_address_letter_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_bogstavTil": "latest_address_letter_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_etage": "latest_address_floor",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_sidedoer": "latest_address_side_door",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_conavn": "latest_address_care_of_name",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_postboks": "latest_address_po_box",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_postnummer": "latest_address_postal_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_postdistrikt": "latest_address_postal_district",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_bynavn": "latest_address_city_name",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_adresseId": "latest_address_id",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_sidstValideret": "latest_address_last_validated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteHovedbranche": "latest_main_industry_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteHovedbranche_periode_gyldigFra": "latest_main_industry_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteHovedbranche_periode_gyldigTil": "latest_main_industry_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteHovedbranche_sidstOpdateret": "latest_main_industry_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteHovedbranche_branchekode": "latest_main_industry_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteHovedbranche_branchetekst": "latest_main_industry_text",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche1": "latest_secondary_industry1_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche1_periode_gyldigFra": "latest_secondary_industry1_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche1_periode_gyldigTil": "latest_secondary_industry1_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche1_sidstOpdateret": "latest_secondary_industry1_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche1_branchekode": "latest_secondary_industry1_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche1_branchetekst": "latest_secondary_industry1_text",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche2": "latest_secondary_industry2_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche2_periode_gyldigFra": "latest_secondary_industry2_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche2_periode_gyldigTil": "latest_secondary_industry2_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche2_sidstOpdateret": "latest_secondary_industry2_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche2_branchekode": "latest_secondary_industry2_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche2_branchetekst": "latest_secondary_industry2_text",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche3": "latest_secondary_industry3_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche3_periode_gyldigFra": "latest_secondary_industry3_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche3_periode_gyldigTil": "latest_secondary_industry3_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche3_sidstOpdateret": "latest_secondary_industry3_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche3_branchekode": "latest_secondary_industry3_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBibranche3_branchetekst": "latest_secondary_industry3_text",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus": "latest_status_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus_periode_gyldigFra": "latest_status_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus_periode_gyldigTil": "latest_status_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus_sidstOpdateret": "latest_status_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus_statuskode": "latest_status_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus_statustekst": "latest_status_text",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus_kreditoplysningkode": "latest_status_credit_info_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteStatus_kreditoplysningtekst": "latest_status_credit_info_text",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_kommune": "latest_address_municipality_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_kommune_periode_gyldigFra": "latest_address_municipality_valid_from",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_kommune_periode_gyldigTil": "latest_address_municipality_valid_to",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_kommune_sidstOpdateret": "latest_address_municipality_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_kommune_kommuneKode": "latest_address_municipality_code",
+    "Vrvirksomhed_virksomhedMetadata_nyesteBeliggenhedsadresse_kommune_kommuneNavn": "latest_address_municipality_name",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse": "latest_annual_employment_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_sidstOpdateret": "latest_annual_employment_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_aar": "latest_annual_employment_year",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_antalInklusivEjere": "latest_annual_count_including_owners",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_antalAarsvaerk": "latest_annual_full_time_equivalents",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_antalAnsatte": "latest_annual_employee_count",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_intervalKodeAntalInklusivEjere": "latest_annual_interval_code_including_owners",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_intervalKodeAntalAarsvaerk": "latest_annual_interval_code_fte",
+    "Vrvirksomhed_virksomhedMetadata_nyesteAarsbeskaeftigelse_intervalKodeAntalAnsatte": "latest_annual_interval_code_employees",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse": "latest_quarterly_employment_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse_sidstOpdateret": "latest_quarterly_employment_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse_aar": "latest_quarterly_employment_year",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse_kvartal": "latest_quarterly_employment_quarter",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse_antalAarsvaerk": "latest_quarterly_full_time_equivalents",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse_antalAnsatte": "latest_quarterly_employee_count",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse_intervalKodeAntalAarsvaerk": "latest_quarterly_interval_code_fte",
+    "Vrvirksomhed_virksomhedMetadata_nyesteKvartalsbeskaeftigelse_intervalKodeAntalAnsatte": "latest_quarterly_interval_code_employees",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse": "latest_monthly_employment_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse_sidstOpdateret": "latest_monthly_employment_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse_aar": "latest_monthly_employment_year",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse_maaned": "latest_monthly_employment_month",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse_antalAarsvaerk": "latest_monthly_full_time_equivalents",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse_antalAnsatte": "latest_monthly_employee_count",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse_intervalKodeAntalAarsvaerk": "latest_monthly_interval_code_fte",
+    "Vrvirksomhed_virksomhedMetadata_nyesteMaanedsbeskaeftigelse_intervalKodeAntalAnsatte": "latest_monthly_interval_code_employees",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse": "latest_first_monthly_employment_json",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse_sidstOpdateret": "latest_first_monthly_employment_last_updated",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse_aar": "latest_first_monthly_employment_year",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse_maaned": "latest_first_monthly_employment_month",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse_antalAarsvaerk": "latest_first_monthly_full_time_equivalents",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse_antalAnsatte": "latest_first_monthly_employee_count",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse_intervalKodeAntalAarsvaerk": "latest_first_monthly_interval_code_fte",
+    "Vrvirksomhed_virksomhedMetadata_nyesteErstMaanedsbeskaeftigelse_intervalKodeAntalAnsatte": "latest_first_monthly_interval_code_employees",
 }
-# The municipality inside the latest address is a block of its own.
-_MUNICIPALITY_BLOCK = ("kommune", "latest_address_municipality", {"kommuneKode": "code", "kommuneNavn": "name"})
-
-# Latest employment blocks: (series name, fields present).  The block, its update
-# time and its period fields (aar, kvartal, maaned) are named ``latest_<series>_employment_*``;
-# the counts and band codes ``latest_<series>_*``.
-_EMPLOYMENT_BLOCKS: dict[str, tuple[str, tuple[str, ...]]] = {
-    "nyesteAarsbeskaeftigelse": ("annual", (
-        "aar", "antalInklusivEjere", "antalAarsvaerk", "antalAnsatte",
-        "intervalKodeAntalInklusivEjere", "intervalKodeAntalAarsvaerk", "intervalKodeAntalAnsatte",
-    )),
-    "nyesteKvartalsbeskaeftigelse": ("quarterly", (
-        "aar", "kvartal", "antalAarsvaerk", "antalAnsatte",
-        "intervalKodeAntalAarsvaerk", "intervalKodeAntalAnsatte",
-    )),
-    "nyesteMaanedsbeskaeftigelse": ("monthly", (
-        "aar", "maaned", "antalAarsvaerk", "antalAnsatte",
-        "intervalKodeAntalAarsvaerk", "intervalKodeAntalAnsatte",
-    )),
-    "nyesteErstMaanedsbeskaeftigelse": ("first_monthly", (
-        "aar", "maaned", "antalAarsvaerk", "antalAnsatte",
-        "intervalKodeAntalAarsvaerk", "intervalKodeAntalAnsatte",
-    )),
-}
-_PERIOD_FIELDS = ("aar", "kvartal", "maaned")
-
-
-def _block_names(path: str, prefix: str, suffixes: dict[str, str]) -> dict[str, str]:
-    names = {
-        path: f"{prefix}_json",
-        f"{path}_periode_gyldigFra": f"{prefix}_valid_from",
-        f"{path}_periode_gyldigTil": f"{prefix}_valid_to",
-        f"{path}_sidstOpdateret": f"{prefix}_last_updated",
-    }
-    for field, suffix in suffixes.items():
-        names[f"{path}_{field}"] = f"{prefix}_{suffix}" if suffix else prefix
-    return names
-
-
-def _main_table_names() -> dict[str, str]:
-    names = {f"Vrvirksomhed_{f}": FIELD_NAMES[f] for f in _MAIN_SCALARS}
-    meta = "Vrvirksomhed_virksomhedMetadata"
-    names.update({f"{meta}_{f}": e for f, e in _LATEST_GENERAL.items()})
-    for block, (prefix, suffixes) in _LATEST_BLOCKS.items():
-        names.update(_block_names(f"{meta}_{block}", prefix, suffixes))
-    sub, sub_prefix, sub_suffixes = _MUNICIPALITY_BLOCK
-    names.update(_block_names(f"{meta}_nyesteBeliggenhedsadresse_{sub}", sub_prefix, sub_suffixes))
-    for block, (series, fields) in _EMPLOYMENT_BLOCKS.items():
-        path, long_prefix = f"{meta}_{block}", f"latest_{series}_employment"
-        names[path] = f"{long_prefix}_json"
-        names[f"{path}_sidstOpdateret"] = f"{long_prefix}_last_updated"
-        for f in fields:
-            head = long_prefix if f in _PERIOD_FIELDS else f"latest_{series}"
-            names[f"{path}_{f}"] = f"{head}_{FIELD_NAMES[f]}"
-    return names
-
 
 # The whole column dictionary: short field names, envelope names, main-table names.
-COLUMN_NAMES: dict[str, str] = {**FIELD_NAMES, **ENVELOPE_NAMES, **_main_table_names()}
+COLUMN_NAMES: dict[str, str] = {**FIELD_NAMES, **ENVELOPE_NAMES, **MAIN_TABLE_NAMES}
 
 # English values of register codes: company statuses, four industry codes, attribute types.
 VALUE_NAMES: dict[str, str] = {
