@@ -2,7 +2,7 @@
 
     regnest.cli companies --input DIR [--year Y] [--mode panel|wide] [--format parquet|json] [--english]
     regnest.cli filings   --input DIR [--year Y] [--format parquet|json]
-    regnest.cli accounts  --input DIR --year Y [--last-year Y2] [--no-resume]
+    regnest.cli accounts  --input DIR --year Y [--last-year Y2] [--no-resume] [--filings TABLE]
 
 Outputs land under ``--output`` (or the session's ``regnest.output.dir``, else
 the shared checkpoint folder); row and column counts of every written table
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "accounts":
             p.add_argument("--last-year", type=int)
             p.add_argument("--no-resume", action="store_true")
+            p.add_argument("--filings", help="flat filings table of an earlier run, instead of the landed filings")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"regnest-{args.run}").config("spark.ui.enabled", "false").getOrCreate()
     if args.output:
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         if args.last_year is not None and args.last_year < args.year:
             parser.error("--last-year is before --year")
-        tables = runs.run_accounts_extract(spark, args.input, args.year, args.last_year, not args.no_resume)
+        tables = runs.run_accounts_extract(spark, args.input, args.year, args.last_year, not args.no_resume, args.filings)
     for name, table in tables.items():
         print(f"{name}: {table.count()} rows, {len(table.columns)} columns")
     return 0

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regnest.functions.text import date_as_written, year_as_written
+from regnest.functions.text import date_as_written, in_year
 from regnest.operators.flatten import leaf_columns
 
 # Document MIME types and the file-format names used in URL column names (exact match).
@@ -129,18 +129,20 @@ def period_dates(hits: DataFrame) -> tuple[Column, Column]:
     return per.getField("startDato"), per.getField("slutDato")
 
 
+def period_in_year(hits: DataFrame, year: int) -> Column:
+    """True for hits whose period starts or ends in ``year`` (not an overlap test)."""
+    start, end = period_dates(hits)
+    return in_year(start, year) | in_year(end, year)
+
+
 def filings_in_year(hits: DataFrame, year: int | None) -> DataFrame:
     """Hits whose period starts or ends in ``year`` (not an overlap test); all hits for None."""
     start, end = period_dates(hits)
-    out = hits.select(
-        "_id", F.col("_source.cvrNummer").alias("cvrNummer"), start.alias("startDato"), end.alias("slutDato")
-    )
-    if year is None:
-        return out.withColumn("Year", F.lit(None).cast("int"))
-    keep = F.coalesce(year_as_written("startDato") == year, F.lit(False)) | F.coalesce(
-        year_as_written("slutDato") == year, F.lit(False)
+    kept = hits if year is None else hits.filter(period_in_year(hits, year))
+    return kept.select(
+        "_id", F.col("_source.cvrNummer").alias("cvrNummer"), start.alias("startDato"), end.alias("slutDato"),
+        F.lit(year).cast("int").alias("Year"),
     )
-    return out.filter(keep).withColumn("Year", F.lit(year).cast("int"))
 
 
 def filing_checks(hits: DataFrame) -> DataFrame:

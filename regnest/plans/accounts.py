@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regnest.functions.text import decimal_or_null, exact_decimal_or_null, strip_space, year_as_written
@@ -26,7 +26,7 @@ from regnest.operators.xbrl import (
 )
 from regnest.plans.filings import filing_hits
 from regnest.schemas import XBRL_DOCUMENT
-from regnest.session import table_path
+from regnest.session import materialize, settled, table_path
 
 # The document that carries a filing's machine-readable annual report.
 REPORT_TYPE, REPORT_FORMAT = "AARSRAPPORT", "xml"
@@ -59,19 +59,17 @@ def row_positions(df: DataFrame) -> DataFrame:
     """Add ``row_pos``: the 0-based position of each row in the table's files, in file-name order.
 
     Within a file it is Parquet's own row index; files are offset by the row
-    counts of the files before them (one small aggregate over file metadata,
-    skipped when the table is a single file).
+    counts of the files before them, a table of one row for each file.
     """
     located = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
     if len(df.inputFiles()) <= 1:
         return located.withColumn("row_pos", F.col("_row")).drop("_file", "_row")
-    counts = sorted((r["_file"], r["n"]) for r in located.groupBy("_file").agg(F.count("*").alias("n")).collect())
-    offsets, total = [], 0
-    for name, n in counts:
-        offsets += [F.lit(name), F.lit(total)]
-        total += n
-    offset = F.create_map(*offsets)[F.col("_file")]
-    return located.withColumn("row_pos", offset + F.col("_row")).drop("_file", "_row")
+    sizes = located.groupBy("_file").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")
+    offsets = sizes.select("_file", before.alias("_before"))
+    return located.join(offsets, "_file").withColumn("row_pos", F.col("_before") + F.col("_row")).drop(
+        "_file", "_row", "_before"
+    )
 
 
 def worklist(hits: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
@@ -171,9 +169,7 @@ def facts_in_year(spark: SparkSession, base_dir: str, year: int = 2020) -> DataF
     return facts_with_year(xbrl_facts(spark, base_dir), year)
 
 
-def parse_worklist_documents(
-    hits: DataFrame, documents: DataFrame, years: int | Iterable[int] | None = None
-) -> DataFrame:
+def parse_worklist_documents(work: DataFrame, documents: DataFrame) -> DataFrame:
     """Parse each worklist document once; every output row carries the URL's ``targets``.
 
     The worklist is reduced to one row per URL (its years and orders) and
@@ -181,7 +177,6 @@ def parse_worklist_documents(
     choice; the parse carries those targets onto each output row, so facts are
     never shuffled to meet the worklist again.
     """
-    work = worklist(hits, years)
     targets = work.groupBy("url").agg(F.collect_list(F.struct("Year", "doc_order")).alias("targets"))
     wanted = documents.join(targets.select("url"), "url", "left_semi")
     docs = latest_documents(wanted).join(targets, "url")
@@ -212,12 +207,12 @@ def accounts_long(hits: DataFrame, documents: DataFrame, years: int | Iterable[i
     Only documents on the worklist are parsed, each once (see
     ``parse_worklist_documents`` and ``first_values``).
     """
-    return first_values(parse_worklist_documents(hits, documents, years), years)
+    return first_values(parse_worklist_documents(worklist(hits, years), documents), years)
 
 
-def worklist_rejects(hits: DataFrame, documents: DataFrame, parsed: DataFrame, years=None) -> DataFrame:
+def worklist_rejects(work: DataFrame, documents: DataFrame, parsed: DataFrame) -> DataFrame:
     """Worklist URLs without a usable fetch (``missing``) and parsed documents that were rejected."""
-    urls = worklist(hits, years).select("url").distinct()
+    urls = work.select("url").distinct()
     fetched = usable_fetches(documents).select("url").distinct()
     missing = urls.join(fetched, "url", "left_anti").select("url", F.lit("missing").alias("reason"))
     return missing.unionByName(rejects_of(parsed))
@@ -238,7 +233,9 @@ def tag_coverage(accounts: DataFrame) -> DataFrame:
 
 
 def accounts_tag_coverage(spark: SparkSession, base_dir: str, years: int | Iterable[int] | None = None) -> DataFrame:
-    return tag_coverage(accounts_wide(spark, base_dir, years))
+    """``tag_coverage`` of each year's accounts, written once so that both counts share one parse of the documents."""
+    accounts, landed = materialize(accounts_wide(spark, base_dir, years).select("Year", "identifier", "tag"), "tags")
+    return settled(tag_coverage(accounts), landed)
 
 
 def key_figures(accounts: DataFrame) -> DataFrame:
@@ -261,9 +258,12 @@ def key_figures_numeric(spark: SparkSession, base_dir: str, years: int | Iterabl
 
 def revenue_growth(figures: DataFrame) -> DataFrame:
     """Year-over-year revenue growth between consecutive years of one identifier."""
-    cur = figures.select("identifier", "Year", "revenue").filter(F.col("revenue").isNotNull())
-    prev = cur.select("identifier", (F.col("Year") + 1).alias("Year"), F.col("revenue").alias("previous_revenue"))
-    return cur.join(prev, ["identifier", "Year"]).filter(F.col("previous_revenue") != 0).select(
+    by_year = Window.partitionBy("identifier").orderBy("Year")
+    known = figures.filter(F.col("revenue").isNotNull()).select(
+        "identifier", "Year", "revenue",
+        F.lag("revenue").over(by_year).alias("previous_revenue"), F.lag("Year").over(by_year).alias("previous_year"),
+    )
+    return known.filter((F.col("previous_year") == F.col("Year") - 1) & (F.col("previous_revenue") != 0)).select(
         "identifier", "Year", "revenue", "previous_revenue",
         (F.col("revenue") / F.col("previous_revenue") - 1).alias("growth"),
     )

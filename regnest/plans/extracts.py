@@ -12,24 +12,26 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regnest.functions.text import in_year
+from regnest.operators.filings import filing_checks, period_in_year
 from regnest.operators.filings import filings_flat as flatten_filings
-from regnest.operators.filings import filings_in_year as keep_filings_in_year
 from regnest.operators.flatten import company_main, company_wide
 from regnest.operators.panels import PANELS, history_panel
 from regnest.plans.accounts import (
-    accounts_long, first_values, parse_worklist_documents, worklist_rejects, xbrl_documents, year_range,
+    accounts_long, first_values, parse_worklist_documents, worklist, worklist_from_flat, worklist_rejects,
+    xbrl_documents, year_range,
 )
 from regnest.plans import register
 from regnest.plans.companies import pages
 from regnest.plans.filings import filing_hits
 from regnest.session import discard, extract_root, materialize
 from regnest.sinks import is_complete, table_summary, write_counted, write_json_lines, write_table
-from regnest.operators.filings import filing_checks
-from regnest.sources.pages import company_hits, page_quarantine, raw_company_hits
+from regnest.sources.pages import company_hits, page_quarantine, raw_company_hits, whole_json
 
 log = logging.getLogger(__name__)
 
@@ -65,15 +67,17 @@ def company_wide_extract(spark: SparkSession, base_dir: str, year: int | None =
     return spark.read.parquet(path)
 
 
-def company_raw_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write every hit of every readable page, untransformed, as JSON Lines; return the lines read back.
+def company_raw_export(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
+    """Write the hits updated in ``year`` (or all), untransformed, as JSON Lines; return the lines read back.
 
     The hits are read as raw JSON text (the parser keeps an object's text when
     the declared type is a string), so undeclared keys and null values survive.
     """
-    path = f"{extract_root(spark, base_dir)}/virksomhed_raw"
-    parsed = pages(spark, base_dir).select(F.from_json("body", "hits struct<hits: array<string>>").alias("page"))
-    lines = parsed.select(F.explode("page.hits.hits").alias("line"))
+    path = f"{extract_root(spark, base_dir)}/virksomhed{_suffix(year)}_raw"
+    page = whole_json(F.col("body"), "struct<hits:struct<hits:array<string>>>")
+    lines = pages(spark, base_dir).select(page.alias("page")).select(F.explode("page.hits.hits").alias("line"))
+    if year is not None:
+        lines = lines.filter(in_year(F.get_json_object("line", "$._source.Vrvirksomhed.sidstOpdateret"), year))
     write_json_lines(lines, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
@@ -82,8 +86,7 @@ def filings_extract(spark: SparkSession, base_dir: str, year: int | None = None)
     """Write the flat filings of ``year`` (period starting or ending in it) and return the written table."""
     hits = filing_hits(spark, base_dir).drop("landed_at")
     if year is not None:
-        kept = keep_filings_in_year(hits, year).select("_id").distinct()
-        hits = hits.join(kept, "_id", "left_semi")
+        hits = hits.filter(period_in_year(hits, year))
     path = f"{extract_root(spark, base_dir)}/financial_statements{_suffix(year)}"
     _, rows, columns = write_counted("financial_statements", flatten_filings(hits), path)
     log.info("financial_statements%s: %d rows, %d columns", _suffix(year), rows, columns)
@@ -113,59 +116,110 @@ def pivot_accounts(long_rows: DataFrame, tags: list[str], year: int) -> DataFram
     return wide.toDF("identifier", *[names[t] for t in ordered]).withColumn("Year", F.lit(year).cast("int"))
 
 
-def _accounts_build(spark: SparkSession, base_dir: str, first: int, last: int, resume: bool) -> DataFrame:
+class AccountsBuild(NamedTuple):
+    """What one yearly accounts run holds: its long rows, the years with a table, and the years that failed."""
+
+    rows: DataFrame
+    years: list[int]
+    failed: list[int]
+
+
+def _accounts_paths(root: str, year: int) -> tuple[str, str]:
+    return f"{root}/companies_all_tags_{year}", f"{root}/companies_all_tags_{year}_long"
+
+
+def _write_accounts(
+    spark: SparkSession, work: DataFrame, documents: DataFrame, years: list[int], root: str
+) -> tuple[list[int], list[int]]:
+    """Parse the documents of ``years`` once and write each year's tables; returns the years written and failed."""
+    label = f"{years[0]}_{years[-1]}"
+    work = work.filter(F.col("Year").isin(years))
+    parsed, parsed_path = materialize(parse_worklist_documents(work, documents), "accounts-parsed")
+    rows, rows_path = materialize(first_values(parsed, years), "accounts")
+    write_table(worklist_rejects(work, documents, parsed), f"{root}/companies_all_tags_{label}_rejects")
+    discard(spark, parsed_path)
+    present = {r.Year for r in rows.select("Year").distinct().collect()}
+
+    def build_year(year: int) -> bool:
+        wide_path, long_path = _accounts_paths(root, year)
+        if year not in present and not (is_complete(spark, wide_path) or is_complete(spark, long_path)):
+            return True
+        try:  # a year that has lost its rows gets empty tables in place of its old ones
+            year_rows = rows.filter(F.col("Year") == year)
+            tags = [r.tag for r in year_rows.select("tag").distinct().collect()]
+            write_table(pivot_accounts(year_rows, tags, year), wide_path)
+            write_table(year_rows, long_path)
+            return True
+        except Exception:
+            log.exception("accounts for %s failed; continuing with the other years", year)
+            return False
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        built = dict(zip(years, pool.map(build_year, years)))
+    discard(spark, rows_path)
+    return [y for y in years if built[y] and y in present], [y for y in years if not built[y]]
+
+
+def build_accounts(
+    spark: SparkSession, base_dir: str, first: int, last: int, resume: bool = False, filings: str | None = None
+) -> AccountsBuild:
+    """Write the accounts tables of each year of the range.
+
+    ``resume`` keeps years whose wide and long tables were both completely
+    written.  ``filings`` names a written flat filings table to take the
+    reports from, instead of the landed filings.  The years share one parse of
+    their documents; if that fails, each year is tried by itself, so only the
+    years at fault are left out.
+    """
     years = year_range(first, last)
     root = extract_root(spark, base_dir)
-    todo = [y for y in years if not (resume and is_complete(spark, f"{root}/companies_all_tags_{y}_long"))]
+    kept = [y for y in years if resume and all(is_complete(spark, p) for p in _accounts_paths(root, y))]
+    todo = [y for y in years if y not in kept]
+    written, failed = [], []
     if todo:
-        hits, docs = filing_hits(spark, base_dir), xbrl_documents(spark, base_dir)
-        parsed, parsed_path = materialize(parse_worklist_documents(hits, docs, todo), "accounts-parsed")
-        rows, rows_path = materialize(first_values(parsed, todo), "accounts")
-        write_table(worklist_rejects(hits, docs, parsed, todo), f"{root}/companies_all_tags_{first}_{last}_rejects")
-        discard(spark, parsed_path)
-        present = sorted(r.Year for r in rows.select("Year").distinct().collect())
-
-        def build_year(y: int) -> None:
-            try:
-                year_rows = rows.filter(F.col("Year") == y)
-                tags = [r.tag for r in year_rows.select("tag").distinct().collect()]
-                write_table(pivot_accounts(year_rows, tags, y), f"{root}/companies_all_tags_{y}")
-                write_table(year_rows, f"{root}/companies_all_tags_{y}_long")
-            except Exception:
-                log.exception("accounts for %s failed; continuing with the other years", y)
-
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(build_year, present))
-        discard(spark, rows_path)
-    done = [f"{root}/companies_all_tags_{y}_long" for y in years if is_complete(spark, f"{root}/companies_all_tags_{y}_long")]
+        work = worklist(filing_hits(spark, base_dir), todo) if filings is None else worklist_from_flat(
+            spark.read.parquet(filings), todo)
+        documents = xbrl_documents(spark, base_dir)
+        try:
+            written, failed = _write_accounts(spark, work, documents, todo, root)
+        except Exception:
+            log.exception("the years %s failed together; building each by itself", todo)
+            for year in todo:
+                try:
+                    done, broken = _write_accounts(spark, work, documents, [year], root)
+                    written, failed = written + done, failed + broken
+                except Exception:
+                    log.exception("accounts for %s failed; continuing with the other years", year)
+                    failed.append(year)
+    done = sorted(kept + written)
     if not done:
-        return spark.createDataFrame([], "Year int, identifier string, tag string, value string")
-    return spark.read.parquet(*done).select("Year", "identifier", "tag", "value")
+        return AccountsBuild(
+            spark.createDataFrame([], "Year int, identifier string, tag string, value string"), [], failed)
+    rows = spark.read.parquet(*[_accounts_paths(root, y)[1] for y in done])
+    return AccountsBuild(rows.select("Year", "identifier", "tag", "value"), done, failed)
 
 
 def accounts_extract(spark: SparkSession, base_dir: str, first: int = 2012, last: int = 2024) -> DataFrame:
     """Build and write one wide accounts table per year of the range; return the long rows."""
-    return _accounts_build(spark, base_dir, first, last, resume=False)
+    return build_accounts(spark, base_dir, first, last).rows
 
 
 def accounts_extract_resume(spark: SparkSession, base_dir: str, first: int = 2012, last: int = 2024) -> DataFrame:
     """Like ``accounts_extract`` but keeps years whose tables were completely written."""
-    return _accounts_build(spark, base_dir, first, last, resume=True)
+    return build_accounts(spark, base_dir, first, last, resume=True).rows
 
 
 def extract_summary(spark: SparkSession, base_dir: str, year: int = 2020) -> DataFrame:
     """Row and column counts of every table the company, filing and accounts extracts write for ``year``."""
+    root = extract_root(spark, base_dir)
     company = company_panel_extract(spark, base_dir, year)
     filings_extract(spark, base_dir, year)
-    written = [("financial_statements", f"{extract_root(spark, base_dir)}/financial_statements_{year}")]
-    accounts_extract(spark, base_dir, year, year)
-    wide = f"{extract_root(spark, base_dir)}/companies_all_tags_{year}"
-    if is_complete(spark, wide):
-        written.append(("companies_all_tags", wide))
+    written = [("financial_statements", f"{root}/financial_statements_{year}")]
+    if build_accounts(spark, base_dir, year, year).years:
+        written.append(("companies_all_tags", _accounts_paths(root, year)[0]))
     return company.unionByName(table_summary(spark, written))
 
 
-
 def accounts_wide_table(spark: SparkSession, base_dir: str, year: int = 2020) -> DataFrame:
     """One year's accounts as a wide table: identifier, one column per tag (sorted), Year.
 

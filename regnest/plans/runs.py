@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regnest.operators.filings import period_in_year
 from regnest.operators.flatten import company_main, company_wide
 from regnest.operators.panels import PANELS, history_panel
 from regnest.operators.translate import translate_columns, translate_values
@@ -35,7 +36,7 @@ def run_company_extract(
 ) -> dict[str, DataFrame]:
     """The company extract: 22 panel tables (``output_mode="panel"``) or one wide table.
 
-    With a ``save_format`` other than Parquet the untransformed hits are also
+    With a ``save_format`` other than Parquet the year's untransformed hits are also
     written as JSON Lines, whatever the output mode.  ``english`` writes the
     panel tables with English column names and recodes statuses, industry codes and
     attribute types with the value dictionary.
@@ -54,7 +55,7 @@ def run_company_extract(
         write_table(company_wide(company_hits(pages(spark, base_dir), year=year)), f"{root}_wide")
         out = {"wide": spark.read.parquet(f"{root}_wide")}
     if save_format != "parquet":
-        out["raw"] = extracts.company_raw_export(spark, base_dir)
+        out["raw"] = extracts.company_raw_export(spark, base_dir, year)
     return out
 
 
@@ -63,26 +64,32 @@ def run_filings_extract(
 ) -> dict[str, DataFrame]:
     """The filings extract of a year (period starting or ending in it), or of every filing.
 
-    With a ``save_format`` other than Parquet the landed hits are also written
+    With a ``save_format`` other than Parquet the year's landed hits are also written
     as JSON Lines (null fields kept).
     """
     out = {"financial_statements": extracts.filings_extract(spark, base_dir, year)}
     if save_format != "parquet":
         path = f"{extract_root(spark, base_dir)}/financial_statements{'' if year is None else f'_{year}'}_raw"
-        write_rows_as_json(filing_hits(spark, base_dir).drop("landed_at"), path)
+        hits = filing_hits(spark, base_dir).drop("landed_at")
+        write_rows_as_json(hits if year is None else hits.filter(period_in_year(hits, year)), path)
         out["raw"] = spark.read.text(path).withColumnRenamed("value", "line")
     return out
 
 
 def run_accounts_extract(
-    spark: SparkSession, base_dir: str, first: int, last: int | None = None, resume: bool = True
+    spark: SparkSession, base_dir: str, first: int, last: int | None = None, resume: bool = True,
+    filings: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Yearly accounts for ``first``..``last``: long rows of every completed year, plus the wide tables."""
+    """Yearly accounts for ``first``..``last``: long rows of every completed year, plus the wide tables.
+
+    ``filings`` names a flat filings table from an earlier run to take the
+    reports from.  Years that failed are reported by an error, after all
+    others have been written.
+    """
     last = first if last is None else last
-    build = extracts.accounts_extract_resume if resume else extracts.accounts_extract
-    long_rows = build(spark, base_dir, first, last)
+    build = extracts.build_accounts(spark, base_dir, first, last, resume, filings)
+    if build.failed:
+        raise RuntimeError(f"accounts written for {build.years}, but failed for {build.failed}: see the log")
     root = extract_root(spark, base_dir)
-    years = sorted({r.Year for r in long_rows.select("Year").distinct().collect()})
-    out = {"long": long_rows}
-    out.update({f"companies_all_tags_{y}": spark.read.parquet(f"{root}/companies_all_tags_{y}") for y in years})
-    return out
+    wide = {f"companies_all_tags_{y}": spark.read.parquet(f"{root}/companies_all_tags_{y}") for y in build.years}
+    return {"long": build.rows, **wide}

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 OUTPUT_DIR_CONF = "regnest.output.dir"
 LOCAL_ROOT_CONF = "regnest.local.root"
+PAGE_PARTITIONS_CONF = "regnest.page.partitions"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -120,21 +121,3 @@ def extract_root(spark: SparkSession, base_dir: str) -> str:
     name = os.path.basename(base_dir.rstrip("/")) or "input"
     digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
     return f"{output_root(spark).rstrip('/')}/{name}-{digest}-v{__version__}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    Large inputs already split into many file partitions and are returned as
-    they are (no shuffle).  A small input stored as one or two big row groups
-    would otherwise parse in a single task, so it is spread round-robin over
-    the cluster's default parallelism - a shuffle of a small table only.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)

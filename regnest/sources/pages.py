@@ -10,34 +10,41 @@ page, and a company returned by several runs, give one row each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regnest.functions.text import in_year
 from regnest.schemas import COMPANY_PAGE, company_schema, page_schema
-from regnest.session import spread
+from regnest.session import PAGE_PARTITIONS_CONF
 
 PAGE_COLUMNS = ("page_id", "run_id", "query_year", "page_no", "fetched_at")
 ENVELOPE = ("_index", "_type", "_id", "_score")
 
 
 def read_company_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Scan saved pages with their declared column schema, at least one partition per core.
+    """Scan saved pages with their declared column schema.
 
-    A page holds thousands of hits, so parsing is the costly step; a few
-    large pages stored in one row group are spread so they parse in parallel.
+    A row group is parsed by one task.  Where pages are stored in few large row
+    groups, the setting ``regnest.page.partitions`` shuffles them over that many tasks.
     """
-    return spread(spark.read.schema(COMPANY_PAGE).parquet(path))
+    pages = spark.read.schema(COMPANY_PAGE).parquet(path)
+    partitions = spark.conf.get(PAGE_PARTITIONS_CONF, None)
+    return pages.repartition(int(partitions)) if partitions else pages
 
 
-def parse_pages(pages: DataFrame, company_type: str) -> DataFrame:
-    """Add ``page`` (the parsed body) and ``readable``, whether the whole body is JSON, to every page row.
+def whole_json(body: Column, schema: str) -> Column:
+    """``body`` parsed as ``schema`` if the whole text is one JSON value, else null.
 
-    The body is read as the only element of an array, because text after an
+    The text is read as the only element of an array, because text after an
     object would otherwise be ignored.
     """
-    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{page_schema(company_type)}>")
-    parsed = pages.withColumn("page", F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0))))
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
+def parse_pages(pages: DataFrame, company_type: str) -> DataFrame:
+    """Add ``page`` (the parsed body) and ``readable``, whether the whole body is JSON, to every page row."""
+    parsed = pages.withColumn("page", whole_json(F.col("body"), page_schema(company_type)))
     return parsed.withColumn("readable", F.col("page").isNotNull())
 
 
@@ -88,10 +95,13 @@ def raw_company_hits(pages: DataFrame) -> DataFrame:
 
 
 def read_hit_lines(
-    spark: SparkSession, path: str, fields: list[str] | tuple[str, ...] | None = None
+    spark: SparkSession, path: str, fields: list[str] | tuple[str, ...] | None = None, indented: bool = False
 ) -> DataFrame:
     """Read hits saved as JSON Lines (one hit object per line) back as hit rows.
 
+    ``indented`` reads files that hold one JSON array of hits over many lines;
+    each such file is read by one task.
+
     The result has the envelope columns and a parsed ``company`` object (pruned
     to ``fields``), like the hits of saved pages, so every company job can run
     on a raw export as well.
@@ -100,7 +110,7 @@ def read_hit_lines(
         "_index string, _type string, _id string, _score double, "
         f"_source struct<Vrvirksomhed:{company_schema(fields)}>"
     )
-    rows = spark.read.schema(hit).json(path)
+    rows = spark.read.schema(hit).json(path, multiLine=indented)
     return rows.select(*ENVELOPE, F.col("_source.Vrvirksomhed").alias("company"))
 
 
