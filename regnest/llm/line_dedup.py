@@ -1,18 +1,23 @@
-"""Passages that later documents share with earlier ones, found by aligning the documents line by line.
-
-For every line the earliest document that has it is known from one aggregation.
-A later document is aligned only with the earliest documents of its own lines,
-so a line that any number of documents share never pairs these with each other.
-The alignment is a patience diff: lines that occur once on both sides are
-matched in their longest common order, and the gaps between them in turn.
+"""Passages that later documents share with earlier ones, found by looking up runs of lines.
+
+A passage is a run of neighbouring lines with at least a given number of words.
+Every line begins one shortest such run and ends another.  Each shared passage,
+however long, is made up of these runs, so it is enough to know the earliest
+document of every run: no two documents are compared, and it does not matter
+where, how often or in what order passages stand, or which documents share
+single lines of them.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +28,11 @@ from regnest.session import materialize, materialize_measured, settled
 SENT_DOCUMENTS = 1_000_000
 #: Words that neighbouring shared lines must have together to count as a repeated passage.
 LEAST_WORDS = 25
+#: Lines whose runs are made at once.
+SLICE_LINES = 1 << 18
+#: An odd number and its inverse modulo 2^64, for hashes of runs of lines.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def _increasing(values: list[int]) -> list[int]:
@@ -68,19 +78,45 @@ def align(early: list[int], late: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def shared_blocks(early: list[int], late: list[int], words: list[int], least: int) -> list[int]:
-    """The lines of ``late`` in blocks that run alongside ``early`` for ``least`` words or more."""
-    out: list[int] = []
-    block: list[int] = []
-    last = (-2, -2)
-    for pair in [*align(early, late), (-2, -2)]:
-        if pair != (last[0] + 1, last[1] + 1):
-            if sum(words[j] for j in block) >= least:
-                out += block
-            block = []
-        block.append(pair[1])
-        last = pair
-    return out
+def shortest_runs(lines: np.ndarray, words: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """The shortest runs of ``least`` words from and up to every line, as hashes, first lines and ends (exclusive).
+
+    ``lines`` are hashes; document ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+    n = len(lines)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    place = np.arange(n)
+    stop = np.searchsorted(total, total[:-1] + least, side="left")
+    start = np.searchsorted(total, total[1:] - least, side="right") - 1
+    ahead = stop <= bounds[1:][owner]
+    back = (start >= bounds[:-1][owner]) & (stop[start] != place + 1)
+    start, stop = np.concatenate([place[ahead], start[back]]), np.concatenate([stop[ahead], place[back] + 1])
+    # A polynomial of the lines' hashes modulo 2^64, from running sums; an odd base has an inverse there.
+    powers, inverses = np.full((2, n), [[BASE], [INVERSE]], np.uint64)
+    powers[:1] = inverses[:1] = 1
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(lines.view(np.uint64) * np.cumprod(powers), out=sums[1:])
+    return ((sums[stop] - sums[start]) * np.cumprod(inverses)[start]).view(np.int64), start, stop
+
+
+def _bounds(batch: pa.RecordBatch) -> np.ndarray:
+    """Where each document's lines begin among those of the batch, and where the last ones end."""
+    return np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column(1)).to_numpy(), dtype=np.int64)])
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with about ``SLICE_LINES`` lines (one document at least)."""
+    bounds = _bounds(batch)
+    begins = np.unique(np.searchsorted(bounds, np.arange(0, bounds[-1], SLICE_LINES), side="right") - 1)
+    for begin, end in pairwise([*begins.tolist(), batch.num_rows]):
+        yield batch.slice(begin, end - begin)
+
+
+def _covered(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The lines that lie in any of the runs."""
+    size = stops.max() + 1
+    return np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)) > 0)
 
 
 def _lines(text: Column) -> Column:
@@ -100,31 +136,38 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     ship_package(spark)
     own = documents.filter(F.col(doc_id).isNotNull() & (F.length(text) > 0)).select(
         F.col(doc_id).alias("doc_id"), F.transform(_lines(F.col(text)), lambda x: F.trim(x)).alias("lines"))
-    table, lines_path = materialize(own.select(
+    hashed = own.select(
         "doc_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"),
         F.transform("lines", lambda x: F.when(x == "", 0).otherwise(
-            F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)).alias("words")), "document-lines")
-    each = table.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("x")).select(
-        "doc_id", F.col("x.lines").alias("line"), F.col("x.words").alias("n")).filter("n > 0")
-    first = each.groupBy("line").agg(F.min("doc_id").alias("early"), F.max("doc_id").alias("last")).filter(
-        "early < last").drop("last")
-    # A table of its own lets Spark split the rows of a very common line over several tasks.
-    first, first_path = materialize(first, "first-lines")
-    pairs = each.join(first, "line").filter("early < doc_id").groupBy("doc_id", "early").agg(
-        F.sum("n").alias("n")).filter(F.col("n") >= least_words).select("doc_id", "early")
-    both = pairs.join(table.select(F.col("doc_id").alias("early"), F.col("lines").alias("early_lines")), "early").join(
-        table, "doc_id").select("doc_id", "early_lines", "lines", "words")
-
-    def compare(batches):
+            F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)).alias("words"))
+    kind = hashed.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches):
+        for batch in batches:
+            for part in _slices(batch):
+                bounds = _bounds(part)
+                lines, words = (part.column(i).flatten().to_numpy() for i in (1, 2))
+                run, start, stop = shortest_runs(lines, words, bounds, least_words)
+                owner = np.searchsorted(bounds, start, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(owner)), pa.array(run), pa.array((start - bounds[owner]).astype(np.int32)),
+                     pa.array((stop - bounds[owner]).astype(np.int32))], names=["doc_id", "run", "start", "stop"])
+
+    runs, runs_path = materialize(
+        hashed.mapInArrow(cut, f"doc_id {kind}, run bigint, start int, stop int"), "document-runs")
+    # A table of its own lets Spark split the rows of a very common passage over several tasks.
+    first, first_path = materialize(runs.groupBy("run").agg(F.min("doc_id").alias("early"), F.max("doc_id").alias("last")).filter(
+        "early < last").drop("last"), "first-runs")
+    shared = runs.join(first, "run").filter("early < doc_id").groupBy("doc_id").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+
+    def cover(batches):
         for batch in batches:
-            found = [shared_blocks(*row, least_words) for row in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)]
+            found = [_covered(*(x.values.to_numpy() for x in row)) for row in zip(*batch.columns[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
                                              names=["doc_id", "repeated"])
 
-    kind = table.schema["doc_id"].dataType.simpleString()
-    blocks = both.mapInArrow(compare, f"doc_id {kind}, repeated array<int>").filter(F.size("repeated") > 0)
-    whole = blocks.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("repeated")))).alias("repeated"))
-    return settled(whole, lines_path, first_path)
+    return settled(shared.mapInArrow(cover, f"doc_id {kind}, repeated array<int>"), runs_path, first_path)
 
 
 def with_repeated_lines(documents: DataFrame, doc_id: str, text: str, least_words: int, name: str) -> DataFrame:
