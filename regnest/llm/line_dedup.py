@@ -28,6 +28,12 @@ from regnest.session import materialize, materialize_measured, settled
 SENT_DOCUMENTS = 1_000_000
 #: Words that neighbouring shared lines must have together to count as a repeated passage.
 LEAST_WORDS = 25
+#: All characters that Unicode calls white space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters: these scripts put no spaces between words.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+#: One such character with its marks and the punctuation after it, or whatever else stands between white space.
+WORD = rf"[{UNSPACED}][\p{{M}}\p{{P}}]*|[^{WHITE_SPACE}{UNSPACED}]+"
 #: Lines whose runs are made at once.
 SLICE_LINES = 1 << 18
 #: An odd number and its inverse modulo 2^64, for hashes of runs of lines.
@@ -129,17 +135,17 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     Documents are ordered by their ids.  Lines are equal if they are so without
     white space at their ends.  Only blocks of neighbouring lines with at least
     ``least_words`` words in all count, so short phrases that many texts have
-    stay.  Documents without such lines, with a null id, or with a null or empty
+    stay; in scripts written without spaces each character counts as a word.
+    Documents without such lines, with a null id, or with a null or empty
     text have no row.  Rows that share an id count as one document each time.
     """
     spark = documents.sparkSession
     ship_package(spark)
     own = documents.filter(F.col(doc_id).isNotNull() & (F.length(text) > 0)).select(
-        F.col(doc_id).alias("doc_id"), F.transform(_lines(F.col(text)), lambda x: F.trim(x)).alias("lines"))
+        F.col(doc_id).alias("doc_id"), F.transform(_lines(F.col(text)), lambda x: F.trim(x, F.lit(WHITE_SPACE))).alias("lines"))
     hashed = own.select(
         "doc_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform("lines", lambda x: F.when(x == "", 0).otherwise(
-            F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)).alias("words"))
+        F.transform("lines", lambda x: F.regexp_count(x, F.lit(WORD))).alias("words"))
     kind = hashed.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
@@ -191,4 +197,4 @@ def without_repeated_passages(
     marked = with_repeated_lines(documents, doc_id, text, least_words, name)
     left = F.array_join(F.filter(_lines(F.col(text)), lambda _, i: ~F.array_contains(name, i)), "\n")
     cut = marked.withColumn(text, F.when(F.col(name).isNull(), F.col(text)).otherwise(left))
-    return cut.filter(F.col(name).isNull() | (F.trim(F.translate(text, "\n\r\t", "   ")) != "")).select(*documents.columns)
+    return cut.filter(F.col(name).isNull() | (F.trim(text, F.lit(WHITE_SPACE)) != "")).select(*documents.columns)
