@@ -6,10 +6,12 @@ be learned, and everyone else is a named user.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns in one row of the result, so that no conversation is too long for a task.
+from regnest.session import materialize
+
+#: Messages in one row of the result, so that no conversation is too long for a task.
 PART_TURNS = 256
 
 
@@ -22,6 +24,27 @@ def _message(m: Column, speaker: str) -> Column:
                     F.concat(F.coalesce(m["text"], F.lit("")), F.lit("<|im_end|>")).alias("body"))
 
 
+def _numbered(rows: DataFrame, part_turns: int) -> DataFrame:
+    """``rows`` with ``number``, a message's place in its conversation (0 in all that fit into one part).
+
+    All messages are sorted over ranges, so a conversation of any length is
+    spread over many tasks; ``place`` counts on within each range.
+    """
+    tie = F.monotonically_increasing_id()
+    placed, _ = materialize(
+        rows.withColumn("tie", tie).orderBy("conv_id", "turn", "role", "text", "tie").drop("tie").withColumn("place", tie),
+        "sorted-messages")
+    span = F.shiftright("place", 33)  # the upper bits of such an id number the range
+    runs = placed.groupBy("conv_id", span.alias("span")).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("conv_id")
+    before = F.sum("n").over(whole.orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    long = runs.withColumn("before", F.coalesce(before, F.lit(0))).withColumn("all", F.sum("n").over(whole)).filter(
+        F.col("all") > part_turns).select(F.col("conv_id").alias("of"), F.col("span").alias("in"), "first", "before")
+    number = F.coalesce(F.col("place") - F.col("first") + F.col("before"), F.lit(0))
+    joined = placed.join(long, placed["conv_id"].eqNullSafe(long["of"]) & (span == long["in"]), "left")
+    return joined.select("conv_id", "turn", "role", "text", number.alias("number"))
+
+
 def perspectives(
     messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
     part_turns: int = PART_TURNS,
@@ -31,17 +54,17 @@ def perspectives(
     ``text`` is the rendered dialogue and ``learned`` lists the spans of the
     speaker's own messages in it, end marks included (start and end in
     characters, end exclusive).  A conversation is cut into parts of
-    ``part_turns`` turn numbers; in order, its parts make up the whole dialogue.
+    ``part_turns`` messages; in order, its parts make up the whole dialogue.
     Messages follow each other by turn, then by role and text, repeated ones
-    too; those without a turn form part -1.  A message without a role is an
+    too; those without a turn come first.  A message without a role is an
     unnamed user's and gives no perspective of its own; one without a text is
     empty.  Messages without a conversation form one conversation.
     """
     rows = messages.select(
         F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"),
         F.col(role).cast("string").alias("role"), F.col(text).cast("string").alias("text"))
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long")
-    parts = rows.groupBy("conv_id", part.alias("part")).agg(
+    numbered = _numbered(rows, part_turns)
+    parts = numbered.groupBy("conv_id", F.floor(F.col("number") / part_turns).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
     speakers = rows.filter(F.col("role").isNotNull()).groupBy(
         F.col("conv_id").alias("of"), F.col("role").alias("speaker")).agg(F.lit(1).alias("one"))
