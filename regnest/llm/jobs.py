@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from regnest.llm.bpe import encoded
 from regnest.llm.decontamination import benchmark_matches, words_hit
+from regnest.llm.hard_negatives import hard_negatives
 from regnest.llm.labelled import fold
 from regnest.llm.line_dedup import LEAST_WORDS, with_repeated_lines
+from regnest.llm.metric_tree import greatest_products
 from regnest.llm.perspectives import perspectives
 from regnest.llm.quality import quality_ranking, quality_scores
 from regnest.llm.secrets import secret_spans
 from regnest.llm.similar_documents import similar_groups
 from regnest.llm.similar_vectors import similar_vectors
+from regnest.llm.source_divergence import source_divergence
 from regnest.llm.token_counts import token_counts
 from regnest.llm.toxicity import toxicity_network, toxicity_scores
 from regnest.llm.vocabulary import read_description
+from regnest.llm.whole_vectors import scaled, sound
 from regnest.session import read_table
 
 
@@ -118,3 +122,30 @@ def document_secrets(spark: SparkSession, base_dir: str, tokenizers: str | None
 def conversation_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every conversation rendered once from each speaker's side."""
     return perspectives(read_table(spark, base_dir, "conversations"))
+
+
+def divergent_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, pair by pair, and the words that mark each source."""
+    return source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def _whole_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sound vectors of ``embeddings``, with components in whole 256ths."""
+    vectors = read_table(spark, base_dir, "embeddings").filter(sound(F.col("embedding")))
+    return vectors.select("vec_id", scaled(F.col("embedding"), 256).alias("embedding"), "label")
+
+
+def most_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth vector among all vectors."""
+    vectors = _whole_embeddings(spark, base_dir)
+    return greatest_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors of other labels that every hundredth vector takes most easily for one of its own label.
+
+    Every seventh vector moves on to the next of ten labels, so that each label has some unlike vectors.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _whole_embeddings(spark, base_dir).withColumn("label", moved)
+    return hard_negatives(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
