@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from regnest.llm.rows import add_columns
-from regnest.llm.vocabulary import Vocabulary, vocabulary
+from regnest.llm.vocabulary import Vocabulary
 from regnest.llm.words import EVERY, span_hashes
 
-#: Encoded words that a Python worker keeps between slices; beyond it they are encoded anew.
+#: Encoded words that a task keeps between slices; beyond it they are encoded anew.
 KEPT_WORDS = 300_000
 
 
@@ -63,7 +62,7 @@ class Encoder:
     """Encodes and decodes slices of texts, keeping the words it has met under their 64-bit hashes."""
 
     def __init__(self, description: str) -> None:
-        self.vocabulary = v = vocabulary(description)
+        self.vocabulary = v = Vocabulary(description)
         self._forget()
         names = {i: t for t, i in [*v.ids.items(), *v.special.items()]}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
@@ -126,12 +125,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)
 
 
-@lru_cache(maxsize=2)
-def encoder(description: str) -> Encoder:
-    """The encoder of a vocabulary, built once in each Python process."""
-    return Encoder(description)
-
-
 def encoded(documents: DataFrame, description: str, text: str = "text") -> DataFrame:
     """``documents`` with the tokens of the column ``text`` and the text these decode to.
 
@@ -142,7 +135,7 @@ def encoded(documents: DataFrame, description: str, text: str = "text") -> DataF
     tokens and decodes to an empty text.  Rows are never dropped or merged.
     """
     def make():
-        own = encoder(description)
+        own = Encoder(description)
 
         def compute(texts: pa.Array) -> list:
             ids, begins = own.encode(texts.to_pylist())

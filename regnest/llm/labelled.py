@@ -11,17 +11,12 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
 
 
-def training_sample(
+def labelled_documents(
     documents: DataFrame, labels: DataFrame, label: str, most: int, doc_id: str = "doc_id", text: str = "text",
-) -> list[tuple]:
-    """Up to ``most`` labelled documents as ``(doc_id, text, label)``, chosen by a hash of their ids.
-
-    ``most`` bounds what reaches the driver.  Labels other than 0 and 1 are left
-    out, and so are texts over 30,000 characters, which only the scoring reads.
-    """
-    known = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label")).filter(
+) -> DataFrame:
+    """Up to ``most`` documents with a label of 0 or 1, chosen by a hash of their ids: ``(doc_id, text, label)``."""
+    known = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label")).filter(
         "label IN (0, 1) AND labelled_id IS NOT NULL")
     chosen = known.orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(most)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).filter(F.length("text") <= 30_000)
-    return sorted((r.doc_id, r.text, int(r.label)) for r in found.select("doc_id", "text", "label").toLocalIterator())
+    return rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")

@@ -180,9 +180,10 @@ def with_repeated_lines(documents: DataFrame, doc_id: str, text: str, least_word
     """``documents`` with the array column ``name``: their repeated lines, or null."""
     found, path, n = materialize_measured(
         repeated_lines(documents, doc_id, text, least_words), "repeated-lines", n=F.count(F.lit(1)))
-    found = settled(found, path).select(F.col("doc_id").alias("repeated_in_"), F.col("repeated").alias(name))
+    own = unused_name(documents, "repeated_in")
+    found = settled(found, path).select(F.col("doc_id").alias(own), F.col("repeated").alias(name))
     found = F.broadcast(found) if n["n"] <= SENT_DOCUMENTS else found
-    return documents.join(found, F.col(doc_id) == F.col("repeated_in_"), "left").drop("repeated_in_")
+    return documents.join(found, F.col(doc_id) == F.col(own), "left").drop(own)
 
 
 def without_repeated_passages(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regnest.llm.labelled import training_sample
+from regnest.llm.labelled import labelled_documents
 from regnest.llm.rows import add_columns, unused_name
 from regnest.llm.words import SPACED, row_bounds, text_bytes, words
 
@@ -70,12 +70,14 @@ class Ranking(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.limit - self.strengths(measures(texts)), -500, 500)))
 
 
-def learn_ranking(texts: list[str], good: list[int], comparisons: int = COMPARISONS) -> Ranking:
-    """Learn from texts labelled 1 (good) or 0 (poor).  With one label only, every text gets that label."""
-    values = measures(pa.array(texts, pa.string()))
+def learn_ranking(values: np.ndarray, good: list[int], comparisons: int = COMPARISONS) -> Ranking:
+    """Learn from the ``measures`` of texts labelled 1 (good) or 0 (poor).
+
+    With one label only, every text gets that label; without any, every text counts as good.
+    """
     good = np.array(good, dtype=bool)
     if good.all() or not good.any():
-        width = measures(pa.array([""])).shape[1]
+        width = values.shape[1]
         return Ranking(np.zeros(width), np.ones(width), np.zeros(width), -1.0 if good.all() else 1.0)
     centre, scale = values.mean(axis=0), values.std(axis=0) + 1e-6
     scaled = np.clip((values - centre) / scale, -8, 8)
@@ -94,9 +96,16 @@ def learn_ranking(texts: list[str], good: list[int], comparisons: int = COMPARIS
 
 
 def quality_ranking(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Ranking:
-    """The ranking learned from at most ``most`` documents that ``labels`` marks in its column ``quality``."""
-    sample = training_sample(documents, labels, "quality", most)
-    return learn_ranking([text for _, text, _ in sample], [label for *_, label in sample])
+    """The ranking learned from at most ``most`` documents that ``labels`` marks in its column ``quality``.
+
+    The executors measure the whole texts; only the measures reach the driver.  Repeated rows count as often.
+    """
+    chosen = labelled_documents(documents, labels, "quality", most)
+    measured = add_columns(chosen, "text", "measures array<double>",
+                           lambda: lambda texts: [pa.array(list(measures(texts)), pa.list_(pa.float64()))])
+    rows = sorted((r.doc_id, r.label, r.measures) for r in measured.select("doc_id", "label", "measures").toLocalIterator())
+    width = measures(pa.array([""])).shape[1]
+    return learn_ranking(np.array([r[2] for r in rows]).reshape(-1, width), [r[1] for r in rows])
 
 
 def quality_scores(documents: DataFrame, ranking: Ranking, text: str = "text") -> DataFrame:

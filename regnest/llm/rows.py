@@ -7,6 +7,8 @@ Spark puts into a batch.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
 import os
 import zipfile
@@ -70,6 +72,18 @@ def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
+def give_back_memory() -> None:
+    """Return memory that this Python worker no longer uses to the system.
+
+    Spark reuses workers, several for each core at times, and each would keep the room that its largest task took.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # part of the GNU C library
+    if trim is not None:
+        trim(0)
+
+
 def add_columns(
     rows: DataFrame, text: str, added: str, make: Callable[[], Callable[[pa.Array], list]], spread: bool = False
 ) -> DataFrame:
@@ -77,7 +91,8 @@ def add_columns(
 
     ``added`` declares the new columns; one of the same name (in any case) in
     ``rows`` is replaced.  ``make`` is called once per task and returns the
-    function from a slice of texts to one array per new column.
+    function from a slice of texts to one array per new column.  What it holds
+    is let go when the task ends.
     """
     ship_package(rows.sparkSession)
     new = T.StructType.fromDDL(added)
@@ -96,6 +111,8 @@ def add_columns(
                     [*part.columns[:-1], *[c if isinstance(c, pa.Array) else pa.array(c) for c in columns]],
                     names=schema.names,
                 )
+        del compute
+        give_back_memory()
 
     done = source.mapInArrow(run, schema)
     return done.select(*[F.col(f"in_{i}").alias(f.name) for i, f in enumerate(kept)], *[f.name for f in new])

@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regnest.llm.labelled import training_sample
+from regnest.llm.labelled import labelled_documents
 from regnest.llm.rows import add_columns
 from regnest.llm.words import BASE, PLAIN, mixed, row_bounds, text_bytes, words
 
 #: Labelled documents that a model learns from at most.
 TRAINING_DOCUMENTS = 6_000
-#: Documents that training reads at once.
-PART = 200
+#: Documents, and characters of them, that training reads at once (but one document at least).
+PART, PART_CHARACTERS = 200, 1_000_000
 WINDOW, STRIDE = 32, 16
 #: Which of a document's windows, from the worst on, its score looks at besides their mean.
 WORST = (0, 2, 4)
@@ -217,7 +217,10 @@ def learn_network(texts: list[str], toxic: list[int], steps: int = 400) -> Netwo
         return Network(nothing, nothing, flat,
                        np.eye(len(WORST) + 2)[-1] * (9.0 if len(toxic) and toxic.all() else -9.0))
     # In parts, because the inputs of all words take many times the room of their texts.
-    parts = [(pa.array(texts[i:i + PART], pa.string()), toxic[i:i + PART]) for i in range(0, len(texts), PART)]
+    sizes = np.cumsum([len(text or "") for text in texts]) // PART_CHARACTERS
+    cuts = np.flatnonzero((np.diff(sizes) > 0) | (np.arange(1, len(texts)) % PART == 0)) + 1
+    parts = [(pa.array(texts[a:b], pa.string()), toxic[a:b])
+             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True)]
 
     def values(beginnings: bool):
         for column, labels in parts:
@@ -265,8 +268,11 @@ def learn_network(texts: list[str], toxic: list[int], steps: int = 400) -> Netwo
 
 
 def toxicity_network(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Network:
-    """The network learned from at most ``most`` documents that ``labels`` marks in its column ``toxic``."""
-    sample = training_sample(documents, labels, "toxic", most)
+    """The network learned from at most ``most`` documents that ``labels`` marks in its column ``toxic``.
+
+    Whole texts are read.  Repeated rows count as often.  Without any labels no document is toxic.
+    """
+    sample = sorted(tuple(r) for r in labelled_documents(documents, labels, "toxic", most).toLocalIterator())
     return learn_network([text for _, text, _ in sample], [label for *_, label in sample])
 
 
