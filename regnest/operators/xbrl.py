@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 XBRLI = "{http://www.xbrl.org/2003/instance}"
+XBRLDI = "{http://xbrl.org/2006/xbrldi}"
 
 PARSED_SCHEMA = (
     "kind string, url string, fact_pos int, tag string, value string, contextRef string, "
@@ -33,6 +34,8 @@ PARSED_SCHEMA = (
     "end_date string, instant string, reason string"
 )
 _COLUMNS = [c.strip().split(" ")[0] for c in PARSED_SCHEMA.split(",")]
+#: Further columns of facts, filled on request.
+DETAIL_SCHEMA = "unit string, dimensions array<struct<dimension:string,member:string>>"
 
 
 def _text_or_empty(parent: ET.Element, tag: str) -> str | None:
@@ -51,13 +54,38 @@ def _root(content: bytes) -> ET.Element:
         return ET.fromstring(content[declared.end():].decode(declared[1].decode("ascii")))
 
 
-def parse_document(url: str, content: bytes) -> list[dict]:
-    """Parse one XBRL instance into context, fact and reject records."""
+def _unit(unit: ET.Element) -> str | None:
+    """A unit as written: its measures joined by ``*``, and ``/`` before those it is divided by."""
+    def measures(parent: ET.Element) -> str:
+        return "*".join(text for m in parent.iter(f"{XBRLI}measure") if (text := (m.text or "").strip()))
+
+    divide = unit.find(f"{XBRLI}divide")
+    if divide is None:
+        return measures(unit) or None
+    parts = [divide.find(f"{XBRLI}{name}") for name in ("unitNumerator", "unitDenominator")]
+    above, below = ("" if part is None else measures(part) for part in parts)
+    return f"{above}/{below}" if above or below else None
+
+
+def _dimensions(context: ET.Element) -> list[dict]:
+    """The dimension members of a context's segment and scenario, in order of dimension and member."""
+    found = []
+    for part in (*context.findall(f"{XBRLI}entity/{XBRLI}segment"), *context.findall(f"{XBRLI}scenario")):
+        for el in part.iter():
+            if el.tag in (f"{XBRLDI}explicitMember", f"{XBRLDI}typedMember"):
+                found.append({"dimension": el.get("dimension", "").strip(), "member": "".join(el.itertext()).strip()})
+    return sorted(found, key=lambda d: (d["dimension"], d["member"]))
+
+
+def parse_document(url: str, content: bytes, detailed: bool = False) -> list[dict]:
+    """Parse one XBRL instance into context, fact and reject records; ``detailed`` adds units and dimensions to facts."""
     try:
         root = _root(content)
     except (ET.ParseError, ValueError, LookupError):  # broken, not in its declared encoding, or an unknown one
         return [{"kind": "reject", "url": url, "reason": "malformed"}]
     contexts: dict[str, dict] = {}
+    dimensions: dict[str, list[dict]] = {}
+    units = {u.get("id"): _unit(u) for u in root.findall(f"{XBRLI}unit")} if detailed else {}
     for ctx in root.findall(f"{XBRLI}context"):
         entity, period = ctx.find(f"{XBRLI}entity"), ctx.find(f"{XBRLI}period")
         if entity is None or period is None:
@@ -71,6 +99,8 @@ def parse_document(url: str, content: bytes) -> list[dict]:
             "end_date": _text_or_empty(period, f"{XBRLI}endDate"),
             "instant": _text_or_empty(period, f"{XBRLI}instant"),
         }
+        if detailed:
+            dimensions[cid] = _dimensions(ctx)
     out = [{"kind": "context", "url": url, **c} for c in contexts.values()]
     pos = 0
     for el in root.iter():
@@ -86,6 +116,7 @@ def parse_document(url: str, content: bytes) -> list[dict]:
             "start_date": ctx["start_date"] if ctx else None,
             "end_date": ctx["end_date"] if ctx else None,
             "instant": ctx["instant"] if ctx else None,
+            "unit": units.get(el.get("unitRef")), "dimensions": dimensions.get(ref),
         })
         pos += 1
     return out
@@ -94,20 +125,24 @@ def parse_document(url: str, content: bytes) -> list[dict]:
 _ARROW_SCHEMA = pa.schema(
     [pa.field(c, pa.int32() if c == "fact_pos" else pa.string()) for c in _COLUMNS]
 )
+_ARROW_DETAILS = [
+    pa.field("unit", pa.string()),
+    pa.field("dimensions", pa.list_(pa.struct([("dimension", pa.string()), ("member", pa.string())]))),
+]
 
 
-def _parser(carry: str | None):
+def _parser(carry: str | None, detailed: bool):
     """Batch function for ``mapInArrow``; ``carry`` names an input column copied to every output row."""
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = _ARROW_SCHEMA
+        schema = pa.schema([*_ARROW_SCHEMA, *_ARROW_DETAILS]) if detailed else _ARROW_SCHEMA
         for batch in batches:
-            if carry is not None and schema is _ARROW_SCHEMA:
-                schema = _ARROW_SCHEMA.append(batch.schema.field(carry))
+            if carry is not None and carry not in schema.names:
+                schema = schema.append(batch.schema.field(carry))
             carried = batch.column(carry).to_pylist() if carry is not None else None
             rows: list[dict] = []
             for i, (url, content) in enumerate(zip(batch.column("url").to_pylist(), batch.column("content").to_pylist())):
-                found = parse_document(url, content) or [{"kind": "empty", "url": url}]
+                found = parse_document(url, content, detailed) or [{"kind": "empty", "url": url}]
                 if carry is not None:
                     for row in found:
                         row[carry] = carried[i]
@@ -121,7 +156,7 @@ def _parser(carry: str | None):
     return parse_batches
 
 
-def parse_documents(docs: DataFrame, carry: str | None = None) -> DataFrame:
+def parse_documents(docs: DataFrame, carry: str | None = None, detailed: bool = False) -> DataFrame:
     """Parse ``(url, content)`` rows; returns tagged rows of kind context, fact or reject.
 
     A readable document with neither contexts nor facts gives one row of kind ``empty``,
@@ -132,10 +167,12 @@ def parse_documents(docs: DataFrame, carry: str | None = None) -> DataFrame:
     travel with the facts without a join - and without a shuffle - after the
     parse.  Cache or land the result when more than one kind is needed, so
     each document is parsed once.
+
+    ``detailed`` adds the columns ``unit`` and ``dimensions`` to the facts.
     """
     cols = ["url", "content"] + ([carry] if carry else [])
-    schema = PARSED_SCHEMA + (f", {carry} {docs.schema[carry].dataType.simpleString()}" if carry else "")
-    return docs.select(*cols).mapInArrow(_parser(carry), schema)
+    schema = PARSED_SCHEMA + (f", {DETAIL_SCHEMA}" if detailed else "") + (f", {carry} {docs.schema[carry].dataType.simpleString()}" if carry else "")
+    return docs.select(*cols).mapInArrow(_parser(carry, detailed), schema)
 
 
 def contexts_of(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regnest.functions.text import decimal_or_null, exact_decimal_or_null, strip_space, year_as_written
@@ -141,6 +141,12 @@ def xbrl_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts_of(_parsed_store(spark, base_dir))
 
 
+def xbrl_units_and_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts of every stored document with their unit of measure and dimension members, from the same single parse."""
+    parsed = parse_documents(latest_documents(xbrl_documents(spark, base_dir)), detailed=True)
+    return facts_of(parsed, extra=("unit", "dimensions"))
+
+
 def xbrl_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored URLs without a usable fetch, or whose document is malformed or has a broken context."""
     docs = xbrl_documents(spark, base_dir)
@@ -169,7 +175,7 @@ def facts_in_year(spark: SparkSession, base_dir: str, year: int = 2020) -> DataF
     return facts_with_year(xbrl_facts(spark, base_dir), year)
 
 
-def parse_worklist_documents(work: DataFrame, documents: DataFrame) -> DataFrame:
+def parse_worklist_documents(work: DataFrame, documents: DataFrame, detailed: bool = False) -> DataFrame:
     """Parse each worklist document once; every output row carries the URL's ``targets``.
 
     The worklist is reduced to one row per URL (its years and orders) and
@@ -180,7 +186,7 @@ def parse_worklist_documents(work: DataFrame, documents: DataFrame) -> DataFrame
     targets = work.groupBy("url").agg(F.collect_list(F.struct("Year", "doc_order")).alias("targets"))
     wanted = documents.join(targets.select("url"), "url", "left_semi")
     docs = latest_documents(wanted).join(targets, "url")
-    return parse_documents(docs, carry="targets")
+    return parse_documents(docs, carry="targets", detailed=detailed)
 
 
 def first_values(parsed: DataFrame, years: int | Iterable[int] | None = None) -> DataFrame:
@@ -273,6 +279,56 @@ def revenue_growth_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_growth(key_figures_numeric(spark, base_dir))
 
 
+def _rounding(decimals: Column) -> Column:
+    """Half a unit of the last digit that a figure is exact to; 0 where ``decimals`` is not a whole number.
+
+    Figures have six decimals, so the rounding of finer ones never matters.
+    """
+    digits = strip_space(decimals)
+    places = F.when(digits.rlike(r"^[+-]?[0-9]{1,9}$"), digits.try_cast("int"))
+    text = F.when(places > 6, "0").when(places >= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), places), F.lit("5"))).when(
+        places < 0, F.concat(F.lit("5"), F.repeat(F.lit("0"), F.least(-places, F.lit(23)) - 1)))
+    return F.coalesce(text, F.lit("0")).cast("decimal(30,7)")
+
+
+def restatements(parsed: DataFrame, first: int, last: int) -> DataFrame:
+    """Figures that a year's reports and the next year's reports both give for the same period.
+
+    ``parsed`` are detailed documents of the worklists of ``first`` to ``last`` + 1, with their
+    ``targets``.  Only totals count: figures with a unit and without dimensions.  Of each side
+    the first figure in worklist order counts, then in document order.  A figure
+    has ``changed`` if the two differ by more than their roundings explain.
+    """
+    figures = facts_of(parsed, extra=("unit", "dimensions", "targets")).select(
+        "*", strip_space("identifier").alias("company"), exact_decimal_or_null("value").alias("figure"),
+        _rounding(F.col("decimals")).alias("rounding"),
+    ).filter("unit IS NOT NULL AND size(dimensions) = 0 AND company <> '' AND figure IS NOT NULL")
+    years = F.array_distinct(F.filter(
+        F.array(year_as_written(strip_space("end_date")), year_as_written(strip_space("instant"))), lambda y: y.isNotNull()))
+    sides = figures.withColumn("Year", F.explode(years)).filter(F.col("Year").between(first, last)).withColumn(
+        "t", F.explode("targets")).filter((F.col("t.Year") - F.col("Year")).isin(0, 1))
+    order = F.struct("t.doc_order", "fact_pos")
+    kept = F.struct("figure", "rounding")
+    own, next_year = F.col("t.Year") == F.col("Year"), F.col("t.Year") == F.col("Year") + 1
+    both = sides.groupBy(
+        "Year", F.col("company").alias("identifier"), strip_space("tag").alias("tag"), "unit", "start_date", "end_date", "instant",
+    ).agg(F.min_by(F.when(own, kept), F.when(own, order)).alias("a"),
+          F.min_by(F.when(next_year, kept), F.when(next_year, order)).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
+    difference = F.col("b.figure") - F.col("a.figure")
+    return both.select(
+        "Year", "identifier", "tag", "unit", "start_date", "end_date", "instant",
+        F.col("a.figure").alias("reported"), F.col("b.figure").alias("restated"),
+        difference.cast("decimal(38,6)").alias("difference"),
+        F.coalesce(F.abs(difference).try_cast("decimal(38,7)") > F.col("a.rounding") + F.col("b.rounding"), F.lit(True))
+        .alias("changed"))
+
+
+def restated_figures(spark: SparkSession, base_dir: str, first: int = 2012, last: int = 2023) -> DataFrame:
+    """Each figure of the annual reports beside the comparative figure of the next year's report."""
+    work = worklist(filing_hits(spark, base_dir), [*year_range(first, last), last + 1])
+    return restatements(parse_worklist_documents(work, xbrl_documents(spark, base_dir), detailed=True), first, last)
+
+
 def conflicting_xbrl_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts given twice in one document for one tag and context with different (stripped) values."""
     facts = xbrl_facts(spark, base_dir).filter(F.col("value").isNotNull())

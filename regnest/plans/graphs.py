@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regnest.operators.graph import connected_components, ultimate_ancestors
+from regnest.operators.holdings import controlled_companies, holdings
 from regnest.plans.companies import latest_companies
 
 
@@ -40,3 +41,12 @@ def ultimate_owners(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         F.col("start").alias("cvrNummer"), F.col("ultimate").alias("ultimate_owner_cvr"), F.col("depth").cast("int").alias("depth")
     )
+
+
+def company_control(spark: SparkSession, base_dir: str, day: str = "2023-12-31") -> DataFrame:
+    """Who controls each company on ``day``: participants with most of its votes, held directly or through companies."""
+    votes = holdings(latest_companies(spark, base_dir, ("deltagerRelation",)), "EJERANDEL_STEMMERET_PROCENT",
+                     F.to_date(F.lit(day)))
+    return controlled_companies(votes).select(
+        F.col("holder").alias("deltagerEnhedsNummer"), "cvrNummer",
+        F.col("votes").cast("double").alias("votes"), F.col("direct_votes").cast("double").alias("direct_votes"))
