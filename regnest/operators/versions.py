@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regnest.schemas import company_schema
+
 CURRENT_COLUMNS = ("cvrNummer", "enhedsNummer", "sidstOpdateret", "page_id", "hit_pos", "versions")
 
 
@@ -63,6 +65,28 @@ def latest_versions(hits: DataFrame, company: str = "company") -> DataFrame:
     )
 
 
+def company_versions(raw_hits: DataFrame) -> DataFrame:
+    """The latest version of every company among hits whose ``company`` is JSON text.
+
+    Rows are such that ``combine_companies`` can merge those of several calls.
+    Only the text of a latest version is parsed.
+    """
+    hits = raw_hits.filter(F.col("cvrNummer").isNotNull()).select(
+        "cvrNummer", "enhedsNummer", "sidstOpdateret", "page_id", "hit_pos",
+        version_key(F.col("sidstOpdateret"), F.col("fetched_at"), F.col("page_id"), F.col("hit_pos")).alias("key"),
+        "company", F.array_compact(F.array("sidstOpdateret")).alias("seen"))
+    return combine_companies(hits).withColumn("company", F.from_json("company", company_schema()))
+
+
+def combine_companies(states: DataFrame) -> DataFrame:
+    """One row per company: its latest version and all update stamps seen."""
+    winner = F.struct("enhedsNummer", "sidstOpdateret", "page_id", "hit_pos", "company")
+    return states.groupBy("cvrNummer").agg(
+        F.max("key").alias("key"), F.max_by(winner, "key").alias("w"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"),
+    ).select("cvrNummer", "w.enhedsNummer", "w.sidstOpdateret", "w.page_id", "w.hit_pos", "key", "w.company", "seen")
+
+
 def merge_state(hits: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Upsert hits into a current-company state table.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from regnest.operators.flatten import company_main
 from regnest.operators.panels import PANELS, history_panel
 from regnest.operators.translate import translate_columns, translate_values
-from regnest.operators.versions import current_table, latest_versions, merge_state
-from regnest.schemas import COMPANY_FIELDS
-from regnest.session import table_path
+from regnest.operators.store import merge_into, stored_rows
+from regnest.operators.versions import combine_companies, company_versions, latest_versions
+from regnest.schemas import COMPANY_FIELDS, COMPANY_KEYS
+from regnest.session import COMPANY_BUCKETS_CONF, extract_root, table_path
 from regnest.sources.pages import (
     company_hits,
     explode_hits,
@@ -197,18 +198,34 @@ def extract_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def current_companies(spark: SparkSession, base_dir: str) -> DataFrame | None:
+    """The stored table of every company's latest version, brought up to date with the saved pages.
+
+    Pages that an earlier call merged are not parsed again.  None if no page holds a company.
+    """
+    buckets = int(spark.conf.get(COMPANY_BUCKETS_CONF, "16"))
+    root = f"{extract_root(spark, base_dir)}/current-companies-{buckets}"
+    version = merge_into(
+        spark, root, F.col("cvrNummer"), buckets, pages(spark, base_dir), ["page_id", "fetched_at"],
+        lambda new: company_versions(raw_company_hits(new)), combine_companies)
+    return stored_rows(spark, root, version)
+
+
 def company_version_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-company table: the latest version of every company over all runs."""
-    hits = company_hits(pages(spark, base_dir), fields=())
-    flat = hits.select(
-        "page_id", "hit_pos", "fetched_at",
-        F.col("company.cvrNummer").alias("cvrNummer"),
-        F.col("company.enhedsNummer").alias("enhedsNummer"),
-        F.col("company.sidstOpdateret").alias("sidstOpdateret"),
-    )
-    return current_table(merge_state(flat))
+    """Upsert the hits of new pages into the current-company table and return it: each company's latest version."""
+    current = current_companies(spark, base_dir)
+    if current is None:
+        return spark.createDataFrame(
+            [], "cvrNummer long, enhedsNummer long, sidstOpdateret string, page_id long, hit_pos int, versions int")
+    return current.select("cvrNummer", "enhedsNummer", "sidstOpdateret", "page_id", "hit_pos",
+                          F.size("seen").alias("versions"))
 
 
 def latest_companies(spark: SparkSession, base_dir: str, fields: tuple[str, ...] | list[str]) -> DataFrame:
-    """Each company's latest version with its ``company`` object pruned to ``fields``."""
-    return latest_versions(company_hits(pages(spark, base_dir), fields=fields))
+    """Each company's latest version with its ``company`` object pruned to ``fields``, from the current-company table."""
+    current = current_companies(spark, base_dir)
+    if current is None:
+        return latest_versions(company_hits(pages(spark, base_dir), fields=fields))
+    wanted = {*fields, *COMPANY_KEYS}
+    company = F.struct(*[F.col(f"company.{name}").alias(name) for name, _ in COMPANY_FIELDS if name in wanted])
+    return current.select("cvrNummer", "enhedsNummer", "sidstOpdateret", "page_id", "hit_pos", company.alias("company"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 OUTPUT_DIR_CONF = "regnest.output.dir"
 LOCAL_ROOT_CONF = "regnest.local.root"
 PAGE_PARTITIONS_CONF = "regnest.page.partitions"
+COMPANY_BUCKETS_CONF = "regnest.company.buckets"
 
 
 def table_path(base_dir: str, name: str) -> str:

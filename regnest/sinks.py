@@ -27,6 +27,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def write_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with ``df`` (columns kept even when it has no rows)."""
     df.write.mode("overwrite").parquet(path)
