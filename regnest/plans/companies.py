@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regnest.operators.changes import item_changes
 from regnest.operators.flatten import company_main
 from regnest.operators.panels import PANELS, history_panel
 from regnest.operators.translate import translate_columns, translate_values
@@ -229,3 +230,8 @@ def latest_companies(spark: SparkSession, base_dir: str, fields: tuple[str, ...]
     wanted = {*fields, *COMPANY_KEYS}
     company = F.struct(*[F.col(f"company.{name}").alias(name) for name, _ in COMPANY_FIELDS if name in wanted])
     return current.select("cvrNummer", "enhedsNummer", "sidstOpdateret", "page_id", "hit_pos", company.alias("company"))
+
+
+def company_item_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every history item of every company the saved versions that carried it first and last."""
+    return item_changes(raw_company_hits(pages(spark, base_dir)), company_version_merge(spark, base_dir), list(PANELS))

@@ -14,23 +14,23 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from regnest.functions.text import in_year
-from regnest.operators.filings import filing_checks, period_in_year
+from regnest.functions.text import in_year, year_as_written
+from regnest.operators.filings import filing_checks, period_dates, period_in_year, url_column_names
 from regnest.operators.filings import filings_flat as flatten_filings
 from regnest.operators.flatten import company_main, company_wide
 from regnest.operators.panels import PANELS, history_panel
 from regnest.plans.accounts import (
-    accounts_long, first_values, parse_worklist_documents, worklist, worklist_from_flat, worklist_rejects,
+    accounts_long, first_values, parse_worklist_documents, row_positions, worklist, worklist_from_flat, worklist_rejects,
     xbrl_documents, year_range,
 )
 from regnest.plans import register
 from regnest.plans.companies import pages
 from regnest.plans.filings import filing_hits
 from regnest.session import discard, extract_root, materialize
-from regnest.sinks import is_complete, table_summary, write_counted, write_json_lines, write_table
+from regnest.sinks import is_complete, subfolders, table_summary, write_counted, write_json_lines, write_table
 from regnest.sources.pages import company_hits, page_quarantine, raw_company_hits, whole_json
 
 log = logging.getLogger(__name__)
@@ -84,13 +84,22 @@ def company_raw_export(spark: SparkSession, base_dir: str, year: int | None = No
 
 def filings_extract(spark: SparkSession, base_dir: str, year: int | None = None) -> DataFrame:
     """Write the flat filings of ``year`` (period starting or ending in it) and return the written table."""
-    hits = filing_hits(spark, base_dir).drop("landed_at")
+    return spark.read.parquet(_save_filings(spark, base_dir, year))
+
+
+def _save_filings(spark: SparkSession, base_dir: str, year: int | None = None) -> str:
+    """Write the flat filings in the order of the landed hits, over files in name order; returns the table's folder.
+
+    The order says which report comes first where several give a value.
+    """
+    hits = filing_hits(spark, base_dir)
     if year is not None:
         hits = hits.filter(period_in_year(hits, year))
     path = f"{extract_root(spark, base_dir)}/financial_statements{_suffix(year)}"
-    _, rows, columns = write_counted("financial_statements", flatten_filings(hits), path)
+    ordered = flatten_filings(row_positions(hits).orderBy("row_pos"), url_column_names(hits))
+    _, rows, columns = write_counted("financial_statements", ordered, path)
     log.info("financial_statements%s: %d rows, %d columns", _suffix(year), rows, columns)
-    return spark.read.parquet(path)
+    return path
 
 
 def wide_column_names(tags: list[str]) -> dict[str, str]:
@@ -128,6 +137,10 @@ def _accounts_paths(root: str, year: int) -> tuple[str, str]:
     return f"{root}/companies_all_tags_{year}", f"{root}/companies_all_tags_{year}_long"
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    return is_complete(spark, path) and not spark.read.parquet(path).isEmpty()
+
+
 def _write_accounts(
     spark: SparkSession, work: DataFrame, documents: DataFrame, years: list[int], root: str
 ) -> tuple[list[int], list[int]]:
@@ -142,7 +155,7 @@ def _write_accounts(
 
     def build_year(year: int) -> bool:
         wide_path, long_path = _accounts_paths(root, year)
-        if year not in present and not (is_complete(spark, wide_path) or is_complete(spark, long_path)):
+        if year not in present and not any(_has_rows(spark, path) for path in (wide_path, long_path)):
             return True
         try:  # a year that has lost its rows gets empty tables in place of its old ones
             year_rows = rows.filter(F.col("Year") == year)
@@ -166,14 +179,14 @@ def build_accounts(
     """Write the accounts tables of each year of the range.
 
     ``resume`` keeps years whose wide and long tables were both completely
-    written.  ``filings`` names a written flat filings table to take the
+    written and have rows.  ``filings`` names a written flat filings table to take the
     reports from, instead of the landed filings.  The years share one parse of
     their documents; if that fails, each year is tried by itself, so only the
     years at fault are left out.
     """
     years = year_range(first, last)
     root = extract_root(spark, base_dir)
-    kept = [y for y in years if resume and all(is_complete(spark, p) for p in _accounts_paths(root, y))]
+    kept = [y for y in years if resume and all(_has_rows(spark, p) for p in _accounts_paths(root, y))]
     todo = [y for y in years if y not in kept]
     written, failed = [], []
     if todo:
@@ -209,6 +222,51 @@ def accounts_extract_resume(spark: SparkSession, base_dir: str, first: int = 201
     return build_accounts(spark, base_dir, first, last, resume=True).rows
 
 
+def accounts_from_saved_filings(
+    spark: SparkSession, base_dir: str, first: int = 2012, last: int = 2024, filings: str | None = None
+) -> DataFrame:
+    """The yearly accounts from a saved flat filings table, written like those of ``accounts_extract``.
+
+    ``filings`` is the folder of such a table; by default it is saved first.  The landed filings are not read after that.
+    """
+    year_range(first, last)  # a reversed range is rejected before anything is saved
+    return build_accounts(spark, base_dir, first, last, filings=filings or _save_filings(spark, base_dir)).rows
+
+
+def yearly_raw_archive(spark: SparkSession, base_dir: str, first: int = 2012, last: int = 2024) -> DataFrame:
+    """Write each year's untransformed company and filing hits as JSON Lines and return the lines of these years.
+
+    One folder per source and year: companies last updated in the year, and
+    filings whose period starts or ends in it.  A later run replaces the years
+    that it covers, also those that have no hits any more, and no others.
+    """
+    covered = F.col("Year").between(*[year_range(first, last)[i] for i in (0, -1)])
+    page = whole_json(F.col("body"), "struct<hits:struct<hits:array<string>>>")
+    companies = pages(spark, base_dir).select(F.explode(page.getField("hits").getField("hits")).alias("line")).select(
+        F.lit("virksomhed").alias("source"),
+        year_as_written(F.get_json_object("line", "$._source.Vrvirksomhed.sidstOpdateret")).alias("Year"), "line")
+    hits = filing_hits(spark, base_dir)
+    filings = hits.select(
+        F.lit("financial_statements").alias("source"),
+        F.explode(F.array_distinct(F.array(*[year_as_written(day) for day in period_dates(hits)]))).alias("Year"),
+        F.to_json(F.struct("_index", "_type", "_id", "_score", "_source"), {"ignoreNullFields": "false"}).alias("line"))
+    root = f"{extract_root(spark, base_dir)}/raw_archive"
+    seen = Observation()
+    lines = companies.unionByName(filings).filter(covered).observe(
+        seen, F.collect_set(F.concat_ws("/Year=", "source", "Year")).alias("folders"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", "Year").text(root)
+    nothing = spark.createDataFrame([], "line string")
+    for source in ("virksomhed", "financial_statements"):
+        for year in year_range(first, last):
+            folder = f"{source}/Year={year}"
+            if folder not in seen.get["folders"] and f"Year={year}" in subfolders(spark, f"{root}/source={source}"):
+                write_json_lines(nothing, f"{root}/source={folder}")
+    if not subfolders(spark, root):
+        return spark.createDataFrame([], "source string, Year int, hit_id string, line string")
+    kept = spark.read.schema("line string, source string, Year int").text(root).filter(covered)
+    return kept.select("source", "Year", F.get_json_object("line", "$._id").alias("hit_id"), "line")
+
+
 def extract_summary(spark: SparkSession, base_dir: str, year: int = 2020) -> DataFrame:
     """Row and column counts of every table the company, filing and accounts extracts write for ``year``."""
     root = extract_root(spark, base_dir)
