@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regnest.llm.bpe import ranges
-from regnest.llm.rows import add_columns, ship_package, text_slices, unused_name
+from regnest.llm.rows import add_columns, give_back_memory, ship_package, text_slices, unused_name
 from regnest.llm.words import mixed, shingle_sets
 from regnest.operators.graph import connected_components
 from regnest.session import discard, materialize, materialize_measured, settled
@@ -148,6 +148,7 @@ def _compared(pairs: DataFrame, documents: DataFrame, width: int, threshold: flo
                 linked = [enough(len(x) + len(y) - len(np.union1d(x, y)), len(x) + len(y), threshold) for x, y in sets]
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(linked, pa.bool_())],
                                                  names=["a", "b", "linked"])
+        give_back_memory()
 
     done, done_path = materialize(
         both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean"), "compared-pairs")
@@ -201,6 +202,7 @@ def _join_blocks(width: int, threshold: float):
                 found = []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], names=["src", "dst"])
+        give_back_memory()
 
     return run
 
@@ -249,24 +251,24 @@ def similar_groups(
 
     looked_up, index_path = materialize(
         _postings(texts, width, threshold, _common_buckets(rows, width)), "shingle-index")
-    sizes = looked_up.filter("size > 0").select("doc_id", "size", "needed")
-    index = looked_up.select("doc_id", F.explode("shingles").alias("shingle"))
-    leaders = index.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter(
-        "leader < last").drop("last")
+    sizes = looked_up.filter("size > 0").select("doc_id", "needed")
+    index = looked_up.select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    leaders = index.groupBy("shingle").agg(
+        F.min("doc_id").alias("leader"), F.min_by("size", "doc_id").alias("leader_size"), F.max("doc_id").alias("last"),
+    ).filter("leader < last").drop("last")
     leaders, leaders_path = materialize(leaders, "leaders")
     shared, shared_path = materialize(index.join(leaders, "shingle"), "shared-shingles")
 
     discard(spark, leaders_path)
     fitting = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size") - 1e-9
-    sized = shared.filter("doc_id <> leader").join(sizes.drop("needed"), "doc_id").join(
-        sizes.select(F.col("doc_id").alias("leader"), F.col("size").alias("leader_size")), "leader")
+    sized = shared.filter("doc_id <> leader")
     led = sized.filter(fitting).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     compared, texts_of_led, led_paths = _compared(led, texts, width, threshold)
     beside, beside_path = materialize(_links_beside_leaders(compared, texts_of_led, width, threshold), "links-beside")
 
     # Documents that don't fit a shingle's leader, with all documents of the shingle that they fit.
     misfits = sized.filter(~fitting).select("shingle", F.col("doc_id").alias("other"), F.col("size").alias("other_size"))
-    pairs = shared.join(sizes.drop("needed"), "doc_id").join(misfits, "shingle").filter(
+    pairs = shared.join(misfits, "shingle").filter(
         (F.col("doc_id") != F.col("other"))
         & (F.least("size", "other_size") >= threshold * F.greatest("size", "other_size") - 1e-9)
     ).select("shingle", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
