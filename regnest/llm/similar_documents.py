@@ -251,7 +251,7 @@ def similar_groups(
 
     looked_up, index_path = materialize(
         _postings(texts, width, threshold, _common_buckets(rows, width)), "shingle-index")
-    sizes = looked_up.filter("size > 0").select("doc_id", "needed")
+    sizes, sizes_path = materialize(looked_up.filter("size > 0").select("doc_id", "needed"), "shared-needed")
     index = looked_up.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     leaders = index.groupBy("shingle").agg(
         F.min("doc_id").alias("leader"), F.min_by("size", "doc_id").alias("leader_size"), F.max("doc_id").alias("last"),
@@ -259,7 +259,8 @@ def similar_groups(
     leaders, leaders_path = materialize(leaders, "leaders")
     shared, shared_path = materialize(index.join(leaders, "shingle"), "shared-shingles")
 
-    discard(spark, leaders_path)
+    for used in (leaders_path, index_path):
+        discard(spark, used)
     fitting = F.least("size", "leader_size") >= threshold * F.greatest("size", "leader_size") - 1e-9
     sized = shared.filter("doc_id <> leader")
     led = sized.filter(fitting).select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -280,7 +281,7 @@ def similar_groups(
     labels = connected_components(linked, links).select(F.col("node").alias("first"), "component")
     grouped = members.join(labels, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    return settled(grouped, members_path, index_path, shared_path, beside_path, *led_paths, *rest_paths)
+    return settled(grouped, members_path, sizes_path, shared_path, beside_path, *led_paths, *rest_paths)
 
 
 def one_of_each_group(
