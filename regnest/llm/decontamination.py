@@ -3,8 +3,8 @@
 The words of a slice of documents form a shard.  Only stretches of words that
 benchmark texts hold can be part of a match, so the shard's suffix array covers
 those.  Every suffix of every benchmark text is then looked up by binary search,
-one word after another, until it has as many words as a match needs.  Matches
-that continue each other are joined into the longest ones.
+one word after another, until it has as many words as a match needs.  Of the
+places found, only those where a longest match begins or ends are listed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regnest.llm.bpe import ranges
 from regnest.llm.rows import add_columns, unused_name
 from regnest.llm.words import PLAIN, row_bounds, text_bytes, words
 
@@ -81,10 +82,13 @@ def _edge(text: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray
     return low
 
 
-def find(text: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Every place of ``text`` where a suffix of an item matches for as many words as it needs, as
-    ``(number of the suffix, place)``; ``text`` ends with a 0."""
-    order = suffix_array(text, int(items.needed.max()))
+def find(text: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The longest matches of ``text`` with items, as number of the item's suffix, place in ``text`` and length.
+
+    ``text`` ends with a 0.
+    """
+    window = int(items.needed.max())
+    order = suffix_array(text, window)
     active = np.arange(len(items.starts))
     low, high = np.zeros(len(active), dtype=np.int64), np.full(len(active), len(order), dtype=np.int64)
     done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -98,9 +102,46 @@ def find(text: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
         done.append((active[full], low[full], high[full]))
         active, low, high = (x[there & ~full] for x in (active, low, high))
     suffixes, low, high = (np.concatenate(x) for x in zip(*done, strict=True))
-    counts = high - low
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(suffixes, counts), order[np.repeat(low, counts) + within]
+    # An item of fewer words matches whole or not at all.
+    short = items.needed[suffixes] < window
+    counts = (high - low)[short]
+    whole = np.repeat(suffixes[short], counts), order[ranges(low[short], counts)]
+    suffixes, low, high = (x[~short] for x in (suffixes, low, high))
+    begun, ended = (_edges_of_matches(text, items, order, window, suffixes, low, high, side) for side in (-1, window))
+    return (np.concatenate([whole[0], begun[0]]), np.concatenate([whole[1], begun[1]]),
+            np.concatenate([items.needed[whole[0]], ended[1] - begun[1] + window]))
+
+
+def _edges_of_matches(
+    text: np.ndarray, items: Items, order: np.ndarray, window: int, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray,
+    side: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``suffixes`` match and the words at ``side`` from there differ, ordered by item, offset and place.
+
+    These are the first (side -1) or the last windows of the longest matches.  All
+    other pairs of equal windows lie inside such a match.  In texts that repeat a
+    word there are as many as the product of the texts' lengths, so they are never listed.
+    """
+    classes, first, own = np.unique(low, return_index=True, return_inverse=True)
+    sizes = high[first] - classes
+    places = order[ranges(classes, sizes)]
+    # The ends of a text differ from every word and from the ends of an item.
+    beyond = np.where(places + side >= 0, text[places + side], 0) + 1
+    at = items.starts[suffixes] + side
+    wanted = np.where(at >= 0, items.text[at], 0) + 1
+    wanted[wanted == 1] = 0
+    width = int(items.text.max()) + 2
+    keys = np.repeat(np.arange(len(classes)), sizes) * width + beyond
+    by_key = np.argsort(keys, kind="stable")
+    places, keys = places[by_key], keys[by_key]
+    stops = np.cumsum(sizes)
+    same = own * width + wanted
+    # Of the places of its window, a suffix takes those before and those behind the ones with the same word beyond.
+    starts = np.concatenate([(stops - sizes)[own], np.where(wanted, np.searchsorted(keys, same, side="right"), stops[own])])
+    until = np.concatenate([np.where(wanted, np.searchsorted(keys, same), stops[own]), stops[own]])
+    found = np.repeat(np.concatenate([suffixes, suffixes]), until - starts), places[ranges(starts, until - starts)]
+    sort = np.lexsort((found[1], found[1] - items.starts[found[0]], items.owners[found[0]]))
+    return found[0][sort], found[1][sort]
 
 
 def search(texts: pa.Array, items: Items) -> list:
@@ -130,29 +171,20 @@ def search(texts: pa.Array, items: Items) -> list:
     ends[begins[1:] - 1] = ends[-1] = True
     ends = np.flatnonzero(ends[kept]) + 1
     text, at = np.insert(numbers[kept], ends, 0), np.insert(at[kept], ends, -1)
-    suffixes, places = find(text, items)
+    suffixes, places, lengths = find(text, items)
     if not len(suffixes):
         return nothing
-    # A match that begins one word later in both texts continues the one before it.
     owners, item_words, doc_words = items.owners[suffixes], items.starts[suffixes], at[places]
-    order = np.lexsort((doc_words, doc_words - item_words, owners))
-    owners, item_words, doc_words = owners[order], item_words[order], doc_words[order]
-    needed = items.needed[suffixes][order]
     rows = np.searchsorted(bounds, doc_words, side="right") - 1
-    fresh = np.concatenate([[True], (np.diff(owners) != 0) | (np.diff(doc_words - item_words) != 0)
-                            | (np.diff(doc_words) != 1) | (np.diff(rows) != 0)])
-    first = np.flatnonzero(fresh)
-    last = np.append(first[1:], len(order)) - 1
-    by_row = np.argsort(rows[first], kind="stable")
-    first, last = first[by_row], last[by_row]
+    order = np.lexsort((doc_words, doc_words - item_words, owners, rows))
+    owners, item_words, doc_words, rows, lengths = (x[order] for x in (owners, item_words, doc_words, rows, lengths))
     found = pa.StructArray.from_arrays(
-        [pa.array(items.names, pa.string()).take(pa.array(owners[first])),
-         pa.array((item_words[first] - items.bounds[owners[first]]).astype(np.int32)),
-         pa.array((doc_words[first] - bounds[rows[first]]).astype(np.int32)),
-         pa.array((doc_words[last] - doc_words[first] + needed[last]).astype(np.int32))],
+        [pa.array(items.names, pa.string()).take(pa.array(owners)),
+         pa.array((item_words - items.bounds[owners]).astype(np.int32)),
+         pa.array((doc_words - bounds[rows]).astype(np.int32)), pa.array(lengths.astype(np.int32))],
         fields=list(_MATCH_TYPE.value_type),
     )
-    places = np.searchsorted(rows[first], np.arange(len(texts) + 1)).astype(np.int32)
+    places = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
     return [nothing[0], pa.ListArray.from_arrays(pa.array(places), found, type=_MATCH_TYPE)]
 
 
