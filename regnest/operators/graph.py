@@ -14,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regnest.operators.rings import rings
 from regnest.session import discard, materialize, materialize_measured, settled
 
+#: Rounds after which ``ultimate_ancestors`` looks for rings; by then it covers paths of 32 steps.
+ROUNDS_BEFORE_RINGS = 5
+
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
     """Both directions of each edge, without self loops or repeats."""
@@ -85,6 +89,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return settled(labelled, path)
 
 
+def outside_parents(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ``(ring, parent)``: the parents of each ring's members that are not in the ring themselves.
+
+    ``members`` has ``node, ring`` and ``edges`` ``child, parent``.
+    """
+    above = members.select(F.col("node").alias("child"), "ring").join(edges, "child").select("ring", "parent")
+    return above.distinct().join(members.select(F.col("node").alias("parent"), "ring"), ["ring", "parent"], "left_anti")
+
+
 def ultimate_ancestors(edges: DataFrame) -> DataFrame:
     """``(start, ultimate, depth)`` following ``child → parent`` edges upward.
 
@@ -95,7 +108,9 @@ def ultimate_ancestors(edges: DataFrame) -> DataFrame:
     gets one row with null ``ultimate`` and ``depth``.  Every round joins the
     reached pairs with each other and so doubles the length of the paths they
     cover; the walk ends when a round reaches no new pair, however long the
-    chains are and whatever cycles they hold.
+    chains are and whatever cycles they hold.  Where paths are long, rings that
+    nothing outside owns are left out first: they lead nowhere, and all pairs of
+    their members would be reached.
     """
     up, up_path = materialize(edges.select("child", "parent").distinct(), "owners")
     count = {"n": F.count(F.lit(1))}
@@ -103,8 +118,16 @@ def ultimate_ancestors(edges: DataFrame) -> DataFrame:
         up.select(F.col("child").alias("start"), F.col("parent").alias("node"), F.lit(1).alias("depth")),
         "owners", **count,
     )
-    before = 0
+    before, rounds = 0, 0
     while size["n"] > before:
+        if rounds == ROUNDS_BEFORE_RINGS:
+            members = rings(up.select(F.col("child").alias("src"), F.col("parent").alias("dst")))
+            owned = outside_parents(members, up).select("ring").distinct()
+            closed = members.join(owned, "ring", "left_anti").select(F.col("node").alias("start"))
+            open_paths, open_path, size = materialize_measured(reached.join(closed, "start", "left_anti"), "owners", **count)
+            discard(up.sparkSession, path)
+            reached, path = open_paths, open_path
+        rounds += 1
         further = reached.join(reached.select(
             F.col("start").alias("node"), F.col("node").alias("next"), F.col("depth").alias("more")), "node"
         ).select("start", F.col("next").alias("node"), (F.col("depth") + F.col("more")).alias("depth"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regnest.operators.graph import connected_components, ultimate_ancestors
+from regnest.operators.graph import connected_components, outside_parents, ultimate_ancestors
 from regnest.operators.holdings import controlled_companies, holdings
+from regnest.operators.rings import rings
 from regnest.plans.companies import latest_companies
+from regnest.session import materialize, settled
 
 
 def ownership_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,16 +30,31 @@ def ownership_components(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ultimate_owners(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every owned company's ultimate corporate owners and their shortest distance."""
+def _owner_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(child, parent)``: every company with the companies registered as its owners, at any time."""
     latest = latest_companies(spark, base_dir, ("deltagerRelation",))
     rel = latest.select("cvrNummer", F.explode("company.deltagerRelation").alias("r"))
-    owners = rel.filter(
+    return rel.filter(
         (F.col("r.deltager.enhedstype") == F.lit("VIRKSOMHED"))
         & F.col("r.deltager.forretningsnoegle").isNotNull()
         & F.exists("r.organisationer", lambda o: o.getField("hovedtype") == F.lit("REGISTER"))
     ).select(F.col("cvrNummer").alias("child"), F.col("r.deltager.forretningsnoegle").alias("parent"))
-    found = ultimate_ancestors(owners)
+
+
+def ownership_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies that own each other in a circle, with the size of their ring and the number of owners outside it."""
+    owners, path = materialize(_owner_edges(spark, base_dir), "owners")
+    members = rings(owners.select(F.col("parent").alias("src"), F.col("child").alias("dst")))
+    sizes = members.groupBy("ring").agg(F.count("*").alias("ring_size"))
+    outside = outside_parents(members, owners).groupBy("ring").agg(F.count("*").alias("outside_owners"))
+    return settled(members.join(sizes, "ring").join(outside, "ring", "left").select(
+        F.col("node").alias("cvrNummer"), F.col("ring").alias("ring_id"), "ring_size",
+        F.coalesce("outside_owners", F.lit(0).cast("long")).alias("outside_owners")), path)
+
+
+def ultimate_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every owned company's ultimate corporate owners and their shortest distance."""
+    found = ultimate_ancestors(_owner_edges(spark, base_dir))
     return found.select(
         F.col("start").alias("cvrNummer"), F.col("ultimate").alias("ultimate_owner_cvr"), F.col("depth").cast("int").alias("depth")
     )
