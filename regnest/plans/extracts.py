@@ -43,15 +43,21 @@ def _suffix(year: int | None) -> str:
 def company_panel_extract(
     spark: SparkSession, base_dir: str, year: int | None = None, parallel_writes: int = 4
 ) -> DataFrame:
-    """Write the main table and the 21 history panels of the hits updated in ``year``; report their sizes.
+    """Write the main table and the 21 history panels of the hits updated in ``year``; report their sizes."""
+    root = f"{extract_root(spark, base_dir)}/virksomhed{_suffix(year)}"
+    return write_company_tables(company_hits(pages(spark, base_dir), year=year), root, parallel_writes)
+
 
-    The pages are parsed once and the hits landed as a Parquet table in the
-    shared folder; each of the 22 writes then reads only the nested column it
-    unnests.  Writes are independent jobs and run a few at a time so small
-    tables do not leave the cluster idle.
+def write_company_tables(hits: DataFrame, root: str, parallel_writes: int = 4) -> DataFrame:
+    """Write the main table and the 21 history panels of ``hits`` under ``root``; report their sizes.
+
+    The hits are parsed once and landed as a Parquet table in the shared folder;
+    each of the 22 writes then reads only the nested column it unnests.  Writes
+    are independent jobs and run a few at a time so small tables do not leave
+    the cluster idle.
     """
-    root = f"{extract_root(spark, base_dir)}/virksomhed{_suffix(year)}"
-    hits, landed = materialize(company_hits(pages(spark, base_dir), year=year), "company-hits")
+    spark = hits.sparkSession
+    hits, landed = materialize(hits, "company-hits")
     jobs = [("main", company_main(hits), f"{root}/main")]
     jobs += [(name, history_panel(hits, spec), f"{root}/{name}") for name, spec in PANELS.items()]
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

@@ -59,6 +59,29 @@ def name_as_of_date(spark: SparkSession, base_dir: str, day: str = "2020-12-31")
     )
 
 
+def active_company_directory(spark: SparkSession, base_dir: str, day: str = "2023-12-31") -> DataFrame:
+    """Companies of normal status on ``day`` with their name, form, industry, address, size and public contact details.
+
+    Everything is as registered on that day.  A contact detail marked secret is
+    null, and no older one takes its place.
+    """
+    contacts = {"phone": "telefonNummer", "email": "elektroniskPost", "website": "hjemmeside"}
+    parts = {"name": "navne", "form": "virksomhedsform", "industry": "hovedbranche", "address": "beliggenhedsadresse",
+             "status": "virksomhedsstatus"} | contacts
+    latest = latest_companies(spark, base_dir, (*parts.values(), "aarsbeskaeftigelse", "reklamebeskyttet"))
+    on = F.to_date(F.lit(day))
+    counted = F.filter("company.aarsbeskaeftigelse", lambda x: x.getField("aar") == F.year(on))
+    companies = latest.select(
+        "cvrNummer", "enhedsNummer", F.col("company.reklamebeskyttet").alias("reklamebeskyttet"),
+        F.try_element_at(counted, F.lit(-1)).getField("antalAnsatte").alias("employees"),
+        *[valid_item(F.col(f"company.{field}"), on).alias(part) for part, field in parts.items()])
+    public = [F.when(~F.coalesce(F.col(f"{c}.hemmelig"), F.lit(False)), F.col(f"{c}.kontaktoplysning")).alias(c) for c in contacts]
+    return companies.filter(F.col("status.status") == "NORMAL").select(
+        "cvrNummer", "enhedsNummer", "name.navn", "form.kortBeskrivelse", "industry.branchekode", "industry.branchetekst",
+        "address.vejnavn", "address.husnummerFra", "address.postnummer", "address.postdistrikt", "address.kommune.kommuneKode",
+        *public, "employees", "reklamebeskyttet")
+
+
 def _ordered_distinct(items: Column, key) -> Column:
     """Dated items as ``struct(start, pos, item)`` ordered by start then list position.
 

@@ -10,6 +10,7 @@ import pytest
 
 from regnest.plans import accounts, companies, extracts, filings, models, register, runs
 from regnest.session import extract_root
+from regnest.sources.dumps import dumped_company_hits
 from regnest.sources.pages import read_hit_lines
 
 
@@ -101,5 +102,5 @@ def test_raw_exports_of_one_year(spark, base, scratch):
     with open(f"{scratch}/dump/hits.json", "w", encoding="utf-8") as out:
         json.dump(hits, out, indent=4, ensure_ascii=False)
     lines = read_hit_lines(spark, f"{extract_root(spark, base)}/virksomhed_2020_raw", ("navne",))
-    assert sorted(map(repr, read_hit_lines(spark, f"{scratch}/dump", ("navne",), indented=True).collect())) == sorted(
+    assert sorted(map(repr, dumped_company_hits(spark, f"{scratch}/dump", fields=("navne",)).collect())) == sorted(
         map(repr, lines.collect()))
