@@ -333,3 +333,10 @@ def history_period_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{_quality_root(spark, base_dir)}/history_period_anomalies"
     write_table(register.history_period_anomalies(spark, base_dir), path)
     return spark.read.parquet(path)
+
+
+def participant_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the register of participants with their roles and return it as written."""
+    path = f"{extract_root(spark, base_dir)}/participants"
+    write_table(register.participant_register(spark, base_dir), path)
+    return spark.read.parquet(path)

@@ -334,6 +334,35 @@ def participant_board_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def participant_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every person or company that takes part in companies, with the number of these and all distinct roles in order.
+
+    A role is a function in an organisation of a company and the organisation's
+    period; the function is null where none is registered.  Repeated roles are
+    dropped before the shuffle, so one participant's row holds only what it must return.
+    """
+    latest = latest_companies(spark, base_dir, ("deltagerRelation",))
+    relations = latest.select("cvrNummer", F.explode("company.deltagerRelation").alias("r")).filter(
+        F.col("r.deltager.enhedsNummer").isNotNull())
+    key = ["enhedsNummer", "enhedstype", "forretningsnoegle"]
+    organisations = relations.select("cvrNummer", *[F.col(f"r.deltager.{k}").alias(k) for k in key],
+                                     F.explode_outer("r.organisationer").alias("o"))
+
+    def joined(lists: Column) -> Column:
+        return F.flatten(F.filter(lists, lambda x: x.isNotNull()))
+
+    functions = joined(F.transform("o.medlemsData", lambda m: joined(F.transform(
+        F.filter(m.getField("attributter"), lambda a: a.getField("type") == "FUNKTION"),
+        lambda a: F.transform(a.getField("vaerdier"), lambda v: v.getField("vaerdi"))))))
+    roles = organisations.withColumn("funktion", F.explode_outer(functions)).select(*key, "cvrNummer", F.when(
+        F.col("o").isNotNull(),
+        F.struct("cvrNummer", F.col("o.hovedtype").alias("hovedtype"), "funktion",
+                 F.col("o.periode.gyldigFra").alias("gyldigFra"), F.col("o.periode.gyldigTil").alias("gyldigTil")),
+    ).alias("role")).distinct()
+    return roles.groupBy(*key).agg(
+        F.size(F.collect_set("cvrNummer")).cast("long").alias("companies"), F.sort_array(F.collect_list("role")).alias("roles"))
+
+
 def board_interlocks(spark: SparkSession, base_dir: str, salt_buckets: int = 16) -> DataFrame:
     """Pairs of companies sharing persons in their management, with the number shared.
 
