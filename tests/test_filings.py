@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from regnest.operators.filings import document_pairs, document_urls, filing_checks, filings_flat, filings_in_year
+from regnest.plans.filings import distinct_filers_approx
 
 from helpers import filing_hits_df
 
@@ -61,3 +62,15 @@ def test_document_pairs_is_row_local(spark):
     hits = filing_hits_df(spark, [_hit("a", [])])
     plan = hits.select(document_pairs(F.col("_source.dokumenter")))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_filers_are_estimated_with_one_sketch_a_year(spark, scratch):
+    docs = []
+    hits = [_hit(f"{i % 90}", docs, end=f"{2019 + i % 2}-12-31", cvr=i % 30) for i in range(180)]
+    hits += [_hit("no company", docs, cvr=None), _hit("no period", docs, None, None)]
+    filing_hits_df(spark, hits).write.parquet(f"{scratch}/filing_hits.parquet")
+    found = distinct_filers_approx(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == [(2019, 15, 45), (2020, 15, 45)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("_id" in line for line in sketches)
