@@ -112,3 +112,22 @@ def test_documents_in_other_encodings():
     unknown = b'<?xml version="1.0" encoding="no-such-code"?><x/>'
     assert [r["reason"] for r in parse_document("b", unknown)] == ["malformed"]
     assert [r["reason"] for r in parse_document("c", known.replace(b"gb2312", b"utf-8"))] == ["malformed"]
+
+
+def test_tasks_hand_on_records_of_a_few_documents_at_a_time():
+    import pyarrow as pa
+
+    from regnest.operators.xbrl import HELD_ROWS, _parser
+
+    # Made-up documents: a good one, one without contexts and facts, and a broken one, over and over.
+    bodies = [DOC, b"<a/>", DOC[:200]] * 2000
+    urls, carried = [str(i) for i in range(len(bodies))], list(range(len(bodies)))
+    batch = pa.RecordBatch.from_pydict({"url": urls, "content": bodies, "order": carried})
+    for detailed in (False,):
+        out = list(_parser("order", detailed)(iter([batch])))
+        assert max(b.num_rows for b in out) < HELD_ROWS + 100
+        rows = [r for b in out for r in b.to_pylist()]
+        expected = [{**r, "order": i} for i, (u, c) in enumerate(zip(urls, bodies))
+                    for r in parse_document(u, c, detailed) or [{"kind": "empty", "url": u}]]
+        assert [{k: v for k, v in r.items() if v is not None} for r in rows] == [
+            {k: v for k, v in r.items() if v is not None} for r in expected]
