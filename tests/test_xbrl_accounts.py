@@ -123,7 +123,7 @@ def test_tasks_hand_on_records_of_a_few_documents_at_a_time():
     bodies = [DOC, b"<a/>", DOC[:200]] * 2000
     urls, carried = [str(i) for i in range(len(bodies))], list(range(len(bodies)))
     batch = pa.RecordBatch.from_pydict({"url": urls, "content": bodies, "order": carried})
-    for detailed in (False,):
+    for detailed in (False, True):
         out = list(_parser("order", detailed)(iter([batch])))
         assert max(b.num_rows for b in out) < HELD_ROWS + 100
         rows = [r for b in out for r in b.to_pylist()]
