@@ -7,6 +7,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from regnest.plans import accounts, companies, extracts, filings, models, register, runs
 from regnest.session import extract_root
@@ -104,3 +105,20 @@ def test_raw_exports_of_one_year(spark, base, scratch):
     lines = read_hit_lines(spark, f"{extract_root(spark, base)}/virksomhed_2020_raw", ("navne",))
     assert sorted(map(repr, dumped_company_hits(spark, f"{scratch}/dump", fields=("navne",)).collect())) == sorted(
         map(repr, lines.collect()))
+
+
+def test_bankruptcy_model_is_fitted_by_few_tasks(spark, monkeypatch):
+    n = F.col("id")
+    numbers = {name: (n * (i + 3) % 17).cast("double") for i, name in enumerate(models.FEATURES)}
+    examples = spark.range(0, 600, numPartitions=60).select(
+        n.alias("cvrNummer"), (2015 + n % 8).cast("int").alias("Year"), (n * 3 % 17 > 8).cast("int").alias("label"),
+        *[c.alias(name) for name, c in numbers.items()])
+    monkeypatch.setattr(models, "bankruptcy_examples", lambda *_: examples)
+    spark.sparkContext.setJobGroup("few-tasks", "fit")
+    rows = models.bankruptcy_risk_model(spark, "unused").collect()
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(rows) == 150 and all((r.risk > 0.5) == (r.label == 1) for r in rows)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few-tasks") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s)) is not None]
+    assert len(tasks) > 40 and sorted(tasks)[len(tasks) // 2] == 1
